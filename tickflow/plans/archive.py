@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import metrics
+from tickflow.functions.market import candle_trend
+from tickflow.functions.time import utc_day
+from tickflow.operators import candles as candle_ops
+from tickflow.operators import metrics, sequences
 from tickflow.operators.windows import candle_stats, closed, final_watermark, sliding_stats, windowed, with_event_ts
 from tickflow.schemas import WATERMARK_DELAY_MS
+from tickflow.sources.sinks import job_output, overwrite_partitions
 from tickflow.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -131,3 +135,187 @@ SLIDING_METRICS_1H_SQL = _sliding_sql(
     """sum(price * quantity) / nullif(sum(quantity), 0) as vwap, sum(quantity) as volume,
        coalesce(stddev_samp(price), 0.0) as volatility, max(price) - min(price) as spread, count(*) as trades""",
 )
+
+
+def multi_resolution_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles at 1m, 5m, 15m, 1h and 1d in one table for charting."""
+    return candle_ops.multi_resolution(_ticks(spark, data_dir))
+
+
+MULTI_RESOLUTION_CANDLES_SQL = " union all ".join(
+    f"""
+select '{name}' as resolution, symbol, make_timestamp(ws * 1000) as window_start,
+       make_timestamp((ws + {size}) * 1000) as window_end, {OPEN_SQL} as open, max(price) as high,
+       min(price) as low, {CLOSE_SQL} as close, sum(quantity) as volume, count(*) as trades
+from (select *, (event_time // {size}) * {size} as ws from trade_ticks where event_time is not null)
+group by symbol, ws"""
+    for name, size in [("1m", 60_000), ("5m", 300_000), ("15m", 900_000), ("1h", 3_600_000), ("1d", 86_400_000)]
+)
+
+
+def daily_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and UTC day: OHLC, volume, VWAP, volatility, trades, distinct ids, span."""
+    return candle_ops.daily_summary(_ticks(spark, data_dir))
+
+
+DAILY_SYMBOL_SUMMARY_SQL = f"""
+select symbol, cast(make_timestamp((event_time // 86400000) * 86400000 * 1000) as date) as day,
+       {OPEN_SQL} as open, max(price) as high, min(price) as low, {CLOSE_SQL} as close,
+       sum(quantity) as volume, sum(price * quantity) / nullif(sum(quantity), 0) as vwap,
+       coalesce(stddev_samp(price), 0.0) as volatility, count(*) as trades,
+       count(distinct trade_id) as distinct_ids, min(event_time) as first_event, max(event_time) as last_event
+from trade_ticks where event_time is not null group by 1, 2
+"""
+
+
+def candle_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A continuous one-minute candle series per symbol; empty minutes carry the previous close."""
+    return candle_ops.gap_filled(_ticks(spark, data_dir))
+
+
+CANDLE_GAP_FILL_SQL = f"""
+with c as (
+  select symbol, (event_time // 60000) * 60000 as ws, {OPEN_SQL} as open, max(price) as high, min(price) as low,
+         {CLOSE_SQL} as close, sum(quantity) as volume
+  from trade_ticks where event_time is not null group by 1, 2
+), span as (select symbol, min(ws) lo, max(ws) hi from c group by 1),
+grid as (select s.symbol, g.ws from span s, lateral (select unnest(range(s.lo, s.hi + 1, 60000)) as ws) g)
+select g.symbol, make_timestamp(g.ws * 1000) as window_start,
+       coalesce(c.open, p.close) as open, coalesce(c.high, p.close) as high, coalesce(c.low, p.close) as low,
+       coalesce(c.close, p.close) as close, coalesce(c.volume, 0.0) as volume, c.ws is null as filled
+from grid g left join c on c.symbol = g.symbol and c.ws = g.ws
+left join lateral (select c2.close from c c2 where c2.symbol = g.symbol and c2.ws < g.ws order by c2.ws desc limit 1) p on true
+"""
+
+
+def top_symbols_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five symbols of highest traded value per UTC day, with trade counts."""
+    return candle_ops.top_by_value(_ticks(spark, data_dir), 5)
+
+
+TOP_SYMBOLS_BY_VALUE_SQL = """
+select day, cast(rank as integer) as rank, symbol, value, trades from (
+  select *, row_number() over (partition by day order by value desc, symbol) as rank from (
+    select cast(make_timestamp((event_time // 86400000) * 86400000 * 1000) as date) as day, symbol,
+           sum(price * quantity) as value, count(*) as trades
+    from trade_ticks where event_time is not null group by 1, 2))
+where rank <= 5
+"""
+
+
+def trade_silences(spark: SparkSession, data_dir: str, threshold_ms: int = 300_000) -> DataFrame:
+    """Stretches longer than ``threshold_ms`` without trades of a symbol."""
+    return sequences.silences(_ticks(spark, data_dir), threshold_ms)
+
+
+TRADE_SILENCES_SQL = """
+select symbol, a as silence_start, b as silence_end, b - a as gap_ms from (
+  select symbol, event_time as a, lead(event_time) over (partition by symbol order by event_time) as b
+  from (select distinct symbol, event_time from trade_ticks where event_time is not null))
+where b - a > 300000
+"""
+
+
+def metric_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile candle and sliding-window volumes with total volume; check open/close lie in range."""
+    ticks = _ticks(spark, data_dir).where(F.col("event_time").isNotNull())
+    windows_per_trade = 60_000 // 5_000
+    total = ticks.groupBy("symbol").agg(F.sum("quantity").alias("total_volume"))
+    c = metrics.candles(ticks)
+    per_candle = c.groupBy("symbol").agg(
+        F.sum("volume_1m_tumble").alias("candle_volume"),
+        F.sum(
+            F.when(
+                (F.col("open_1m") < F.col("low_1m"))
+                | (F.col("open_1m") > F.col("high_1m"))
+                | (F.col("close_1m") < F.col("low_1m"))
+                | (F.col("close_1m") > F.col("high_1m")),
+                1,
+            ).otherwise(0)
+        )
+        .cast("long")
+        .alias("bad_candles"),
+    )
+    s = metrics.sliding_metrics(ticks).groupBy("symbol").agg(
+        (F.sum("volume_1m") / F.lit(windows_per_trade)).alias("sliding_volume")
+    )
+
+    def near(a, b):
+        return F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+
+    return (
+        total.join(per_candle, "symbol", "left")
+        .join(s, "symbol", "left")
+        .select(
+            "symbol",
+            "total_volume",
+            "candle_volume",
+            "sliding_volume",
+            "bad_candles",
+            (
+                (F.col("bad_candles") == 0)
+                & near(F.col("candle_volume"), F.col("total_volume"))
+                & near(F.col("sliding_volume"), F.col("total_volume"))
+            ).alias("ok"),
+        )
+    )
+
+
+METRIC_CONSISTENCY_CHECK_SQL = f"""
+with t as (select * from trade_ticks where event_time is not null),
+c as (select symbol, (event_time // 60000) as m, {OPEN_SQL} as o, {CLOSE_SQL} as cl, min(price) lo, max(price) hi,
+             sum(quantity) v from t group by 1, 2),
+s as (select symbol, (event_time // 5000) * 5000 - r.i * 5000 as ws, sum(quantity) v
+      from t cross join range(12) r(i) group by 1, 2)
+select tot.symbol, tot.total_volume, cc.candle_volume, ss.sliding_volume, cc.bad_candles,
+       cc.bad_candles = 0 and abs(cc.candle_volume - tot.total_volume) <= 1e-9 * greatest(abs(cc.candle_volume), abs(tot.total_volume))
+       and abs(ss.sliding_volume - tot.total_volume) <= 1e-9 * greatest(abs(ss.sliding_volume), abs(tot.total_volume)) as ok
+from (select symbol, sum(quantity) total_volume from t group by 1) tot
+join (select symbol, sum(v) candle_volume,
+             cast(sum(case when o < lo or o > hi or cl < lo or cl > hi then 1 else 0 end) as bigint) bad_candles
+      from c group by 1) cc using (symbol)
+join (select symbol, sum(v) / 12 sliding_volume from s group by 1) ss using (symbol)
+"""
+
+
+def candle_history(ticks: DataFrame) -> DataFrame:
+    """One-minute candles with trade count, trend and UTC day, ready for a day-partitioned table."""
+    stats = candle_stats()
+    out = windowed(with_event_ts(ticks), stats, 60_000)
+    return out.select(
+        "symbol",
+        "window_start",
+        "window_end",
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        F.col("trades").alias("trade_count"),
+        candle_trend(F.col("open"), F.col("close")).alias("trend"),
+        utc_day(F.unix_millis("window_start")).alias("day"),
+    )
+
+
+def backfill_candle_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the archive's one-minute candle history partitioned by day and return the stored table.
+
+    A rerun replaces exactly the days it covers (dynamic partition overwrite).
+    """
+    out_dir = out_dir or job_output(spark, "candle_history", data_dir)
+    overwrite_partitions(candle_history(_ticks(spark, data_dir)), out_dir, ["day"])
+    stored = spark.read.parquet(out_dir)
+    return stored.select(
+        "symbol", "window_start", "window_end", "open", "high", "low", "close", "volume", "trade_count", "trend", "day"
+    )
+
+
+BACKFILL_CANDLE_HISTORY_SQL = f"""
+select symbol, make_timestamp(ws * 1000) as window_start, make_timestamp((ws + 60000) * 1000) as window_end,
+       {OPEN_SQL} as open, max(price) as high, min(price) as low, {CLOSE_SQL} as close, sum(quantity) as volume,
+       count(*) as trade_count,
+       case when {OPEN_SQL} = 0.0 then 'Pending' when {CLOSE_SQL} >= {OPEN_SQL} then 'Bullish' else 'Bearish' end as trend,
+       cast(make_timestamp((ws // 86400000) * 86400000 * 1000) as date) as day
+from (select *, (event_time // 60000) * 60000 as ws from trade_ticks where event_time is not null)
+group by symbol, ws
+"""
