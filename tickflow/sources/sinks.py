@@ -13,6 +13,7 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -76,7 +77,15 @@ def append_new(
     partition pruning read only the stored partitions the new rows touch.
     """
     existing = read_if_exists(spark, path)
-    fresh = df if existing is None else df.join(existing.select(*key_cols).distinct(), key_cols, "left_anti")
+    if existing is None:
+        fresh = df
+    else:
+        stored = existing.select(*[F.col(c).alias("_stored_" + c) for c in key_cols]).distinct()
+        same = [df[c].eqNullSafe(stored["_stored_" + c]) for c in key_cols]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        fresh = df.join(stored, cond, "left_anti")
     writer = fresh.write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
