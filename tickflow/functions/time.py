@@ -35,5 +35,5 @@ def utc_day(ms: Column) -> Column:
 
 def utc_text(ms: Column, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
     """Format epoch milliseconds in UTC whatever the session time zone is."""
-    ntz = F.timestampadd("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    ntz = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.date_format(ntz, pattern)
