@@ -4,20 +4,33 @@ Messages are parsed once with ``try_parse_json``; fields are then read by
 exact (case-sensitive) key with their JSON type checked, so that ``"E"`` and
 ``"e"`` stay distinct and a number is never mistaken for a string or the
 other way round. Everything stays inside the JVM.
+
+:func:`decode_fields` is the entry point: it parses each message once,
+reads each field's JSON type once, and exposes the typed fields through a
+one-row ``inline`` generator. Catalyst does not push filters on generated
+columns below the generator, so later predicates on decoded fields never
+re-run the parser.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Numeric text accepted for price and quantity: optional sign, digits with an
 # optional fraction, an optional exponent, blanks around.
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# schema_of_variant names of JSON numbers (integers are reported as BIGINT;
-# numbers with a fraction as DECIMAL(p,s), with an exponent as DOUBLE).
-_INTEGER = "BIGINT"
+# schema_of_variant names of JSON numbers: integers are BIGINT (or a smaller
+# integer type), numbers with a fraction DECIMAL(p,s), with an exponent DOUBLE.
+_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*)$"
+
+STRING = "string"
+LONG = "long"
+DOUBLE = "double"
+BOOLEAN = "boolean"
+LENIENT_NUMBER = "lenient_number"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -27,8 +40,7 @@ def utf8_text(binary: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^[ \t\r\n]*\{") & parsed.isNotNull(), parsed)
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
 
 
 def _path(key: str) -> str:
@@ -42,59 +54,45 @@ def field_type(obj: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(obj, _path(key), "variant"))
 
 
-def is_number_type(type_name: Column) -> Column:
-    return (
-        (type_name == _INTEGER)
-        | (type_name == "DOUBLE")
-        | (type_name == "FLOAT")
-        | type_name.startswith("DECIMAL")
-        | (type_name == "INT")
-        | (type_name == "SMALLINT")
-        | (type_name == "TINYINT")
-    )
-
-
-def is_integer_type(type_name: Column) -> Column:
-    return (type_name == _INTEGER) | (type_name == "INT") | (type_name == "SMALLINT") | (type_name == "TINYINT")
-
-
-def json_string(obj: Column, key: str) -> Column:
-    """``obj[key]`` when it is a JSON string, else null."""
-    return F.when(field_type(obj, key) == "STRING", F.try_variant_get(obj, _path(key), "string"))
-
-
-def json_long(obj: Column, key: str) -> Column:
-    """``obj[key]`` when it is a JSON integer within BIGINT range, else null."""
-    return F.when(is_integer_type(field_type(obj, key)), F.try_variant_get(obj, _path(key), "bigint"))
-
-
-def json_double(obj: Column, key: str) -> Column:
-    """``obj[key]`` as a double when it is a JSON number, else null."""
-    return F.when(is_number_type(field_type(obj, key)), F.try_variant_get(obj, _path(key), "double"))
-
-
-def json_boolean(obj: Column, key: str) -> Column:
-    """``obj[key]`` when it is a JSON boolean, else null."""
-    return F.when(field_type(obj, key) == "BOOLEAN", F.try_variant_get(obj, _path(key), "boolean"))
-
-
-def is_numeric_text(text: Column) -> Column:
-    return text.rlike(NUMERIC_TEXT)
-
-
-def lenient_number(obj: Column, key: str) -> tuple[Column, Column]:
-    """Read a price-like field that may be a JSON number or numeric text.
-
-    Returns ``(value, ok)``: ``value`` is the double (null when absent or JSON
-    null), ``ok`` is false when the field is present, not null, and neither a
-    number nor numeric text.
+def _typed(obj: Column, key: str, kind: str, type_name: Column) -> list[Column]:
+    if kind == STRING:
+        return [F.when(type_name == "STRING", F.try_variant_get(obj, _path(key), "string"))]
+    if kind == LONG:
+        return [F.when(type_name.isin(*_INTEGER_TYPES), F.try_variant_get(obj, _path(key), "bigint"))]
+    if kind == DOUBLE:
+        return [F.when(type_name.rlike(_NUMBER_TYPE), F.try_variant_get(obj, _path(key), "double"))]
+    if kind == BOOLEAN:
+        return [F.when(type_name == "BOOLEAN", F.try_variant_get(obj, _path(key), "boolean"))]
+    if kind == LENIENT_NUMBER:
+        # a JSON number, or numeric text; ok is false for anything else present and not null
+        is_number = type_name.rlike(_NUMBER_TYPE)
+        text = F.when(type_name == "STRING", F.try_variant_get(obj, _path(key), "string"))
+        numeric_text = text.rlike(NUMERIC_TEXT)
+        value = F.when(is_number, F.try_variant_get(obj, _path(key), "double")).when(
+            numeric_text, F.trim(text).try_cast("double")
+        )
+        ok = F.coalesce(type_name.isin("VOID") | is_number | numeric_text, type_name.isNull())
+        return [value, ok]
+    raise ValueError(f"unknown field kind {kind}")
+
+
+def decode_fields(df: DataFrame, obj: str, fields: list[tuple[str, str, str]], keep: list[str]) -> DataFrame:
+    """Decode JSON fields of the VARIANT column ``obj``.
+
+    ``fields`` lists ``(output name, JSON key, kind)``; a ``lenient_number``
+    field also yields ``<name>_ok``. The result has ``keep`` columns,
+    ``is_object`` and the decoded fields.
     """
-    t = field_type(obj, key)
-    text = F.try_variant_get(obj, _path(key), "string")
-    from_text = F.when(is_numeric_text(text), F.trim(text).try_cast("double"))
-    value = (
-        F.when(is_number_type(t), F.try_variant_get(obj, _path(key), "double"))
-        .when(t == "STRING", from_text)
+    typed = df.select(
+        *keep,
+        F.col(obj).alias("_obj"),
+        *[field_type(F.col(obj), key).alias(f"_t{i}") for i, (_, key, _) in enumerate(fields)],
     )
-    ok = t.isNull() | (t == "VOID") | is_number_type(t) | ((t == "STRING") & is_numeric_text(text))
-    return value, ok
+    parts = [F.col("_obj").isNotNull().alias("is_object")]
+    for i, (name, key, kind) in enumerate(fields):
+        cols = _typed(F.col("_obj"), key, kind, F.col(f"_t{i}"))
+        parts.append(cols[0].alias(name))
+        if kind == LENIENT_NUMBER:
+            parts.append(cols[1].alias(f"{name}_ok"))
+    decoded = F.inline(F.array(F.struct(*parts)))
+    return typed.select(*keep, decoded)

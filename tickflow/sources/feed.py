@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json import json_boolean, json_long, json_string, lenient_number, parse_object, utf8_text
+from tickflow.functions.json import BOOLEAN, LENIENT_NUMBER, LONG, STRING, decode_fields, parse_object, utf8_text
 
 TRADE = "trade"
 REJECT = "reject"
@@ -41,45 +41,49 @@ FEED_TRADE_COLUMNS = [
 ]
 
 
+FEED_FIELDS = [
+    ("kind", "e", STRING),
+    ("symbol", "s", STRING),
+    ("event_time", "E", LONG),
+    ("trade_id", "t", LONG),
+    ("price", "p", LENIENT_NUMBER),
+    ("quantity", "q", LENIENT_NUMBER),
+    ("trade_time", "T", LONG),
+    ("is_buyer_maker", "m", BOOLEAN),
+]
+
+
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Add ``status``, ``reason``, ``msg_type`` and the normalized trade fields to each frame.
 
-    The payload is decoded and parsed once; every later column reads the
-    parsed VARIANT.
+    The payload is decoded and parsed once per frame.
     """
-    parsed = frames.withColumn("_text", utf8_text(F.col("payload"))).withColumn(
-        "_obj", parse_object(F.col("_text"))
-    )
-    obj = F.col("_obj")
-    kind = json_string(obj, "e")
-    price, price_ok = lenient_number(obj, "p")
-    quantity, quantity_ok = lenient_number(obj, "q")
-    symbol = json_string(obj, "s")
+    keep = frames.columns
+    text = utf8_text(F.col("payload"))
+    parsed = frames.select(*keep, text.isNotNull().alias("_utf8"), parse_object(text).alias("_parsed"))
+    decoded = decode_fields(parsed, "_parsed", FEED_FIELDS, keep + ["_utf8"])
+    kind = F.col("kind")
     status_reason = (
-        F.when(F.col("_text").isNull(), F.struct(F.lit(REJECT), F.lit("not_utf8")))
-        .when(obj.isNull(), F.struct(F.lit(REJECT), F.lit("not_json_object")))
+        F.when(~F.col("_utf8"), F.struct(F.lit(REJECT), F.lit("not_utf8")))
+        .when(~F.col("is_object"), F.struct(F.lit(REJECT), F.lit("not_json_object")))
         .when(kind.isNull() | (kind != F.lit("trade")), F.struct(F.lit(SKIP), F.lit(None).cast("string")))
-        .when(symbol.isNull(), F.struct(F.lit(REJECT), F.lit("no_symbol")))
-        .when(~(price_ok & quantity_ok), F.struct(F.lit(REJECT), F.lit("bad_number")))
+        .when(F.col("symbol").isNull(), F.struct(F.lit(REJECT), F.lit("no_symbol")))
+        .when(~(F.col("price_ok") & F.col("quantity_ok")), F.struct(F.lit(REJECT), F.lit("bad_number")))
         .otherwise(F.struct(F.lit(TRADE), F.lit(None).cast("string")))
     )
-    msg_type = F.when(obj.isNull(), F.lit(INVALID_TYPE)).otherwise(F.coalesce(kind, F.lit(NO_TYPE)))
-    return (
-        parsed.select(
-            "*",
-            status_reason.alias("_sr"),
-            msg_type.alias("msg_type"),
-            symbol.alias("symbol"),
-            json_long(obj, "E").alias("event_time"),
-            json_long(obj, "t").alias("trade_id"),
-            F.coalesce(price, F.lit(0.0)).alias("price"),
-            F.coalesce(quantity, F.lit(0.0)).alias("quantity"),
-            json_long(obj, "T").alias("trade_time"),
-            json_boolean(obj, "m").alias("is_buyer_maker"),
-        )
-        .withColumn("status", F.col("_sr").getField("col1"))
-        .withColumn("reason", F.col("_sr").getField("col2"))
-        .drop("_sr", "_obj", "_text")
+    msg_type = F.when(~F.col("is_object"), F.lit(INVALID_TYPE)).otherwise(F.coalesce(kind, F.lit(NO_TYPE)))
+    return decoded.select(
+        *keep,
+        status_reason.getField("col1").alias("status"),
+        status_reason.getField("col2").alias("reason"),
+        msg_type.alias("msg_type"),
+        "symbol",
+        "event_time",
+        "trade_id",
+        F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
+        F.coalesce(F.col("quantity"), F.lit(0.0)).alias("quantity"),
+        "trade_time",
+        "is_buyer_maker",
     )
 
 

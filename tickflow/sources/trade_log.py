@@ -11,31 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json import json_boolean, json_double, json_long, json_string, parse_object, utf8_text
+from tickflow.functions.json import BOOLEAN, DOUBLE, LONG, STRING, decode_fields, parse_object, utf8_text
 from tickflow.schemas import TRADE_FIELDS
 
 LOG_POSITION = ["topic", "partition", "offset"]
 
 
+TRADE_LOG_FIELDS = [
+    ("event_time", "event_time", LONG),
+    ("symbol", "symbol", STRING),
+    ("trade_id", "trade_id", LONG),
+    ("price", "price", DOUBLE),
+    ("quantity", "quantity", DOUBLE),
+    ("trade_time", "trade_time", LONG),
+    ("is_buyer_maker", "is_buyer_maker", BOOLEAN),
+]
+
+
 def decode_log(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``is_object`` and the seven decoded trade fields (nulls kept as null).
 
     ``keep`` lists the log columns carried along (default: position and log_time).
     """
     keep = keep if keep is not None else LOG_POSITION + ["log_time"]
-    parsed = log.select(*keep, parse_object(utf8_text(F.col("value"))).alias("_obj"))
-    obj = F.col("_obj")
-    return parsed.select(
-        *keep,
-        obj.isNotNull().alias("is_object"),
-        json_long(obj, "event_time").alias("event_time"),
-        json_string(obj, "symbol").alias("symbol"),
-        json_long(obj, "trade_id").alias("trade_id"),
-        json_double(obj, "price").alias("price"),
-        json_double(obj, "quantity").alias("quantity"),
-        json_long(obj, "trade_time").alias("trade_time"),
-        json_boolean(obj, "is_buyer_maker").alias("is_buyer_maker"),
-    )
+    parsed = log.select(*keep, parse_object(utf8_text(F.col("value"))).alias("_parsed"))
+    return decode_fields(parsed, "_parsed", TRADE_LOG_FIELDS, keep)
 
 
 def log_trades(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
