@@ -105,8 +105,13 @@ def sliding_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 # ---- the metric store, continuously ------------------------------------------------------
 
 
-def _upsert_family(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
-    append_new(spark, rows, store_dir, ["key", "field", "version"])
+def _upsert_family(spark: SparkSession, rows: DataFrame, store_dir: str, family: str) -> None:
+    """Append a family's rows under its own partition folder.
+
+    The three queries run concurrently; separate folders keep their write
+    jobs from sharing a staging directory.
+    """
+    append_new(spark, rows, f"{store_dir}/family={family}", ["key", "field", "version"])
 
 
 def start_metric_store(spark: SparkSession, make_stream, store_dir: str, **trigger):
@@ -115,13 +120,13 @@ def start_metric_store(spark: SparkSession, make_stream, store_dir: str, **trigg
     totals = metrics.cumulative_metrics(log_trades(make_stream(), keep=[]))
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        _upsert_family(spark, store.to_metric_rows(batch, FAMILY_KINDS["cumulative"], F.lit(batch_id)), store_dir)
+        _upsert_family(spark, store.to_metric_rows(batch, FAMILY_KINDS["cumulative"], F.lit(batch_id)), store_dir, "cumulative")
 
     sliding = metrics.sliding_metrics(watermarked_trades(make_stream()))
 
     def write_sliding(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, SLIDING_FIELDS)
-        _upsert_family(spark, store.to_metric_rows(newest, FAMILY_KINDS["sliding"], F.unix_millis("window_end")), store_dir)
+        _upsert_family(spark, store.to_metric_rows(newest, FAMILY_KINDS["sliding"], F.unix_millis("window_end")), store_dir, "sliding")
 
     candle_values = [f for f in CANDLE_FIELDS if f != "candle_end_time"]
     candle = metrics.candles(watermarked_trades(make_stream()))
@@ -129,7 +134,7 @@ def start_metric_store(spark: SparkSession, make_stream, store_dir: str, **trigg
     def write_candles(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, candle_values, end="candle_end_time")
         rows = store.to_metric_rows(newest, FAMILY_KINDS["candle"], F.unix_millis("candle_end_time"))
-        _upsert_family(spark, rows, store_dir)
+        _upsert_family(spark, rows, store_dir, "candle")
 
     return [
         start(totals, f"{store_dir}/_checkpoints/cumulative", output_mode="update", batch_fn=write_totals, **trigger),
