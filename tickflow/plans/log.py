@@ -36,21 +36,24 @@ def duplicate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated(log: DataFrame) -> DataFrame:
-    """One record per (symbol, non-null trade_id): the earliest by log time, then position."""
+    """One record per (symbol, non-null trade_id): the earliest by log time, then position.
+
+    Records with a null trade_id are each their own group (keyed by their
+    position), so one aggregation over one decode handles both kinds.
+    """
     trades = log_trades(log, keep=LOG_POSITION + ["log_time"])
     fields = [c for c in TRADE_FIELDS if c not in ("symbol", "trade_id")]
     order_then_row = F.struct(
         *[F.col(c) for c in ["log_time", "topic", "partition", "offset"]], *[F.col(c) for c in fields]
     )
-    keyed = (
-        trades.where(F.col("trade_id").isNotNull())
-        .groupBy("symbol", "trade_id")
+    unkeyed = F.when(F.col("trade_id").isNull(), F.struct(*[F.col(c) for c in LOG_POSITION]))
+    cols = ["topic", "partition", "offset", "symbol", "event_time", "trade_id", "price", "quantity", "trade_time", "is_buyer_maker"]
+    return (
+        trades.groupBy("symbol", "trade_id", unkeyed.alias("_position"))
         .agg(F.min(order_then_row).alias("_first"))
         .select("symbol", "trade_id", "_first.*")
+        .select(*cols)
     )
-    unkeyed = trades.where(F.col("trade_id").isNull())
-    cols = ["topic", "partition", "offset", "symbol", "event_time", "trade_id", "price", "quantity", "trade_time", "is_buyer_maker"]
-    return keyed.select(*cols).unionByName(unkeyed.select(*cols))
 
 
 def dedup_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

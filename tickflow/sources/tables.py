@@ -11,9 +11,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables of raw messages whose rows are parsed as JSON, which costs far more CPU than the scan.
+RAW_MESSAGE_TABLES = {"trade_log", "feed_frames"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one Parquet table under ``data_dir`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Batch scan of one Parquet table under ``data_dir`` with its declared schema.
+
+    Raw-message tables are spread over the session's cores when the files
+    yield fewer splits than that (a few large row groups), so that JSON
+    decoding is not left to one task; with enough splits nothing changes.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in RAW_MESSAGE_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
