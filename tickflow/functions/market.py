@@ -16,9 +16,25 @@ def volatility(price: Column) -> Column:
     return F.coalesce(F.stddev_samp(price), F.lit(0.0))
 
 
+# 2**63, the shift that makes every trade id non-negative, and 10**20, which
+# leaves room below the event time for any shifted id (at most 2**64).
+_ID_SHIFT = "9223372036854775808"
+_TIME_SCALE = "100000000000000000000"
+
+
 def trade_order(event_time: Column, trade_id: Column) -> Column:
-    """Ordering key of trades: event time, then trade id with null first."""
-    return F.struct(event_time.alias("t"), trade_id.alias("i"))
+    """Ordering key of trades: event time, then trade id with null first.
+
+    Packed into one DECIMAL(38,0), ``event_time * 10**20 + (trade_id + 2**63 + 1)``
+    with 0 for a null id, so that ``min_by``/``max_by`` keep a fixed-width
+    buffer and Spark can use hash aggregation instead of sorting the trades.
+    Event times that fit a timestamp (below about 9.2e15 ms) cannot overflow it.
+    """
+    shifted = trade_id.cast("decimal(20,0)") + F.lit(_ID_SHIFT).cast("decimal(20,0)") + F.lit(1)
+    packed = event_time.cast("decimal(38,0)") * F.lit(_TIME_SCALE).cast("decimal(21,0)") + F.coalesce(
+        shifted, F.lit(0).cast("decimal(20,0)")
+    )
+    return packed.cast("decimal(38,0)")
 
 
 def candle_trend(open_: Column, close: Column) -> Column:
