@@ -8,9 +8,11 @@ import pytest
 
 from tests import brute
 from tests.conftest import data_root
+from tickflow.operators.sessions import max_gap_ms, repeated_runs
 from tickflow.plans import feed as feed_jobs
 from tickflow.schemas import FEED_FRAMES_SCHEMA
 from tickflow.sources import feed
+from tickflow.sources.tables import read_table
 
 RECV = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
 
@@ -126,3 +128,18 @@ def test_ingest_appends_each_frame_once(spark, frames_dir, scratch_dir):
     again = feed_jobs.ingest_feed(spark, frames_dir, log_dir, q_dir).count()
     assert again == len(expected)
     assert spark.read.parquet(q_dir).count() == sum(1 for f in brute.rows(frames_dir, "feed_frames") if brute.classify(f["payload"])[0] == "reject")
+
+
+def test_sequences_do_not_depend_on_chunking(spark, sf01):
+    frames = read_table(spark, sf01, "feed_frames")
+    coarse = {r.frame_id: tuple(r) for r in repeated_runs(frames).collect()}
+    fine = {r.frame_id: tuple(r) for r in repeated_runs(frames, chunk=3).collect()}
+    assert coarse == fine and coarse
+    assert sorted(max_gap_ms(frames).collect()) == sorted(max_gap_ms(frames, chunk=5).collect())
+
+
+def test_long_replay_runs_cross_chunks(spark):
+    # made-up frames: one connection repeating the same payload across many chunks
+    payloads = [b"a"] * 9 + [b"b", b"a", b"a"]
+    got = {r.frame_id: (r.original_frame_id, r.copy_number) for r in repeated_runs(frames_of(spark, payloads), chunk=2).collect()}
+    assert got == {**{i: (0, i) for i in range(1, 9)}, 11: (10, 1)}

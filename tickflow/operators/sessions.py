@@ -1,48 +1,45 @@
-"""Ordered per-key sequences: consecutive-row gaps and runs of repeated values.
+"""Ordered per-connection sequences: gaps between consecutive frames and runs of repeats.
 
-These order the rows of one key (a socket connection) by a unique rising
-id. A connection carries a bounded number of frames, so one key is one task.
+Frames of a connection are ordered by their unique, rising frame id in
+chunks of ``FRAME_CHUNK`` ids with state carried between chunks (see
+:mod:`tickflow.operators.ordered`), so a long connection is spread over
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.operators.ordered import last_value_before, position
 
-def max_gap_ms(frames: DataFrame, key: str = "conn_id", order: str = "frame_id", time_col: str = "recv_time") -> DataFrame:
+# Number of consecutive frame ids ordered in one task.
+FRAME_CHUNK = 1 << 16
+
+
+def max_gap_ms(frames: DataFrame, key: str = "conn_id", order: str = "frame_id", time_col: str = "recv_time", chunk: int = FRAME_CHUNK) -> DataFrame:
     """Largest step in whole milliseconds between consecutive rows of a key, 0 for one row."""
-    prev = F.lag(F.unix_micros(time_col)).over(Window.partitionBy(key).orderBy(order))
-    step = F.floor((F.unix_micros(time_col) - prev) / F.lit(1000)).cast("long")
-    return (
-        frames.select(key, step.alias("_step"))
-        .groupBy(key)
-        .agg(F.coalesce(F.max("_step"), F.lit(0).cast("long")).alias("max_gap_ms"))
-    )
+    d = frames.select(key, order, F.unix_micros(time_col).alias("_us"))
+    d = last_value_before(d, [key], order, F.col("_us"), "_prev_us", chunk, False)
+    step = F.floor((F.col("_us") - F.col("_prev_us")) / F.lit(1000)).cast("long")
+    return d.groupBy(key).agg(F.coalesce(F.max(step), F.lit(0).cast("long")).alias("max_gap_ms"))
 
 
-def repeated_runs(frames: DataFrame, key: str = "conn_id", order: str = "frame_id", value: str = "payload") -> DataFrame:
+def repeated_runs(frames: DataFrame, key: str = "conn_id", order: str = "frame_id", value: str = "payload", chunk: int = FRAME_CHUNK) -> DataFrame:
     """Rows that repeat the row just before them within a key (byte-identical ``value``).
 
     Returns ``order`` and ``key`` of each repeat, the ``order`` of its run's
     first row as ``original_<order>``, and its position in the run (first repeat 1).
     """
-    w = Window.partitionBy(key).orderBy(order)
-    prev = F.lag(value).over(w)
-    starts = frames.select(key, order, value, (prev.isNull() | (prev != F.col(value))).alias("_start"))
-    run_first = F.last(F.when(F.col("_start"), F.col(order)), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    pos = F.row_number().over(w)
-    with_run = starts.select(key, order, "_start", run_first.alias("_first"), pos.alias("_pos"))
-    run_pos = F.first("_pos").over(Window.partitionBy(key, "_first").orderBy("_pos"))
-    return (
-        with_run.withColumn("_first_pos", run_pos)
-        .where(~F.col("_start"))
-        .select(
-            order,
-            key,
-            F.col("_first").alias("original_" + order),
-            (F.col("_pos") - F.col("_first_pos")).cast("long").alias("copy_number"),
-        )
+    d = frames.select(key, order, value)
+    d = position(d, [key], order, "_pos", chunk)
+    d = last_value_before(d, [key], order, F.col(value), "_prev", chunk, False)
+    d = d.withColumn("_start", F.col("_prev").isNull() | (F.col("_prev") != F.col(value)))
+    first = F.when(F.col("_start"), F.struct(F.col(order).alias("id"), F.col("_pos").alias("pos")))
+    d = last_value_before(d, [key], order, first, "_first", chunk, True)
+    return d.where(~F.col("_start")).select(
+        order,
+        key,
+        F.col("_first.id").alias("original_" + order),
+        (F.col("_pos") - F.col("_first.pos")).cast("long").alias("copy_number"),
     )
