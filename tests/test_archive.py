@@ -158,3 +158,16 @@ def test_silences_across_block_boundaries(spark):
         for r in sequences.silences(spark.createDataFrame(rows, TRADE_SCHEMA), 300_000).collect()
     )
     assert got == [(299_999, 300_001), (600_000, 300_001), (900_002, 599_998)]
+
+
+def test_symbol_variants(spark, sf01):
+    assert_same(archive.symbol_variants(spark, sf01), duck(sf01, archive.SYMBOL_VARIANTS_SQL), ["symbol"])
+
+
+def test_symbol_variants_small(spark, scratch_dir):
+    # made-up spellings of two tickers
+    rows = [(T0, " abc", 1, 1.0, 1.0, None, None), (T0, "ABC", 2, 1.0, 1.0, None, None),
+            (T0, "ABC", 3, 1.0, 1.0, None, None), (T0 + 5, "xyz ", 4, 1.0, 1.0, None, None)]
+    spark.createDataFrame(rows, TRADE_SCHEMA).write.parquet(f"{scratch_dir}/trade_ticks.parquet")
+    got = {r.symbol: (r.canonical, r.trades, r.canonical_trades) for r in archive.symbol_variants(spark, scratch_dir).collect()}
+    assert got == {" abc": ("ABC", 1, 2), "xyz ": ("XYZ", 1, 0)}

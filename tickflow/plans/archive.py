@@ -319,3 +319,39 @@ select symbol, make_timestamp(ws * 1000) as window_start, make_timestamp((ws + 6
 from (select *, (event_time // 60000) * 60000 as ws from trade_ticks where event_time is not null)
 group by symbol, ws
 """
+
+
+def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols written differently from their canonical form (blanks trimmed, upper case).
+
+    One row per written symbol that differs from its canonical form, with its
+    rows, its event-time span, and how many rows carry the canonical spelling,
+    so that feeds writing ' orinusdx' or 'ORINUSDX ' can be reconciled with 'ORINUSDX'.
+    """
+    ticks = _ticks(spark, data_dir)
+    canonical = F.upper(F.trim(F.col("symbol")))
+    per_symbol = ticks.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
+    ).withColumn("canonical", canonical)
+    exact = per_symbol.select(F.col("symbol").alias("canonical"), F.col("trades").alias("canonical_trades"))
+    return (
+        per_symbol.where(F.col("symbol") != F.col("canonical"))
+        .join(exact, "canonical", "left")
+        .select(
+            "symbol",
+            "canonical",
+            "trades",
+            "first_event",
+            "last_event",
+            F.coalesce("canonical_trades", F.lit(0).cast("long")).alias("canonical_trades"),
+        )
+    )
+
+
+SYMBOL_VARIANTS_SQL = """
+with s as (select symbol, count(*) as trades, min(event_time) as first_event, max(event_time) as last_event,
+                  upper(trim(symbol)) as canonical from trade_ticks group by symbol)
+select v.symbol, v.canonical, v.trades, v.first_event, v.last_event, coalesce(e.trades, 0) as canonical_trades
+from s v left join s e on e.symbol = v.canonical
+where v.symbol <> v.canonical
+"""
