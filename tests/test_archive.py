@@ -98,9 +98,10 @@ def test_fixture_sliding(spark):
     assert by_end[("BTCUSDT", 120)].volatility_1m == 0.0
 
 
-def test_gap_fill_fills_from_previous_close(spark):
+@pytest.mark.parametrize("chunk_ms", [60_000, 86_400_000])
+def test_gap_fill_fills_from_previous_close(spark, chunk_ms):
     rows = [(T0 + 1000, "A", 1, 5.0, 1.0, None, None), (T0 + 185000, "A", 2, 7.0, 1.0, None, None)]
-    got = candle_ops.gap_filled(spark.createDataFrame(rows, TRADE_SCHEMA)).orderBy("window_start").collect()
+    got = candle_ops.gap_filled(spark.createDataFrame(rows, TRADE_SCHEMA), chunk_ms).orderBy("window_start").collect()
     assert [r.filled for r in got] == [False, True, True, False]
     assert [r.close for r in got] == [5.0, 5.0, 5.0, 7.0] and [r.volume for r in got] == [1.0, 0.0, 0.0, 1.0]
 

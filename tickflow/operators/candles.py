@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.market import trade_order, volatility, vwap
-from tickflow.functions.time import utc_day
+from tickflow.functions.time import DAY_MS, utc_day
+from tickflow.operators.ordered import next_value_after
 
 MINUTE_MS = 60_000
 
@@ -81,15 +82,15 @@ def multi_resolution(trades: DataFrame, resolutions=RESOLUTIONS) -> DataFrame:
     return out
 
 
-def gap_filled(trades: DataFrame) -> DataFrame:
+def gap_filled(trades: DataFrame, chunk_ms: int = DAY_MS) -> DataFrame:
     """One-minute candles with every empty minute between a symbol's first and last
     candle filled flat at the previous close, volume 0.0.
 
-    The window runs over candles (bounded by minutes in the span), never over trades.
+    Candles are ordered a day at a time, with the next candle carried across
+    days, so neither trades nor a whole symbol's history is ordered in one task.
     """
     c = keyed_candles(trades).select("symbol", "ws", "open", "high", "low", "close", "volume")
-    nxt = F.lead("ws").over(Window.partitionBy("symbol").orderBy("ws"))
-    c = c.withColumn("_next", nxt)
+    c = next_value_after(c, ["symbol"], "ws", F.col("ws"), "_next", chunk_ms)
     real = c.select(
         "symbol",
         F.timestamp_millis("ws").alias("window_start"),

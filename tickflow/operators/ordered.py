@@ -56,3 +56,10 @@ def position(df: DataFrame, keys: list[str], order: str, out: str, chunk: int) -
         .withColumn(out, (F.col("_pos_before") + F.col("_pos_in")).cast("long"))
         .drop("_pos_c", "_pos_in", "_pos_before")
     )
+
+
+def next_value_after(df: DataFrame, keys: list[str], order: str, value: Column, out: str, chunk: int) -> DataFrame:
+    """Add ``out``: the first non-null ``value`` strictly after each row in ``order`` within ``keys``."""
+    reversed_order = "_nv_neg"
+    flipped = df.withColumn(reversed_order, -F.col(order))
+    return last_value_before(flipped, keys, reversed_order, value, out, chunk, False).drop(reversed_order)
