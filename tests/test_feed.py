@@ -2,9 +2,12 @@
 
 import collections
 import datetime
+import json
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute
 from tests.conftest import data_root
@@ -143,3 +146,34 @@ def test_long_replay_runs_cross_chunks(spark):
     payloads = [b"a"] * 9 + [b"b", b"a", b"a"]
     got = {r.frame_id: (r.original_frame_id, r.copy_number) for r in repeated_runs(frames_of(spark, payloads), chunk=2).collect()}
     assert got == {**{i: (0, i) for i in range(1, 9)}, 11: (10, 1)}
+
+
+json_values = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**70), max_value=2**70),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.sampled_from(["trade", "Trade", "aggTrade", "1.5", " -2e3 ", "abc", "1,5", "", "12.3.4", ".5", "7.", "BTCUSDT", " ethusdt"]),
+    st.text(max_size=5),
+    st.lists(st.integers(), max_size=2),
+)
+messages = st.dictionaries(
+    st.sampled_from(["e", "E", "s", "S", "t", "T", "p", "q", "m", "M", "x"]), json_values, max_size=9
+).map(lambda d: {**d, "e": "trade"} if "e" in d and d["e"] is None else d)
+payloads = st.one_of(
+    messages.map(lambda d: json.dumps(d).encode()),
+    st.sampled_from([b"[1,2]", b"null", b"42", b'"trade"', b"", b"{bad", b"\xff\xfe", b'  {"e":"trade","s":"A"}  ']),
+)
+
+
+@settings(max_examples=int(os.environ.get("TICKFLOW_EXAMPLES", "8")), deadline=None)
+@given(st.lists(payloads, min_size=1, max_size=60))
+def test_random_frames_match_brute_force(spark, batch):
+    got = {r.frame_id: r for r in feed.classify_frames(frames_of(spark, batch)).collect()}
+    for i, payload in enumerate(batch):
+        status, reason, msg_type, trade = brute.classify(payload)
+        r = got[i]
+        assert (r.status, r.reason, r.msg_type) == (status, reason, msg_type), payload
+        if trade is not None:
+            fields = {k: r[k] for k in trade}
+            assert fields == trade, payload
