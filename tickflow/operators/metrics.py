@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.market import candle_trend, vwap
-from tickflow.operators.windows import candle_stats, sliding_stats, windowed, with_event_ts
+from tickflow.operators.windows import candle_stats, sliding_by_panes, sliding_stats, windowed, with_event_ts
 from tickflow.schemas import SLIDE_MS, WINDOW_MS
 
 
@@ -25,12 +25,19 @@ def cumulative_metrics(trades: DataFrame) -> DataFrame:
 
 
 def sliding_metrics(trades: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Per symbol and sliding window: vwap_1m, volume_1m, volatility_1m, spread_1m."""
-    stats = sliding_stats()
+    """Per symbol and sliding window: vwap_1m, volume_1m, volatility_1m, spread_1m.
+
+    Batch input is aggregated through panes (see :func:`sliding_by_panes`);
+    a stream assigns each trade to its windows directly, so that trades
+    arriving behind other windows still reach the windows left open.
+    """
     names = {"vwap": "vwap_1m", "volume": "volume_1m", "volatility": "volatility_1m", "spread": "spread_1m"}
+    if not trades.isStreaming:
+        out = sliding_by_panes(trades, size_ms, slide_ms)
+        return out.select("symbol", "window_start", "window_end", *[F.col(k).alias(v) for k, v in names.items()])
+    stats = sliding_stats()
     src = trades if "ts" in trades.columns else with_event_ts(trades)
-    out = windowed(src, {names[k]: stats[k] for k in names}, size_ms, slide_ms)
-    return out
+    return windowed(src, {names[k]: stats[k] for k in names}, size_ms, slide_ms)
 
 
 def candles(trades: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

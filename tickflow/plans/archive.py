@@ -13,7 +13,7 @@ from tickflow.functions.market import candle_trend
 from tickflow.functions.time import utc_day
 from tickflow.operators import candles as candle_ops
 from tickflow.operators import metrics, sequences
-from tickflow.operators.windows import candle_stats, closed, final_watermark, sliding_stats, windowed, with_event_ts
+from tickflow.operators.windows import candle_stats, closed, final_watermark, sliding_by_panes, windowed, with_event_ts
 from tickflow.schemas import WATERMARK_DELAY_MS
 from tickflow.sources.sinks import job_output, overwrite_partitions
 from tickflow.sources.tables import read_table
@@ -125,7 +125,7 @@ CANDLES_1H_SQL = _candle_sql(
 
 def sliding_metrics_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour windows sliding by five minutes: VWAP, volume, volatility, range, trades."""
-    out = windowed(with_event_ts(_ticks(spark, data_dir)), sliding_stats(), HOUR_MS, 300_000)
+    out = sliding_by_panes(_ticks(spark, data_dir), HOUR_MS, 300_000)
     return out.select("symbol", "window_start", "window_end", "vwap", "volume", "volatility", "spread", "trades")
 
 
