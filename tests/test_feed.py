@@ -177,3 +177,13 @@ def test_random_frames_match_brute_force(spark, batch):
         if trade is not None:
             fields = {k: r[k] for k in trade}
             assert fields == trade, payload
+
+
+def test_raw_text_feed(spark, scratch_dir):
+    # made-up socket messages landed as text lines
+    lines = ['{"e":"trade","E":5,"s":"A","t":1,"p":"2.5","q":"4"}', '{"e":"aggTrade"}', "{bad"]
+    with open(os.path.join(scratch_dir, "msgs.txt"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    frames = feed.messages_as_frames(feed.read_raw_feed(spark, scratch_dir))
+    got = sorted((r.status, r.reason, r.symbol, r.price) for r in feed.classify_frames(frames).collect())
+    assert got == [("reject", "not_json_object", None, 0.0), ("skip", None, None, 0.0), ("trade", None, "A", 2.5)]

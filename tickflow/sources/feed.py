@@ -103,3 +103,15 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
 
 def is_trade(status: Column) -> Column:
     return status == F.lit(TRADE)
+
+
+def read_raw_feed(spark, path: str, stream: bool = False) -> DataFrame:
+    """Landed raw messages as a ``value`` text column, one message per line of the text files
+    under ``path``; a parallel scan in batch, or new files as they land when ``stream`` is set."""
+    reader = spark.readStream if stream else spark.read
+    return reader.text(path)
+
+
+def messages_as_frames(messages: DataFrame, text_col: str = "value") -> DataFrame:
+    """Give text messages the ``payload`` bytes that :func:`classify_frames` reads (UTF-8)."""
+    return messages.withColumn("payload", F.encode(F.col(text_col), "UTF-8"))
