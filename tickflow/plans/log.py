@@ -193,3 +193,34 @@ def late_candle_corrections(spark: SparkSession, data_dir: str, delay_ms: int =
     return out.where(F.col("late_records") > 0).select(
         "symbol", "window_start", "late_records", "open", "high", "low", "close", "volume", "emitted_volume"
     )
+
+
+LOG_OFFSETS_SUMMARY_SQL = """
+select topic, "partition", count(*) as records, min("offset") as min_offset, max("offset") as max_offset,
+       max("offset") - min("offset") + 1 - count(*) as missing,
+       timezone('UTC', min(log_time)) as first_log_time, timezone('UTC', max(log_time)) as last_log_time,
+       count(distinct key) as symbols
+from trade_log group by 1, 2
+"""
+
+# Log records whose value is one JSON object, with symbol and trade_id when of the right JSON type.
+_LOG_OBJECTS_SQL = """
+with v as (select *, try(decode(value)) as t from trade_log),
+o as (
+  select *, case when json_type(t, '$.symbol') = 'VARCHAR' then json_extract_string(t, '$.symbol') end as symbol,
+         case when json_type(t, '$.trade_id') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.trade_id') as bigint) end as trade_id
+  from v where t is not null and json_valid(t) and json_type(t) = 'OBJECT'
+)
+"""
+
+DUPLICATE_TRADES_SQL = _LOG_OBJECTS_SQL + """
+select symbol, trade_id, count(*) as copies, count(distinct value) as variants
+from o where symbol is not null and trade_id is not null group by 1, 2 having count(*) >= 2
+"""
+
+TRADE_ID_GAPS_SQL = _LOG_OBJECTS_SQL + """
+select symbol, a as after_id, b as before_id, b - a - 1 as missing from (
+  select symbol, trade_id as a, lead(trade_id) over (partition by symbol order by trade_id) as b
+  from (select distinct symbol, trade_id from o where symbol is not null and trade_id is not null))
+where b > a + 1
+"""
