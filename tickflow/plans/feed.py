@@ -130,3 +130,76 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("feed_trades"), F.count("_seen").alias("delivered"))
         .withColumn("missing", F.col("feed_trades") - F.col("delivered"))
     )
+
+
+# Every frame classified: trade, reject (with the first reason) or skip, with its normalized fields.
+_CLASSIFIED_FRAMES_SQL = r"""
+with f as (select *, try(decode(payload)) as t from feed_frames),
+c as (select *, coalesce(case when json_valid(t) then json_type(t) = 'OBJECT' end, false) as obj from f),
+k as (
+  select *,
+    case when obj and json_type(t, '$.e') = 'VARCHAR' then json_extract_string(t, '$.e') end as kind,
+    case when obj and json_type(t, '$.s') = 'VARCHAR' then json_extract_string(t, '$.s') end as sym,
+    case when obj then json_type(t, '$.p') end as tp, case when obj then json_type(t, '$.q') end as tq,
+    case when obj then json_extract_string(t, '$.p') end as sp, case when obj then json_extract_string(t, '$.q') end as sq
+  from c),
+n as (
+  select *,
+    tp is null or tp = 'NULL' or tp in ('BIGINT', 'UBIGINT', 'DOUBLE')
+      or (tp = 'VARCHAR' and regexp_full_match(sp, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')) as p_ok,
+    tq is null or tq = 'NULL' or tq in ('BIGINT', 'UBIGINT', 'DOUBLE')
+      or (tq = 'VARCHAR' and regexp_full_match(sq, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')) as q_ok
+  from k),
+classified as (
+  select *,
+    case when t is null then 'reject' when not obj then 'reject'
+         when kind is null or kind <> 'trade' then 'skip'
+         when sym is null then 'reject' when not (p_ok and q_ok) then 'reject' else 'trade' end as status,
+    case when t is null then 'not_utf8' when not obj then 'not_json_object'
+         when kind is null or kind <> 'trade' then null
+         when sym is null then 'no_symbol' when not (p_ok and q_ok) then 'bad_number' end as reason,
+    case when not obj then '(invalid)' else coalesce(kind, '(none)') end as msg_type
+  from n)
+"""
+
+REJECTED_MESSAGES_SQL = _CLASSIFIED_FRAMES_SQL + """
+select frame_id, conn_id, timezone('UTC', recv_time) as recv_time, payload, reason from classified where status = 'reject'
+"""
+
+REJECT_SUMMARY_SQL = _CLASSIFIED_FRAMES_SQL + """
+select timezone('UTC', date_trunc('hour', recv_time)) as hour, reason, count(*) as frames, count(distinct conn_id) as connections
+from classified where status = 'reject' group by 1, 2
+"""
+
+MESSAGE_TYPE_COUNTS_SQL = _CLASSIFIED_FRAMES_SQL + """
+select timezone('UTC', date_trunc('hour', recv_time)) as hour, msg_type, count(*) as frames from classified group by 1, 2
+"""
+
+INGEST_FEED_SQL = _CLASSIFIED_FRAMES_SQL + """
+select frame_id, sym as symbol,
+  case when obj and json_type(t, '$.E') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.E') as bigint) end as event_time,
+  case when obj and json_type(t, '$.t') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.t') as bigint) end as trade_id,
+  coalesce(case when tp = 'VARCHAR' then cast(trim(sp) as double) when tp <> 'NULL' then cast(sp as double) end, 0.0) as price,
+  coalesce(case when tq = 'VARCHAR' then cast(trim(sq) as double) when tq <> 'NULL' then cast(sq as double) end, 0.0) as quantity,
+  case when obj and json_type(t, '$.T') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.T') as bigint) end as trade_time,
+  case when obj and json_type(t, '$.m') = 'BOOLEAN' then cast(json_extract(t, '$.m') as boolean) end as is_buyer_maker
+from classified where status = 'trade'
+"""
+
+CONNECTION_SUMMARY_SQL = _CLASSIFIED_FRAMES_SQL + """
+select conn_id, count(*) as frames, timezone('UTC', min(recv_time)) as first_recv, timezone('UTC', max(recv_time)) as last_recv,
+  count(*) filter (where status = 'trade') as trades, count(*) filter (where status = 'reject') as rejects,
+  coalesce(max(step), 0) as max_gap_ms
+from (select *, floor((epoch_us(recv_time) - lag(epoch_us(recv_time)) over (partition by conn_id order by frame_id)) / 1000)::bigint as step
+      from classified)
+group by conn_id
+"""
+
+REPLAYED_FRAMES_SQL = """
+with o as (select frame_id, conn_id, payload, row_number() over (partition by conn_id order by frame_id) as pos,
+                  lag(payload) over (partition by conn_id order by frame_id) as prev from feed_frames),
+s as (select *, prev is null or prev <> payload as start from o),
+r as (select *, max(case when start then frame_id end) over w as first_id, max(case when start then pos end) over w as first_pos
+      from s window w as (partition by conn_id order by frame_id rows between unbounded preceding and current row))
+select frame_id, conn_id, first_id as original_frame_id, pos - first_pos as copy_number from r where not start
+"""
