@@ -203,3 +203,22 @@ r as (select *, max(case when start then frame_id end) over w as first_id, max(c
       from s window w as (partition by conn_id order by frame_id rows between unbounded preceding and current row))
 select frame_id, conn_id, first_id as original_frame_id, pos - first_pos as copy_number from r where not start
 """
+
+
+DELIVERY_RECONCILIATION_SQL = _CLASSIFIED_FRAMES_SQL.rstrip() + """,
+feed_ids as (
+  select distinct sym as symbol, make_timestamp((e // 3600000) * 3600000 * 1000) as hour, tid as trade_id from (
+    select sym, case when json_type(t, '$.E') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.E') as bigint) end as e,
+           case when json_type(t, '$.t') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.t') as bigint) end as tid
+    from classified where status = 'trade')
+  where e is not null and tid is not null),
+lv as (select try(decode(value)) as lt from trade_log),
+logged as (
+  select distinct json_extract_string(lt, '$.symbol') as symbol, try_cast(json_extract(lt, '$.trade_id') as bigint) as trade_id
+  from lv where coalesce(case when json_valid(lt) then json_type(lt) = 'OBJECT'
+                                and json_type(lt, '$.symbol') = 'VARCHAR'
+                                and json_type(lt, '$.trade_id') in ('BIGINT', 'UBIGINT') end, false))
+select f.symbol, f.hour, count(*) as feed_trades, count(l.trade_id) as delivered, count(*) - count(l.trade_id) as missing
+from feed_ids f left join logged l on l.symbol = f.symbol and l.trade_id = f.trade_id
+group by 1, 2
+"""

@@ -224,3 +224,40 @@ select symbol, a as after_id, b as before_id, b - a - 1 as missing from (
   from (select distinct symbol, trade_id from o where symbol is not null and trade_id is not null))
 where b > a + 1
 """
+
+# Log records whose value is one JSON object, with the seven fields read by name and JSON type.
+LOG_DECODED_SQL = """
+with v as (select *, try(decode(value)) as t from trade_log),
+objects as (select * from v where coalesce(case when json_valid(t) then json_type(t) = 'OBJECT' end, false)),
+decoded as (
+  select topic, "partition", "offset", log_time, key, value,
+    case when json_type(t, '$.event_time') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.event_time') as bigint) end as event_time,
+    case when json_type(t, '$.symbol') = 'VARCHAR' then json_extract_string(t, '$.symbol') end as symbol,
+    case when json_type(t, '$.trade_id') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.trade_id') as bigint) end as trade_id,
+    case when json_type(t, '$.price') in ('BIGINT', 'UBIGINT', 'DOUBLE') then cast(json_extract(t, '$.price') as double) end as price,
+    case when json_type(t, '$.quantity') in ('BIGINT', 'UBIGINT', 'DOUBLE') then cast(json_extract(t, '$.quantity') as double) end as quantity,
+    case when json_type(t, '$.trade_time') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(t, '$.trade_time') as bigint) end as trade_time,
+    case when json_type(t, '$.is_buyer_maker') = 'BOOLEAN' then cast(json_extract(t, '$.is_buyer_maker') as boolean) end as is_buyer_maker
+  from objects),
+log_trades as (
+  select * replace (coalesce(price, 0.0) as price, coalesce(quantity, 0.0) as quantity)
+  from decoded where symbol is not null)
+"""
+
+LAND_TRADES_SQL = LOG_DECODED_SQL + """
+select topic, "partition", "offset", event_time, symbol, trade_id, price, quantity, trade_time, is_buyer_maker from decoded
+"""
+
+DEDUP_TRADES_SQL = LOG_DECODED_SQL + """
+select topic, "partition", "offset", symbol, event_time, trade_id, price, quantity, trade_time, is_buyer_maker
+from log_trades
+qualify trade_id is null
+     or row_number() over (partition by symbol, trade_id order by log_time, topic, "partition", "offset") = 1
+"""
+
+LATE_TRADES_SQL = LOG_DECODED_SQL + """
+select topic, "partition", "offset", symbol, event_time, wm as watermark_ms, wm - event_time as behind_ms from (
+  select *, max(event_time) over (order by log_time range between unbounded preceding and interval 1 microsecond preceding) - 3000 as wm
+  from decoded where event_time is not null)
+where event_time < wm
+"""

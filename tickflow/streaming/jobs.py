@@ -19,8 +19,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickflow.operators import metrics, store
 from tickflow.operators.health import RATED_COLUMNS, clock_offsets
 from tickflow.operators.windows import latest_per_key, with_event_ts
-from tickflow.plans.feed import decoded_ingest_log
-from tickflow.plans.pipeline import AGGREGATE_COLUMNS, FAMILY_KINDS
+from tickflow.plans.feed import INGEST_FEED_SQL, decoded_ingest_log
+from tickflow.plans.health import MONITOR_FEED_HEALTH_SQL
+from tickflow.plans.log import LOG_DECODED_SQL
+from tickflow.plans.pipeline import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS
 from tickflow.functions.market import latency_band
 from tickflow.functions.text import parse_double, parse_long
 from tickflow.schemas import CANDLE_FIELDS, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
@@ -239,3 +241,32 @@ def monitor_feed_health_stream(spark: SparkSession, data_dir: str, out_dir: str
     probes = read_table(spark, data_dir, "clock_probes")
     await_all([start_feed_health(spark, polls, probes, out_dir)])
     return spark.read.parquet(f"{out_dir}/rated").select(*RATED_COLUMNS)
+
+
+# Final results of the streams over the whole log read as one micro-batch, stated in DuckDB SQL.
+CUMULATIVE_STREAM_SQL = LOG_DECODED_SQL + """
+select symbol, sum(quantity) as volume, count(trade_id) as trade_count,
+       sum(price * quantity) / nullif(sum(quantity), 0) as global_vwap, max(event_time) as event_time
+from log_trades group by symbol
+"""
+
+CANDLES_STREAM_SQL = LOG_DECODED_SQL + """
+select symbol, make_timestamp(ws * 1000) as window_start, make_timestamp((ws + 60000) * 1000) as candle_end_time,
+       first(price order by event_time, trade_id nulls first) as open_1m, max(price) as high_1m, min(price) as low_1m,
+       last(price order by event_time, trade_id nulls first) as close_1m, sum(quantity) as volume_1m_tumble
+from (select *, (event_time // 60000) * 60000 as ws from log_trades where event_time is not null)
+group by symbol, ws having ws + 60000 <= (select max(event_time) - 3000 from log_trades)
+"""
+
+SLIDING_METRICS_STREAM_SQL = LOG_DECODED_SQL + """
+select symbol, make_timestamp(ws * 1000) as window_start, make_timestamp((ws + 60000) * 1000) as window_end,
+       sum(price * quantity) / nullif(sum(quantity), 0) as vwap_1m, sum(quantity) as volume_1m,
+       coalesce(stddev_samp(price), 0.0) as volatility_1m, max(price) - min(price) as spread_1m
+from (select *, (event_time // 5000) * 5000 - r.i * 5000 as ws from log_trades cross join range(12) r(i)
+      where event_time is not null)
+group by symbol, ws having ws + 60000 <= (select max(event_time) - 3000 from log_trades)
+"""
+
+AGGREGATE_METRICS_STREAM_SQL = AGGREGATE_METRICS_SQL
+INGEST_FEED_STREAM_SQL = INGEST_FEED_SQL
+MONITOR_FEED_HEALTH_STREAM_SQL = MONITOR_FEED_HEALTH_SQL
