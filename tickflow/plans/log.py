@@ -261,3 +261,17 @@ select topic, "partition", "offset", symbol, event_time, wm as watermark_ms, wm
   from decoded where event_time is not null)
 where event_time < wm
 """
+
+LATE_CANDLE_CORRECTIONS_SQL = LOG_DECODED_SQL + """
+, marked as (
+  select *, coalesce(event_time < max(event_time) over (
+           order by log_time range between unbounded preceding and interval 1 microsecond preceding) - 3000, false) as late
+  from decoded where event_time is not null)
+select symbol, make_timestamp(ws * 1000) as window_start, count(*) filter (where late) as late_records,
+       first(p order by event_time, trade_id nulls first) as open, max(p) as high, min(p) as low,
+       last(p order by event_time, trade_id nulls first) as close, sum(q) as volume,
+       coalesce(sum(q) filter (where not late), 0.0) as emitted_volume
+from (select *, (event_time // 60000) * 60000 as ws, coalesce(price, 0.0) as p, coalesce(quantity, 0.0) as q
+      from marked where symbol is not null)
+group by symbol, ws having count(*) filter (where late) > 0
+"""
