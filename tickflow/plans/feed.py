@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.time import hour_start
+from tickflow.functions.time import hour_start, utc_day
 from tickflow.operators.sessions import max_gap_ms, repeated_runs
 from tickflow.schemas import TRADE_FIELDS
 from tickflow.sources import feed
-from tickflow.sources.publish import append_to_log, encode_records
+from tickflow.sources.publish import encode_records
 from tickflow.sources.sinks import append_new, job_output
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import decode_log
@@ -27,9 +27,15 @@ def _recv_hour() -> F.Column:
     return hour_start(F.unix_millis(F.col("recv_time")))
 
 
+def with_recv_date(frames: DataFrame) -> DataFrame:
+    """Add ``recv_date``, the UTC date a frame was received, used to partition frame sinks."""
+    return frames.withColumn("recv_date", utc_day(F.unix_millis("recv_time")))
+
+
 def quarantine(spark: SparkSession, rejects: DataFrame, out_dir: str) -> DataFrame:
-    """Append rejected frames to a quarantine table keyed by frame_id; returns the stored table."""
-    append_new(spark, rejects, out_dir, ["frame_id"])
+    """Append rejected frames to a quarantine table keyed by frame_id, partitioned by receive
+    date; returns the stored table."""
+    append_new(spark, with_recv_date(rejects), out_dir, ["recv_date", "frame_id"], ["recv_date"])
     return spark.read.parquet(out_dir)
 
 
@@ -79,8 +85,9 @@ def replayed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, frames: DataFrame, log_dir: str, quarantine_dir: str) -> None:
     """Normalize frames, quarantine rejects and append one log record per trade.
 
-    Both sinks are keyed by frame_id, so a rerun over the same frames appends
-    nothing twice. Frames are classified once and the result is checkpointed
+    Both sinks are keyed by frame_id and partitioned by receive date, so a
+    rerun over the same frames appends nothing twice and reads back only the
+    days it covers. Frames are classified once and the result is checkpointed
     in the shared folder so that both sinks read it without decoding twice.
     """
     classified = feed.classify_frames(frames).where(F.col("status") != feed.SKIP)
@@ -88,9 +95,10 @@ def ingest(spark: SparkSession, frames: DataFrame, log_dir: str, quarantine_dir:
     rejects = classified.where(F.col("status") == feed.REJECT).select(
         "frame_id", "conn_id", "recv_time", "payload", "reason"
     )
-    append_new(spark, rejects, quarantine_dir, ["frame_id"])
-    trades = classified.where(F.col("status") == feed.TRADE)
-    append_to_log(spark, encode_records(trades, extra=["frame_id"]), log_dir, ["frame_id"])
+    quarantine(spark, rejects, quarantine_dir)
+    trades = with_recv_date(classified.where(F.col("status") == feed.TRADE))
+    records = encode_records(trades, extra=["frame_id", "recv_date"])
+    append_new(spark, records, log_dir, ["recv_date", "frame_id"], ["recv_date"])
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, log_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:

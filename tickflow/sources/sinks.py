@@ -73,14 +73,19 @@ def append_new(
 ) -> None:
     """Append the rows of ``df`` whose key is not stored yet, so a rerun appends nothing twice.
 
-    When ``partition_cols`` are part of the key, the anti-join lets dynamic
-    partition pruning read only the stored partitions the new rows touch.
+    Keys compare null-safely. With ``partition_cols`` (which must be part of
+    the key) only the stored partitions that the new rows touch are read: their
+    values are listed from ``df`` (a handful per batch, bounded by its time
+    span) and pruned at planning, so a rerun costs in proportion to the new
+    data, not to the stored history.
     """
     existing = read_if_exists(spark, path)
     if existing is None:
         fresh = df
     else:
-        stored = existing.select(*[F.col(c).alias("_stored_" + c) for c in key_cols]).distinct()
+        if partition_cols:
+            existing = existing.where(_partitions_of(df, partition_cols))
+        stored = existing.select(*[F.col(c).alias("_stored_" + c) for c in key_cols])
         same = [df[c].eqNullSafe(stored["_stored_" + c]) for c in key_cols]
         cond = same[0]
         for c in same[1:]:
@@ -90,3 +95,17 @@ def append_new(
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
+
+
+def _partitions_of(df: DataFrame, partition_cols: list[str]):
+    """A predicate matching exactly the partition values present in ``df``."""
+    values = [tuple(r) for r in df.select(*partition_cols).distinct().collect()]
+    if not values:
+        return F.lit(False)
+    match = F.lit(False)
+    for value in values:
+        row = F.lit(True)
+        for c, v in zip(partition_cols, value):
+            row = row & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
+        match = match | row
+    return match

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickflow.operators import metrics, store
 from tickflow.operators.health import RATED_COLUMNS, clock_offsets
 from tickflow.operators.windows import latest_per_key, with_event_ts
-from tickflow.plans.feed import INGEST_FEED_SQL, decoded_ingest_log
+from tickflow.plans.feed import INGEST_FEED_SQL, decoded_ingest_log, quarantine, with_recv_date
 from tickflow.plans.health import MONITOR_FEED_HEALTH_SQL
 from tickflow.plans.log import LOG_DECODED_SQL
 from tickflow.plans.pipeline import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS
@@ -179,9 +179,10 @@ def start_ingest(spark: SparkSession, frames_stream: DataFrame, log_dir: str, qu
             rejects = classified.where(F.col("status") == feed.REJECT).select(
                 "frame_id", "conn_id", "recv_time", "payload", "reason"
             )
-            append_new(spark, rejects, quarantine_dir, ["frame_id"])
-            trades = classified.where(F.col("status") == feed.TRADE)
-            append_new(spark, encode_records(trades, extra=["frame_id"]), log_dir, ["frame_id"])
+            quarantine(spark, rejects, quarantine_dir)
+            trades = with_recv_date(classified.where(F.col("status") == feed.TRADE))
+            records = encode_records(trades, extra=["frame_id", "recv_date"])
+            append_new(spark, records, log_dir, ["recv_date", "frame_id"], ["recv_date"])
         finally:
             classified.unpersist()
 
