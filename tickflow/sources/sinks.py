@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,26 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK["root"]
 
 
+def library_build() -> str:
+    """Digest of this library's source files, so outputs of different builds never mix."""
+    if "build" not in _LOCAL_FALLBACK:
+        package = Path(__file__).resolve().parent.parent
+        digest = hashlib.sha1()
+        for path in sorted(package.rglob("*.py")):
+            digest.update(path.relative_to(package).as_posix().encode("utf-8"))
+            digest.update(path.read_bytes())
+        _LOCAL_FALLBACK["build"] = digest.hexdigest()[:10]
+    return _LOCAL_FALLBACK["build"]
+
+
 def job_output(spark: SparkSession, job: str, source: str) -> str:
-    """Default output folder of ``job`` for the input at ``source``; stable across reruns."""
+    """Default output folder of ``job`` for the input at ``source``.
+
+    Stable across reruns of the same library build, so reruns find their own
+    earlier output (and append nothing twice); a different build writes elsewhere.
+    """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/tickflow/{job}/{digest}"
+    return f"{shared_root(spark)}/tickflow/{library_build()}/{job}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
