@@ -55,6 +55,7 @@ def test_matches_reference_sql_sf001(spark, sf01, name, key):
 
 
 def fixture_trades(spark):
+    # made-up trades covering ties, disorder, zero volume and window edges
     rows = [
         (T0 + 1000, "BTCUSDT", 1, 100.0, 1.0, None, None),
         (T0 + 1000, "BTCUSDT", 2, 101.0, 2.0, None, None),

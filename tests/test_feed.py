@@ -20,7 +20,7 @@ from tickflow.sources.tables import read_table
 RECV = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
 
 # Messages made up for the test, one per case of the normalization rules.
-F1 = [
+FEED_CASES = [
     (b'{"e":"trade","E":1704067201000,"s":"BTCUSDT","t":1,"p":"100.00","q":"1.0","T":1704067200999,"m":true,"M":false}',
      ("trade", None), (1704067201000, "BTCUSDT", 1, 100.0, 1.0, 1704067200999, True)),
     (b'{"e":"trade","E":1704067202000,"s":"BTCUSDT","t":2,"q":null}', ("trade", None), (1704067202000, "BTCUSDT", 2, 0.0, 0.0, None, None)),
@@ -50,8 +50,8 @@ def frames_of(spark, payloads):
 
 
 def test_fixture_classification(spark):
-    got = {r.frame_id: r for r in feed.classify_frames(frames_of(spark, [p for p, _, _ in F1])).collect()}
-    for i, (payload, (status, reason), trade) in enumerate(F1):
+    got = {r.frame_id: r for r in feed.classify_frames(frames_of(spark, [p for p, _, _ in FEED_CASES])).collect()}
+    for i, (payload, (status, reason), trade) in enumerate(FEED_CASES):
         r = got[i]
         assert (r.status, r.reason) == (status, reason), payload
         if trade is not None:
@@ -60,8 +60,8 @@ def test_fixture_classification(spark):
 
 
 def test_fixture_matches_brute_force(spark):
-    got = {r.frame_id: (r.status, r.reason, r.msg_type) for r in feed.classify_frames(frames_of(spark, [p for p, _, _ in F1])).collect()}
-    for i, (payload, _, _) in enumerate(F1):
+    got = {r.frame_id: (r.status, r.reason, r.msg_type) for r in feed.classify_frames(frames_of(spark, [p for p, _, _ in FEED_CASES])).collect()}
+    for i, (payload, _, _) in enumerate(FEED_CASES):
         assert got[i] == brute.classify(payload)[:3], payload
 
 
@@ -148,6 +148,7 @@ def test_long_replay_runs_cross_chunks(spark):
     assert got == {**{i: (0, i) for i in range(1, 9)}, 11: (10, 1)}
 
 
+# Randomly generated, made-up socket messages.
 json_values = st.one_of(
     st.none(),
     st.booleans(),

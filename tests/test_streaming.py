@@ -13,7 +13,7 @@ from tickflow.operators import metrics
 from tickflow.operators.windows import closed
 from tickflow.plans import feed as feed_jobs
 from tickflow.plans import health as health_jobs
-from tickflow.plans import pipeline
+from tickflow.plans import metric_store
 from tickflow.schemas import TRADE_LOG_SCHEMA
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import log_trades
@@ -54,16 +54,17 @@ def candles_of(spark, out):
     )
 
 
-F3 = [[(1000, 100), (59000, 101)], [(62999, 102)], [(50000, 90)], [(63000, 103)], [(64000, 104)], [(40000, 500)], [(130000, 105)]]
-F3_CANDLES = [(60, 100.0, 101.0, 90.0, 101.0, 3.0), (120, 102.0, 104.0, 102.0, 104.0, 3.0)]
+# Made-up trades, one list per micro-batch: (event time offset, price).
+WATERMARK_BATCHES = [[(1000, 100), (59000, 101)], [(62999, 102)], [(50000, 90)], [(63000, 103)], [(64000, 104)], [(40000, 500)], [(130000, 105)]]
+WATERMARK_CANDLES = [(60, 100.0, 101.0, 90.0, 101.0, 3.0), (120, 102.0, 104.0, 102.0, 104.0, 3.0)]
 
 
 def test_watermark_fixture(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
-    write_batches(src, F3)
+    write_batches(src, WATERMARK_BATCHES)
     out = os.path.join(scratch_dir, "candles")
     await_all([jobs.start_candles(spark, log_stream(spark, src), out)])
-    assert candles_of(spark, out) == F3_CANDLES
+    assert candles_of(spark, out) == WATERMARK_CANDLES
     totals_dir = os.path.join(scratch_dir, "totals")
     await_all([jobs.start_cumulative(spark, log_stream(spark, src), totals_dir)])
     (total,) = jobs.latest_revisions(spark.read.parquet(f"{totals_dir}/revisions")).collect()
@@ -82,11 +83,11 @@ def test_restart_resumes_without_repeats(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     out = os.path.join(scratch_dir, "candles")
     totals_dir = os.path.join(scratch_dir, "totals")
-    write_batches(src, F3[:3])
+    write_batches(src, WATERMARK_BATCHES[:3])
     await_all([jobs.start_candles(spark, log_stream(spark, src), out), jobs.start_cumulative(spark, log_stream(spark, src), totals_dir)])
-    write_batches(src, F3[3:], start=3)
+    write_batches(src, WATERMARK_BATCHES[3:], start=3)
     await_all([jobs.start_candles(spark, log_stream(spark, src), out), jobs.start_cumulative(spark, log_stream(spark, src), totals_dir)])
-    assert candles_of(spark, out) == F3_CANDLES
+    assert candles_of(spark, out) == WATERMARK_CANDLES
     (total,) = jobs.latest_revisions(spark.read.parquet(f"{totals_dir}/revisions")).collect()
     assert total.trade_count == 8
 
@@ -100,7 +101,7 @@ def test_streams_equal_batch_results(spark, sf001, scratch_dir):
     assert_same(jobs.cumulative_stream(spark, sf001, out("c")), metrics.cumulative_metrics(trades).toPandas(), ["symbol"])
     assert_same(jobs.candles_stream(spark, sf001, out("k")), closed(metrics.candles(trades), wm, end="candle_end_time").toPandas(), ["symbol", "window_start"])
     assert_same(jobs.sliding_metrics_stream(spark, sf001, out("s")), closed(metrics.sliding_metrics(trades), wm).toPandas(), ["symbol", "window_start"])
-    assert_same(jobs.aggregate_metrics_stream(spark, sf001, out("m")), pipeline.aggregate_metrics(spark, sf001, out("mb")).toPandas(), ["symbol"])
+    assert_same(jobs.aggregate_metrics_stream(spark, sf001, out("m")), metric_store.aggregate_metrics(spark, sf001, out("mb")).toPandas(), ["symbol"])
     assert_same(jobs.ingest_feed_stream(spark, sf001, out("i")), feed_jobs.ingest_feed(spark, sf001, out("il"), out("iq")).toPandas(), ["frame_id"])
     assert_same(jobs.monitor_feed_health_stream(spark, sf001, out("h")), health_jobs.monitor_feed_health(spark, sf001, out("hb")).toPandas(),
                 ["observer", "symbol", "poll_ms"])

@@ -22,7 +22,7 @@ from tickflow.operators.windows import latest_per_key, with_event_ts
 from tickflow.plans.feed import INGEST_FEED_SQL, decoded_ingest_log, quarantine, with_recv_date
 from tickflow.plans.health import MONITOR_FEED_HEALTH_SQL
 from tickflow.plans.log import LOG_DECODED_SQL
-from tickflow.plans.pipeline import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS
+from tickflow.plans.metric_store import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS
 from tickflow.functions.market import latency_band
 from tickflow.functions.text import parse_double, parse_long
 from tickflow.schemas import CANDLE_FIELDS, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
@@ -146,7 +146,7 @@ def start_metric_store(spark: SparkSession, make_stream, store_dir: str, **trigg
 
 
 def store_as_metrics(entries: DataFrame) -> DataFrame:
-    """The resolved store as one typed row per symbol, in the metric pipeline's columns."""
+    """The resolved store as one typed row per symbol, in the batch metric families' columns."""
     snap = store.snapshot(entries)
     ntz = F.to_timestamp_ntz(F.col("candle_end_time"), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
