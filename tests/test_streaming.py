@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tickflow.operators import metrics
+from tickflow.operators.health import RATED_COLUMNS
 from tickflow.operators.windows import closed
 from tickflow.plans import feed as feed_jobs
 from tickflow.plans import health as health_jobs
 from tickflow.plans import metric_store
-from tickflow.schemas import TRADE_LOG_SCHEMA
+from tickflow.operators import store
+from tickflow.schemas import FEED_FRAMES_SCHEMA, FEED_POLLS_SCHEMA, TRADE_LOG_SCHEMA
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import log_trades
 from tickflow.streaming import jobs
@@ -107,3 +109,61 @@ def test_streams_equal_batch_results(spark, sf001, scratch_dir):
                 ["observer", "symbol", "poll_ms"])
     # running again over the same checkpoints finds nothing new and changes nothing
     assert jobs.candles_stream(spark, sf001, out("k")).count() == closed(metrics.candles(trades), wm, end="candle_end_time").count()
+
+
+def split_by(spark, df, column, folder, parts=3):
+    """Write ``df`` as ``parts`` files cut at quantiles of ``column``, oldest first."""
+    cuts = df.approxQuantile(column, [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None, *cuts, None]
+    os.makedirs(folder, exist_ok=True)
+    files = []
+    for i in range(parts):
+        part = df
+        if bounds[i] is not None:
+            part = part.where(F.col(column) > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col(column) <= bounds[i + 1])
+        path = os.path.join(folder, f"part-{i}")
+        part.coalesce(1).write.parquet(path)
+        files.append(path)
+    return files
+
+
+def test_feed_health_stream_resumes_with_identical_ratings(spark, sf01, scratch_dir):
+    polls = read_table(spark, sf01, "feed_polls")
+    probes = read_table(spark, sf01, "clock_probes")
+    staged = split_by(spark, polls, "poll_ms", os.path.join(scratch_dir, "staged"))
+    live = os.path.join(scratch_dir, "live")
+    out = os.path.join(scratch_dir, "rated")
+    os.makedirs(live)
+    for i, path in enumerate(staged):
+        os.rename(path, os.path.join(live, f"part-{i}"))
+        stream = spark.readStream.schema(FEED_POLLS_SCHEMA).option("recursiveFileLookup", "true").parquet(live)
+        await_all([jobs.start_feed_health(spark, stream, probes, out)])
+    got = spark.read.parquet(f"{out}/rated").select(*RATED_COLUMNS)
+    expected = health_jobs.monitor_feed_health(spark, sf01, os.path.join(scratch_dir, "batch")).toPandas()
+    assert assert_same(got, expected, ["observer", "symbol", "poll_ms"]) == len(expected)
+
+
+def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf01, scratch_dir):
+    frames = read_table(spark, sf01, "feed_frames")
+    staged = split_by(spark, frames, "frame_id", os.path.join(scratch_dir, "staged"))
+    live = os.path.join(scratch_dir, "live")
+    os.makedirs(live)
+    out = os.path.join(scratch_dir, "out")
+    for i, path in enumerate(staged):
+        os.rename(path, os.path.join(live, f"part-{i}"))
+        stream = spark.readStream.schema(FEED_FRAMES_SCHEMA).option("recursiveFileLookup", "true").parquet(live)
+        await_all([jobs.start_ingest(spark, stream, f"{out}/log", f"{out}/quarantine", f"{out}/_checkpoint")])
+    got = feed_jobs.decoded_ingest_log(spark.read.parquet(f"{out}/log"))
+    expected = feed_jobs.ingest_feed(spark, sf01, os.path.join(scratch_dir, "bl"), os.path.join(scratch_dir, "bq")).toPandas()
+    assert assert_same(got, expected, ["frame_id"]) == len(expected)
+
+
+def test_replayed_store_batch_changes_nothing(spark, scratch_dir):
+    # made-up totals of one micro-batch
+    totals = spark.createDataFrame([("A", 2.0, 3, 1.5, 10)], "symbol string, volume double, trade_count long, global_vwap double, event_time long")
+    rows = store.to_metric_rows(totals, metric_store.FAMILY_KINDS["cumulative"], F.lit(7))
+    for _ in range(2):
+        jobs._upsert_family(spark, rows, scratch_dir, "cumulative")
+    assert spark.read.parquet(scratch_dir).count() == 4
