@@ -15,7 +15,7 @@ from tickflow.operators.watermark import record_watermarks
 from tickflow.operators.windows import candle_stats, closed, final_watermark, latest_per_key, windowed, with_event_ts
 from tickflow.schemas import TRADE_FIELDS, WATERMARK_DELAY_MS
 from tickflow.sources.publish import encode_records, trade_json
-from tickflow.sources.sinks import append_new, job_output, overwrite_partitions
+from tickflow.sources.sinks import append_new, ensure_checkpoint_dir, job_output, overwrite_partitions
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import LOG_POSITION, decode_log, log_trades
 
@@ -73,10 +73,22 @@ def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.id_gaps(ids.select("symbol", "trade_id"))
 
 
+def _timed_records(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
+    """Decoded log records with an event time, checkpointed to the shared folder.
+
+    The watermark computation reads its records twice (per-instant maxima and
+    the final join); the checkpoint lets both read typed columns instead of
+    parsing the JSON values twice.
+    """
+    ensure_checkpoint_dir(spark)
+    decoded = decode_log(_log(spark, data_dir)).where(F.col("event_time").isNotNull())
+    return decoded.select(*cols).checkpoint(eager=True)
+
+
 def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Records that reached the log behind the watermark of everything stored before them."""
-    decoded = decode_log(_log(spark, data_dir)).where(F.col("event_time").isNotNull())
-    marked = record_watermarks(decoded.select(*LOG_POSITION, "log_time", "symbol", "event_time"), delay_ms)
+    records = _timed_records(spark, data_dir, [*LOG_POSITION, "log_time", "symbol", "event_time"])
+    marked = record_watermarks(records, delay_ms)
     return marked.where(F.col("event_time") < F.col("watermark_ms")).select(
         *LOG_POSITION,
         "symbol",
@@ -176,8 +188,8 @@ def ingest_latency(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -
 
 def late_candle_corrections(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """One-minute candles that lost late records in a live job: the full values and the emitted volume."""
-    decoded = decode_log(_log(spark, data_dir)).where(F.col("event_time").isNotNull())
-    marked = record_watermarks(decoded, delay_ms).where(F.col("symbol").isNotNull())
+    cols = ["log_time", "event_time", "symbol", "trade_id", "price", "quantity"]
+    marked = record_watermarks(_timed_records(spark, data_dir, cols), delay_ms).where(F.col("symbol").isNotNull())
     trades = marked.withColumns(
         {
             "price": F.coalesce("price", F.lit(0.0)),
