@@ -217,3 +217,16 @@ def test_late_candle_corrections(spark, sf01):
     got = {(x.symbol, x.window_start): (x.late_records, x.open, x.high, x.low, x.close, round(x.volume, 9), round(x.emitted_volume, 9))
            for x in log_jobs.late_candle_corrections(spark, sf01).collect()}
     assert got == expected
+
+
+def test_corrections_overwrite_the_candle_history(spark, sf01, scratch_dir):
+    history = os.path.join(scratch_dir, "history")
+    corrections = {(r.symbol, r.window_start): r for r in log_jobs.late_candle_corrections(spark, sf01, history).collect()}
+    stored = {(r.symbol, r.window_start): r for r in spark.read.parquet(history).collect()}
+    assert corrections and set(corrections) <= set(stored)
+    for k, c in corrections.items():
+        assert (stored[k].open, stored[k].close, stored[k].volume) == (c.open, c.close, c.volume)
+    # a rerun finds the history and corrects it again to the same state
+    log_jobs.late_candle_corrections(spark, sf01, history).count()
+    again = {(r.symbol, r.window_start): (r.open, r.close, r.volume, r.trade_count) for r in spark.read.parquet(history).collect()}
+    assert again == {k: (r.open, r.close, r.volume, r.trade_count) for k, r in stored.items()}

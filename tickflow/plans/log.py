@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.json import parse_object, utf8_text
+from tickflow.functions.market import candle_trend
 from tickflow.functions.time import hour_start, utc_day
 from tickflow.operators import metrics, sequences
 from tickflow.operators.watermark import record_watermarks
 from tickflow.operators.windows import candle_stats, closed, final_watermark, latest_per_key, windowed, with_event_ts
 from tickflow.schemas import TRADE_FIELDS, WATERMARK_DELAY_MS
 from tickflow.sources.publish import encode_records, trade_json
-from tickflow.sources.sinks import append_new, ensure_checkpoint_dir, job_output, overwrite_partitions
+from tickflow.sources.sinks import append_new, ensure_checkpoint_dir, job_output, overwrite_partitions, read_if_exists
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import LOG_POSITION, decode_log, log_trades
 
@@ -186,27 +187,87 @@ def ingest_latency(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -
     )
 
 
-def late_candle_corrections(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """One-minute candles that lost late records in a live job: the full values and the emitted volume."""
+def _marked_trades(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
+    """Log trades with an event time, each flagged ``_late`` when behind the watermark it saw."""
     cols = ["log_time", "event_time", "symbol", "trade_id", "price", "quantity"]
     marked = record_watermarks(_timed_records(spark, data_dir, cols), delay_ms).where(F.col("symbol").isNotNull())
-    trades = marked.withColumns(
+    return marked.withColumns(
         {
             "price": F.coalesce("price", F.lit(0.0)),
             "quantity": F.coalesce("quantity", F.lit(0.0)),
             "_late": F.coalesce(F.col("event_time") < F.col("watermark_ms"), F.lit(False)),
         }
     )
+
+
+def _candles_of(trades: DataFrame, with_late: bool) -> DataFrame:
     stats = candle_stats()
-    stats = {k: stats[k] for k in ("open", "high", "low", "close", "volume")}
-    stats["late_records"] = F.count(F.when(F.col("_late"), 1))
-    stats["emitted_volume"] = F.coalesce(F.sum(F.when(~F.col("_late"), F.col("quantity"))), F.lit(0.0))
-    out = windowed(with_event_ts(trades), stats, 60_000)
-    return out.where(F.col("late_records") > 0).select(
-        "symbol", "window_start", "late_records", "open", "high", "low", "close", "volume", "emitted_volume"
+    stats = {k: stats[k] for k in ("open", "high", "low", "close", "volume", "trades")}
+    if with_late:
+        stats["late_records"] = F.count(F.when(F.col("_late"), 1))
+        stats["emitted_volume"] = F.coalesce(F.sum(F.when(~F.col("_late"), F.col("quantity"))), F.lit(0.0))
+    return windowed(with_event_ts(trades), stats, 60_000)
+
+
+HISTORY_COLUMNS = ["symbol", "window_start", "window_end", "open", "high", "low", "close", "volume", "trade_count", "trend", "day"]
+
+
+def _as_history(candles: DataFrame) -> DataFrame:
+    return candles.select(
+        "symbol",
+        "window_start",
+        "window_end",
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        F.col("trades").alias("trade_count"),
+        candle_trend(F.col("open"), F.col("close")).alias("trend"),
+        utc_day(F.unix_millis("window_start")).alias("day"),
     )
 
 
+def overwrite_corrected(spark: SparkSession, corrected: DataFrame, history_dir: str) -> None:
+    """Replace the corrected candles in a day-partitioned candle history.
+
+    Only the days holding a correction are rewritten: their stored candles
+    without the corrected windows, plus the corrected candles. The days are
+    checkpointed first, so the table is never read and overwritten by one job.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = read_if_exists(spark, history_dir)
+    fixes = corrected.select(*HISTORY_COLUMNS)
+    if stored is not None:
+        touched = fixes.select("day").distinct()
+        kept = (
+            stored.join(touched, "day", "left_semi")
+            .join(fixes.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti")
+            .select(*HISTORY_COLUMNS)
+        )
+        fixes = kept.unionByName(fixes)
+    overwrite_partitions(fixes.checkpoint(eager=True), history_dir, ["day"])
+
+
+def late_candle_corrections(
+    spark: SparkSession, data_dir: str, history_dir: str | None = None, delay_ms: int = WATERMARK_DELAY_MS
+) -> DataFrame:
+    """One-minute candles that lost late records in a live job: the full values and the emitted volume.
+
+    The corrected candles are also written over the candle history at
+    ``history_dir``; when that history does not exist yet it is first built
+    from the candles a live job would have emitted (late records left out).
+    """
+    history_dir = history_dir or job_output(spark, "log_candle_history", data_dir)
+    trades = _marked_trades(spark, data_dir, delay_ms).checkpoint(eager=True)
+    if read_if_exists(spark, history_dir) is None:
+        emitted = _candles_of(trades.where(~F.col("_late")), with_late=False)
+        overwrite_partitions(_as_history(emitted), history_dir, ["day"])
+    late = _candles_of(trades, with_late=True).where(F.col("late_records") > 0).checkpoint(eager=True)
+    overwrite_corrected(spark, _as_history(late), history_dir)
+    return late.select("symbol", "window_start", "late_records", "open", "high", "low", "close", "volume", "emitted_volume")
+
+
 LOG_OFFSETS_SUMMARY_SQL = """
 select topic, "partition", count(*) as records, min("offset") as min_offset, max("offset") as max_offset,
        max("offset") - min("offset") + 1 - count(*) as missing,
