@@ -5,6 +5,8 @@ Values are decoded strictly by name (see :mod:`tickflow.sources.trade_log`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,15 +153,17 @@ def republish_records(ticks: DataFrame) -> DataFrame:
 def republish_trades(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Append the archive to a Parquet trade log as keyed JSON records and return the records.
 
-    The Parquet log is written in one job, so a failed write fails the job;
-    use :func:`tickflow.sources.publish.publish_to_kafka` with
+    Republishing appends again, as a producer would: each run writes a new
+    batch folder under ``log_dir`` in one job, so a failed write fails the job
+    and never leaves part of a batch. Use
+    :func:`tickflow.sources.publish.publish_to_kafka` with
     :func:`tickflow.sources.publish.kafka_options` for a live topic.
     """
     log_dir = log_dir or job_output(spark, "republished_log", data_dir)
-    ticks = read_table(spark, data_dir, "trade_ticks")
-    records = encode_records(ticks)
-    records.write.mode("overwrite").parquet(log_dir)
-    stored = spark.read.parquet(log_dir)
+    batch_dir = f"{log_dir}/batch={uuid.uuid4().hex}"
+    records = encode_records(read_table(spark, data_dir, "trade_ticks"))
+    records.write.mode("errorifexists").parquet(batch_dir)
+    stored = spark.read.parquet(batch_dir)
     return stored.select(F.decode("key", "UTF-8").alias("key"), F.decode("value", "UTF-8").alias("value"))
 
 
