@@ -101,6 +101,9 @@ def append_new(
         fresh = df
     else:
         if partition_cols:
+            # the new rows are read three times (partition list, anti-join, write): compute them once
+            ensure_checkpoint_dir(spark)
+            df = df.checkpoint(eager=True)
             existing = existing.where(_partitions_of(df, partition_cols))
         stored = existing.select(*[F.col(c).alias("_stored_" + c) for c in key_cols])
         same = [df[c].eqNullSafe(stored["_stored_" + c]) for c in key_cols]
