@@ -14,15 +14,6 @@ def floor_ms(ms: Column, unit_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(unit_ms))
 
 
-def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP instant."""
-    return F.timestamp_millis(ms)
-
-
-def ts_to_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def hour_start(ms: Column) -> Column:
     """UTC hour start of an epoch-ms value, as a TIMESTAMP."""
     return F.timestamp_millis(floor_ms(ms, HOUR_MS))

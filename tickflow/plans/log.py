@@ -10,12 +10,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.json import parse_object, utf8_text
 from tickflow.functions.market import candle_trend
 from tickflow.functions.time import hour_start, utc_day
-from tickflow.operators import metrics, sequences
+from tickflow.operators import sequences
 from tickflow.operators.watermark import record_watermarks
-from tickflow.operators.windows import candle_stats, closed, final_watermark, latest_per_key, windowed, with_event_ts
+from tickflow.operators.windows import candle_stats, windowed, with_event_ts
 from tickflow.schemas import TRADE_FIELDS, WATERMARK_DELAY_MS
 from tickflow.sources.publish import encode_records, trade_json
 from tickflow.sources.sinks import append_new, ensure_checkpoint_dir, job_output, overwrite_partitions, read_if_exists

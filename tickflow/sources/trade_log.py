@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.json import BOOLEAN, DOUBLE, LONG, STRING, decode_fields, parse_object, utf8_text
-from tickflow.schemas import TRADE_FIELDS
 
 LOG_POSITION = ["topic", "partition", "offset"]
 
@@ -51,7 +50,3 @@ def log_trades(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
             "quantity": F.coalesce(F.col("quantity"), F.lit(0.0)),
         }
     ).drop("is_object")
-
-
-def trade_columns() -> list[str]:
-    return list(TRADE_FIELDS)
