@@ -92,26 +92,25 @@ def reply_order(messages: DataFrame) -> DataFrame:
 def _chains(links: DataFrame) -> DataFrame:
     """The first message of each chain of replies and the distance to it.
 
-    Every round doubles how far each message sees, so a chain of a thousand
-    replies takes ten rounds, each joined by message and checkpointed.
+    Every round doubles how far the open messages see, so a chain of a thousand
+    replies takes ten rounds. Messages that see their first one leave the
+    rounds, each of which is joined by message and checkpointed.
     """
-    seen = checkpointed(
-        links.select(
-            "conv_id",
-            "turn",
-            F.coalesce("reply_to", "turn").alias("top"),
-            F.col("reply_to").isNotNull().cast("long").alias("depth"),
-        )
-    )
-    while True:
-        above = seen.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        further = seen.join(above, ["conv_id", "top"]).select(
-            "conv_id", "turn", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more"
+    keys = ["conv_id", "turn"]
+    begins = F.col("reply_to").isNull()
+    done = checkpointed(links.where(begins).select(*keys, F.col("turn").alias("top"), F.lit(0).cast("long").alias("depth")))
+    open_ = checkpointed(links.where(~begins).select(*keys, F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth")))
+    while not open_.isEmpty():
+        seen = done.withColumn("ends", F.lit(True)).union(open_.withColumn("ends", F.lit(False)))
+        above = seen.toDF("conv_id", "top", "next", "more", "ends")
+        further = checkpointed(
+            open_.join(above, ["conv_id", "top"]).select(
+                *keys, F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "ends"
+            )
         )
-        seen = checkpointed(further)
-        if seen.where("more > 0").isEmpty():
-            return seen.drop("more")
-        seen = seen.drop("more")
+        done = done.union(further.where("ends").drop("ends"))
+        open_ = further.where("not ends").drop("ends")
+    return done
 
 
 def conversation_replies(spark: SparkSession, data_dir: str) -> DataFrame:
