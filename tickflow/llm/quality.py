@@ -188,7 +188,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     teaches = fold(F.col("doc_id"), TEACHING_PARTS) != 0
     trusted = trusted.select("doc_id", teaches.alias("trusted")).distinct()
-    texts = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
+    # labels grow with the corpus, so they are joined by shards and never broadcast
+    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left")
     counts = checkpointed(count_sequences(texts))
     rated = perplexities(docs, checkpointed(sequence_surprise(counts)))
     facts = docs.select("doc_id", "lang").dropDuplicates(["doc_id"]).join(trusted, "doc_id", "left")
