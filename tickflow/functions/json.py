@@ -38,9 +38,19 @@ def utf8_text(binary: Column) -> Column:
     return F.try_validate_utf8(binary.cast("string"))
 
 
+# Follows each message in the array it is parsed in; text after the object displaces it.
+_END = "end of message"
+
+
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else null."""
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    """VARIANT of ``text`` when it is exactly one JSON object, else null.
+
+    The parser stops after the first complete value and ignores what follows,
+    so the message is parsed as the first element of an array whose second one
+    must be found in its place.
+    """
+    pair = F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.variant_get(pair, "$[0]", "variant"))
 
 
 def _path(key: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.market import trade_order, volatility, vwap
-from tickflow.functions.time import DAY_MS, utc_day
+from tickflow.functions.time import DAY_MS, instant_ms, utc_day
 from tickflow.operators.ordered import next_value_after
 
 MINUTE_MS = 60_000
@@ -26,7 +26,7 @@ def keyed_candles(trades: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
     order = trade_order(F.col("event_time"), F.col("trade_id"))
     ws = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(size_ms))
     return (
-        trades.where(F.col("event_time").isNotNull())
+        trades.where(instant_ms(F.col("event_time")).isNotNull())
         .groupBy("symbol", ws.alias("ws"))
         .agg(
             F.min_by("price", order).alias("open"),
@@ -123,7 +123,7 @@ def daily_summary(trades: DataFrame) -> DataFrame:
     """Per symbol and UTC day: OHLC, volume, VWAP, volatility, rows, distinct ids, activity span."""
     order = trade_order(F.col("event_time"), F.col("trade_id"))
     return (
-        trades.where(F.col("event_time").isNotNull())
+        trades.where(instant_ms(F.col("event_time")).isNotNull())
         .groupBy("symbol", utc_day(F.col("event_time")).alias("day"))
         .agg(
             F.min_by("price", order).alias("open"),
@@ -144,7 +144,7 @@ def daily_summary(trades: DataFrame) -> DataFrame:
 def top_by_value(trades: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` symbols of highest traded value per UTC day; ties go to the smaller symbol."""
     per = (
-        trades.where(F.col("event_time").isNotNull())
+        trades.where(instant_ms(F.col("event_time")).isNotNull())
         .groupBy(utc_day(F.col("event_time")).alias("day"), "symbol")
         .agg(F.sum(F.col("price") * F.col("quantity")).alias("value"), F.count(F.lit(1)).alias("trades"))
     )

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.market import trade_order, volatility, vwap
+from tickflow.functions.time import instant_ms
 
 
 def with_event_ts(trades: DataFrame) -> DataFrame:
-    """Add ``ts``, the event time as a TIMESTAMP instant."""
-    return trades.withColumn("ts", F.timestamp_millis(F.col("event_time")))
+    """Add ``ts``, the event time as a TIMESTAMP instant; null when no instant has that time."""
+    return trades.withColumn("ts", F.timestamp_millis(instant_ms(F.col("event_time"))))
 
 
 def duration(ms: int) -> str:
@@ -95,7 +96,7 @@ def sliding_by_panes(
     """
     if size_ms % slide_ms:
         return windowed(with_event_ts(trades) if "ts" not in trades.columns else trades, sliding_stats(), size_ms, slide_ms, keys)
-    et = F.col("event_time")
+    et = instant_ms(F.col("event_time"))
     pane = et - F.pmod(et, F.lit(slide_ms))
     p, q = F.col("price"), F.col("quantity")
     panes = (
@@ -148,7 +149,7 @@ def closed(windows: DataFrame, watermark_ms: Column, end: str = "window_end") ->
 
 def final_watermark(trades: DataFrame, delay_ms: int) -> Column:
     """Greatest event time of all trades minus ``delay_ms``, as a scalar subquery column."""
-    return trades.select((F.max("event_time") - F.lit(delay_ms)).alias("wm")).scalar()
+    return trades.select((F.max(instant_ms(F.col("event_time"))) - F.lit(delay_ms)).alias("wm")).scalar()
 
 
 def latest_per_key(windows: DataFrame, value_cols: list[str], keys: tuple[str, ...] = ("symbol",), end: str = "window_end") -> DataFrame:

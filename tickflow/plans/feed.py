@@ -14,11 +14,14 @@ from tickflow.operators.sessions import max_gap_ms, repeated_runs
 from tickflow.schemas import TRADE_FIELDS
 from tickflow.sources import feed
 from tickflow.sources.publish import encode_records
-from tickflow.sources.sinks import append_new, job_output
+from tickflow.sources.sinks import append_new, job_output, read_output
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import decode_log
 
 
+INGEST_LOG_SCHEMA = "frame_id bigint, key binary, value binary, recv_date date"
+
+
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_frames")
 
@@ -35,8 +38,9 @@ def with_recv_date(frames: DataFrame) -> DataFrame:
 def quarantine(spark: SparkSession, rejects: DataFrame, out_dir: str) -> DataFrame:
     """Append rejected frames to a quarantine table keyed by frame_id, partitioned by receive
     date; returns the stored table."""
-    append_new(spark, with_recv_date(rejects), out_dir, ["recv_date", "frame_id"], ["recv_date"])
-    return spark.read.parquet(out_dir)
+    rejects = with_recv_date(rejects)
+    append_new(spark, rejects, out_dir, ["recv_date", "frame_id"], ["recv_date"])
+    return read_output(spark, out_dir, rejects.schema)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +113,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, log_dir: str | None = None,
     log_dir = log_dir or job_output(spark, "ingest_log", data_dir)
     quarantine_dir = quarantine_dir or job_output(spark, "ingest_quarantine", data_dir)
     ingest(spark, _frames(spark, data_dir), log_dir, quarantine_dir)
-    return decoded_ingest_log(spark.read.parquet(log_dir))
+    return decoded_ingest_log(read_output(spark, log_dir, INGEST_LOG_SCHEMA))
 
 
 def decoded_ingest_log(log: DataFrame) -> DataFrame:

@@ -68,13 +68,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when there is no such folder or no file in it yet.
+
+    Any other trouble with the table is an error: taking a damaged table for a
+    missing one would write all its rows again.
+    """
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a job may have left empty, or not begun, read with its declared schema."""
+    stored = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` so that each partition it holds replaces the stored one; others stay."""
     (

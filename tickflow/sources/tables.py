@@ -11,42 +11,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables of raw messages whose rows are parsed as JSON, which costs far more CPU than the scan.
-RAW_MESSAGE_TABLES = {"trade_log", "feed_frames"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one Parquet table under ``data_dir`` with its declared schema.
-
-    Raw-message tables are spread over the session's cores when the files
-    yield fewer splits than that (a few large row groups), so that JSON
-    decoding is not left to one task; with enough splits nothing changes.
-    """
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if name in RAW_MESSAGE_TABLES:
-        df = spread(df)
-    return df
+    """Batch scan of one Parquet table under ``data_dir`` with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of the files of one table as they land under ``data_dir``.
 
-    The table's files are picked by name so that other tables in the same
-    folder are not read; each new file becomes input of a later micro-batch.
+    A table stored as a folder is read in full, and each file added to it
+    becomes input of a later micro-batch. A table that is a single file is
+    picked by name from ``data_dir``, since a stream must watch a folder.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickflow.operators import metrics, store
 from tickflow.operators.health import RATED_COLUMNS, clock_offsets
 from tickflow.operators.windows import latest_per_key, with_event_ts
-from tickflow.plans.feed import INGEST_FEED_SQL, decoded_ingest_log, quarantine, with_recv_date
+from tickflow.plans.feed import INGEST_FEED_SQL, INGEST_LOG_SCHEMA, decoded_ingest_log, quarantine, with_recv_date
 from tickflow.plans.health import MONITOR_FEED_HEALTH_SQL
 from tickflow.plans.log import LOG_DECODED_SQL
 from tickflow.plans.metric_store import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS
@@ -28,7 +28,7 @@ from tickflow.functions.text import parse_double, parse_long
 from tickflow.schemas import CANDLE_FIELDS, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
 from tickflow.sources import feed
 from tickflow.sources.publish import encode_records
-from tickflow.sources.sinks import append_new, job_output
+from tickflow.sources.sinks import append_new, job_output, read_output
 from tickflow.sources.tables import read_table, stream_table
 from tickflow.sources.trade_log import log_trades
 from tickflow.streaming import session_state
@@ -194,7 +194,7 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = _paths(spark, "ingest_feed_stream", data_dir, out_dir)
     frames = stream_table(spark, data_dir, "feed_frames")
     await_all([start_ingest(spark, frames, f"{out_dir}/log", f"{out_dir}/quarantine", f"{out_dir}/_checkpoint")])
-    return decoded_ingest_log(spark.read.parquet(f"{out_dir}/log"))
+    return decoded_ingest_log(read_output(spark, f"{out_dir}/log", INGEST_LOG_SCHEMA))
 
 
 # ---- feed health -------------------------------------------------------------------------
