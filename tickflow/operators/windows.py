@@ -70,7 +70,10 @@ def windowed(
     ``trades`` must carry ``ts`` (see :func:`with_event_ts`), which may be
     watermarked on a stream.
     """
-    grouped = trades.where(F.col("ts").isNotNull()).groupBy(*keys, window_column(size_ms, slide_ms).alias("window"))
+    timed = F.col("ts").isNotNull()
+    if "event_time" in trades.columns:  # the scan can skip nulls of the column itself
+        timed = F.col("event_time").isNotNull() & timed
+    grouped = trades.where(timed).groupBy(*keys, window_column(size_ms, slide_ms).alias("window"))
     return grouped.agg(*[c.alias(n) for n, c in stats.items()]).select(
         *keys,
         F.col("window.start").alias("window_start"),
