@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+SAMPLE_SLICES = 256
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
@@ -40,18 +43,18 @@ def fold(id_column: Column, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, label: str, per_class: int) -> DataFrame:
     """Up to ``per_class`` rows (doc_id, text, label) of every non-null value of ``label``.
 
-    Rows are taken by the hash of their id, so reruns choose the same ones. Each
-    task first keeps the best rows of its part, and only chosen ids fetch texts.
+    Rows are taken by the hash of their id, so reruns choose the same ones. A
+    class is first cut into slices that keep their best rows, so that no task
+    orders a whole class, and only chosen ids fetch their texts.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where(F.col(label).isNotNull())
-        .select("doc_id", label)
-        .withColumn("rank", F.row_number().over(order))
+    best = lambda rows, *keys: (
+        rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")))
         .where(F.col("rank") <= per_class)
-        .select("doc_id")
-        .distinct()
+        .drop("rank")
     )
+    known = docs.where(F.col(label).isNotNull()).select("doc_id", label)
+    sliced = best(known.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(SAMPLE_SLICES))), label, "slice")
+    chosen = best(sliced, label).select("doc_id").distinct()
     return docs.join(chosen, "doc_id", "left_semi").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), label)
 
 
