@@ -91,32 +91,23 @@ def gap_filled(trades: DataFrame, chunk_ms: int = DAY_MS) -> DataFrame:
     """
     c = keyed_candles(trades).select("symbol", "ws", "open", "high", "low", "close", "volume")
     c = next_value_after(c, ["symbol"], "ws", F.col("ws"), "_next", chunk_ms)
-    real = c.select(
+    # each candle stands for itself and the empty minutes after it: first cut into days, then into minutes
+    end = F.coalesce(F.col("_next"), F.col("ws") + F.lit(MINUTE_MS)) - F.lit(MINUTE_MS)
+    days = c.withColumn("_end", end).withColumn("_from", F.explode(F.sequence("ws", "_end", F.lit(DAY_MS))))
+    last = F.least("_end", F.col("_from") + F.lit(DAY_MS - MINUTE_MS))
+    minutes = days.withColumn("_minute", F.explode(F.sequence("_from", last, F.lit(MINUTE_MS))))
+    filled = F.col("_minute") > F.col("ws")
+    price = lambda name: F.when(filled, F.col("close")).otherwise(F.col(name)).alias(name)
+    return minutes.select(
         "symbol",
-        F.timestamp_millis("ws").alias("window_start"),
-        "open",
-        "high",
-        "low",
+        F.timestamp_millis("_minute").alias("window_start"),
+        price("open"),
+        price("high"),
+        price("low"),
         "close",
-        "volume",
-        F.lit(False).alias("filled"),
+        F.when(filled, F.lit(0.0)).otherwise(F.col("volume")).alias("volume"),
+        filled.alias("filled"),
     )
-    gaps = c.where(F.col("_next") > F.col("ws") + F.lit(MINUTE_MS)).select(
-        "symbol",
-        F.explode(F.sequence(F.col("ws") + F.lit(MINUTE_MS), F.col("_next") - F.lit(MINUTE_MS), F.lit(MINUTE_MS))).alias("ws"),
-        F.col("close").alias("fill"),
-    )
-    filled = gaps.select(
-        "symbol",
-        F.timestamp_millis("ws").alias("window_start"),
-        F.col("fill").alias("open"),
-        F.col("fill").alias("high"),
-        F.col("fill").alias("low"),
-        F.col("fill").alias("close"),
-        F.lit(0.0).alias("volume"),
-        F.lit(True).alias("filled"),
-    )
-    return real.unionByName(filled)
 
 
 def daily_summary(trades: DataFrame) -> DataFrame:

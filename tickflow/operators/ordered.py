@@ -44,20 +44,6 @@ def last_value_before(
     )
 
 
-def position(df: DataFrame, keys: list[str], order: str, out: str, chunk: int) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in ``order`` within ``keys``."""
-    d = df.withColumn("_pos_c", F.floor(F.col(order) / F.lit(chunk)))
-    d = d.withColumn("_pos_in", F.row_number().over(Window.partitionBy(*keys, "_pos_c").orderBy(order)))
-    sizes = d.groupBy(*keys, "_pos_c").agg(F.count(F.lit(1)).alias("_pos_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_pos_c").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_pos_before", F.coalesce(F.sum("_pos_n").over(earlier), F.lit(0))).drop("_pos_n")
-    return (
-        d.join(sizes, [*keys, "_pos_c"], "left")
-        .withColumn(out, (F.col("_pos_before") + F.col("_pos_in")).cast("long"))
-        .drop("_pos_c", "_pos_in", "_pos_before")
-    )
-
-
 def next_value_after(df: DataFrame, keys: list[str], order: str, value: Column, out: str, chunk: int) -> DataFrame:
     """Add ``out``: the first non-null ``value`` strictly after each row in ``order`` within ``keys``."""
     reversed_order = "_nv_neg"
