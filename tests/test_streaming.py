@@ -20,7 +20,7 @@ from tickflow.schemas import FEED_FRAMES_SCHEMA, FEED_POLLS_SCHEMA, TRADE_LOG_SC
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import log_trades
 from tickflow.streaming import jobs
-from tickflow.streaming.runner import await_all
+from tickflow.streaming.runner import await_all, write_batch
 
 T0 = 1704067200000
 STAMP = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
@@ -154,7 +154,7 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf01, scratch_dir)
     for i, path in enumerate(staged):
         os.rename(path, os.path.join(live, f"part-{i}"))
         stream = spark.readStream.schema(FEED_FRAMES_SCHEMA).option("recursiveFileLookup", "true").parquet(live)
-        await_all([jobs.start_ingest(spark, stream, f"{out}/log", f"{out}/quarantine", f"{out}/_checkpoint")])
+        await_all(jobs.start_ingest(spark, stream, f"{out}/log", f"{out}/quarantine", f"{out}/_checkpoint"))
     got = feed_jobs.decoded_ingest_log(spark.read.parquet(f"{out}/log"))
     expected = feed_jobs.ingest_feed(spark, sf01, os.path.join(scratch_dir, "bl"), os.path.join(scratch_dir, "bq")).toPandas()
     assert assert_same(got, expected, ["frame_id"]) == len(expected)
@@ -165,5 +165,5 @@ def test_replayed_store_batch_changes_nothing(spark, scratch_dir):
     totals = spark.createDataFrame([("A", 2.0, 3, 1.5, 10)], "symbol string, volume double, trade_count long, global_vwap double, event_time long")
     rows = store.to_metric_rows(totals, metric_store.FAMILY_KINDS["cumulative"], F.lit(7))
     for _ in range(2):
-        jobs._upsert_family(spark, rows, scratch_dir, "cumulative")
+        write_batch(rows, scratch_dir, 7)
     assert spark.read.parquet(scratch_dir).count() == 4

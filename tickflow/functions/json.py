@@ -86,6 +86,11 @@ def _typed(obj: Column, key: str, kind: str, type_name: Column) -> list[Column]:
     raise ValueError(f"unknown field kind {kind}")
 
 
+def keep_last_of_repeated_keys(df: DataFrame) -> None:
+    """Let the session read objects that repeat a key, the last value counting, instead of rejecting them."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def decode_fields(df: DataFrame, obj: str, fields: list[tuple[str, str, str]], keep: list[str]) -> DataFrame:
     """Decode JSON fields of the VARIANT column ``obj``.
 

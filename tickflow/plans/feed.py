@@ -19,7 +19,7 @@ from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import decode_log
 
 
-INGEST_LOG_SCHEMA = "frame_id bigint, key binary, value binary, recv_date date"
+INGEST_LOG_SCHEMA = "frame_id bigint, key binary, value binary"
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:

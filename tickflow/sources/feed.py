@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json import BOOLEAN, LENIENT_NUMBER, LONG, STRING, decode_fields, parse_object, utf8_text
+from tickflow.functions.json import BOOLEAN, LENIENT_NUMBER, LONG, STRING, decode_fields, keep_last_of_repeated_keys, parse_object, utf8_text
 
 TRADE = "trade"
 REJECT = "reject"
@@ -58,6 +58,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
 
     The payload is decoded and parsed once per frame.
     """
+    keep_last_of_repeated_keys(frames)
     keep = frames.columns
     text = utf8_text(F.col("payload"))
     parsed = frames.select(*keep, text.isNotNull().alias("_utf8"), parse_object(text).alias("_parsed"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,26 +36,10 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK["root"]
 
 
-def library_build() -> str:
-    """Digest of this library's source files, so outputs of different builds never mix."""
-    if "build" not in _LOCAL_FALLBACK:
-        package = Path(__file__).resolve().parent.parent
-        digest = hashlib.sha1()
-        for path in sorted(package.rglob("*.py")):
-            digest.update(path.relative_to(package).as_posix().encode("utf-8"))
-            digest.update(path.read_bytes())
-        _LOCAL_FALLBACK["build"] = digest.hexdigest()[:10]
-    return _LOCAL_FALLBACK["build"]
-
-
 def job_output(spark: SparkSession, job: str, source: str) -> str:
-    """Default output folder of ``job`` for the input at ``source``.
-
-    Stable across reruns of the same library build, so reruns find their own
-    earlier output (and append nothing twice); a different build writes elsewhere.
-    """
+    """Default output folder of ``job`` for the input at ``source``; reruns and later releases find it again."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/tickflow/{library_build()}/{job}/{digest}"
+    return f"{shared_root(spark)}/tickflow/{job}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -67,14 +50,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema=None, nested: bool = False) -> DataFrame | None:
     """The table at ``path``, or None when there is no such folder or no file in it yet.
 
+    ``nested`` reads the files of all folders below ``path``, whatever their names.
+
     Any other trouble with the table is an error: taking a damaged table for a
     missing one would write all its rows again.
     """
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
+        reader = reader.option("recursiveFileLookup", nested)
         return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -89,9 +75,14 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` so that each partition it holds replaces the stored one; others stay."""
+    """Write ``df`` so that each partition it holds replaces the stored one; others stay.
+
+    Rows are first gathered by partition, in pieces of even size, so that a
+    task writes few files and a large partition is written by many tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -126,7 +117,7 @@ def append_new(
         fresh = df.join(stored, cond, "left_anti")
     writer = fresh.write.mode("append")
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+        writer = fresh.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols)
     writer.parquet(path)
 
 

@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_entries(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All writes of a metric store, whichever of the jobs made it and in whatever folders below it."""
+    return spark.read.schema(TABLE_SCHEMAS["metric_entries"]).option("recursiveFileLookup", True).parquet(store_dir)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder in whatever file system it names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json import BOOLEAN, DOUBLE, LONG, STRING, decode_fields, parse_object, utf8_text
+from tickflow.functions.json import BOOLEAN, DOUBLE, LONG, STRING, decode_fields, keep_last_of_repeated_keys, parse_object, utf8_text
 
 LOG_POSITION = ["topic", "partition", "offset"]
 
@@ -33,18 +33,20 @@ def decode_log(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``keep`` lists the log columns carried along (default: position and log_time).
     """
     keep = keep if keep is not None else LOG_POSITION + ["log_time"]
+    keep_last_of_repeated_keys(log)
     parsed = log.select(*keep, parse_object(utf8_text(F.col("value"))).alias("_parsed"))
     return decode_fields(parsed, "_parsed", TRADE_LOG_FIELDS, keep)
 
 
-def log_trades(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def log_trades(log: DataFrame, keep: list[str] | None = None, unnamed: bool = False) -> DataFrame:
     """Trades of the log as the metric jobs read them.
 
-    Records that are not JSON objects or carry no symbol are dropped; null
+    Records that are not JSON objects or (unless ``unnamed``) carry no symbol are dropped; null
     price and quantity count as 0.0; repeated records are all kept.
     """
     decoded = decode_log(log, keep)
-    return decoded.where(F.col("is_object") & F.col("symbol").isNotNull()).withColumns(
+    wanted = F.col("is_object") if unnamed else F.col("is_object") & F.col("symbol").isNotNull()
+    return decoded.where(wanted).withColumns(
         {
             "price": F.coalesce(F.col("price"), F.lit(0.0)),
             "quantity": F.coalesce(F.col("quantity"), F.lit(0.0)),

@@ -10,6 +10,8 @@ record lost or counted twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +21,21 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickflow.operators import metrics, store
 from tickflow.operators.health import RATED_COLUMNS, clock_offsets
 from tickflow.operators.windows import latest_per_key, with_event_ts
-from tickflow.plans.feed import INGEST_FEED_SQL, INGEST_LOG_SCHEMA, decoded_ingest_log, quarantine, with_recv_date
+from tickflow.plans.feed import INGEST_FEED_SQL, INGEST_LOG_SCHEMA, decoded_ingest_log
 from tickflow.plans.health import MONITOR_FEED_HEALTH_SQL
 from tickflow.plans.log import LOG_DECODED_SQL
 from tickflow.plans.metric_store import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS
-from tickflow.functions.market import latency_band
+from tickflow.functions.market import candle_trend, latency_band
 from tickflow.functions.text import parse_double, parse_long
-from tickflow.schemas import CANDLE_FIELDS, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
+from tickflow.schemas import CANDLE_FIELDS, METRIC_ENTRIES_SCHEMA, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
 from tickflow.sources import feed
-from tickflow.sources.publish import encode_records
-from tickflow.sources.sinks import append_new, job_output, read_output
-from tickflow.sources.tables import read_table, stream_table
+from tickflow.sources.publish import encode_records, kafka_options, kafka_source_options
+from tickflow.sources.redis_sink import write_hashes
+from tickflow.sources.sinks import job_output, read_if_exists, read_output
+from tickflow.sources.tables import read_entries, read_table, stream_table
 from tickflow.sources.trade_log import log_trades
 from tickflow.streaming import session_state
-from tickflow.streaming.runner import append_batch, await_all, start
+from tickflow.streaming.runner import await_all, start, write_batch
 from tickflow.streaming.sources import trade_log_stream
 
 WATERMARK = f"{WATERMARK_DELAY_MS} milliseconds"
@@ -50,7 +53,7 @@ def start_cumulative(spark: SparkSession, log_stream: DataFrame, out_dir: str, *
     totals = metrics.cumulative_metrics(log_trades(log_stream, keep=[]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, batch, f"{out_dir}/revisions", batch_id, ["symbol"])
+        write_batch(batch, f"{out_dir}/revisions", batch_id)
 
     return start(totals, f"{out_dir}/_checkpoint", output_mode="update", batch_fn=write, name=None, **trigger)
 
@@ -65,10 +68,15 @@ def latest_revisions(revisions: DataFrame, key: str = "symbol") -> DataFrame:
     )
 
 
-def cumulative_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Live running totals per symbol from the trade log stream; returns the final totals."""
+def cumulative_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, kafka: dict[str, str] | None = None
+) -> DataFrame:
+    """Live running totals per symbol from the trade log stream; returns the final totals.
+
+    Here and below, ``kafka`` options make the log a set of topics instead of landed files.
+    """
     out_dir = _paths(spark, "cumulative_stream", data_dir, out_dir)
-    await_all([start_cumulative(spark, trade_log_stream(spark, data_dir), out_dir)])
+    await_all([start_cumulative(spark, trade_log_stream(spark, data_dir, kafka), out_dir)])
     final = latest_revisions(spark.read.parquet(f"{out_dir}/revisions"))
     return final.select("symbol", "volume", "trade_count", "global_vwap", "event_time")
 
@@ -85,9 +93,11 @@ def start_candles(spark: SparkSession, log_stream: DataFrame, out_dir: str, **tr
     return start(metrics.candles(watermarked_trades(log_stream)), f"{out_dir}/_checkpoint", path=f"{out_dir}/candles", **trigger)
 
 
-def candles_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def candles_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, kafka: dict[str, str] | None = None
+) -> DataFrame:
     out_dir = _paths(spark, "candles_stream", data_dir, out_dir)
-    await_all([start_candles(spark, trade_log_stream(spark, data_dir), out_dir)])
+    await_all([start_candles(spark, trade_log_stream(spark, data_dir, kafka), out_dir)])
     return spark.read.parquet(f"{out_dir}/candles")
 
 
@@ -98,50 +108,59 @@ def start_sliding(spark: SparkSession, log_stream: DataFrame, out_dir: str, **tr
     )
 
 
-def sliding_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sliding_metrics_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, kafka: dict[str, str] | None = None
+) -> DataFrame:
     out_dir = _paths(spark, "sliding_metrics_stream", data_dir, out_dir)
-    await_all([start_sliding(spark, trade_log_stream(spark, data_dir), out_dir)])
+    await_all([start_sliding(spark, trade_log_stream(spark, data_dir, kafka), out_dir)])
     return spark.read.parquet(f"{out_dir}/windows")
 
 
 # ---- the metric store, continuously ------------------------------------------------------
 
 
-def _upsert_family(spark: SparkSession, rows: DataFrame, store_dir: str, family: str) -> None:
-    """Append a family's rows under its own partition folder.
+def first_version(spark: SparkSession, store_dir: str, checkpoint: str) -> int:
+    """The store version of a stream's first micro-batch: above all that the store held when the stream began.
 
-    The three queries run concurrently; separate folders keep their write
-    jobs from sharing a staging directory.
+    It is saved with the stream's progress. A stream that starts over with a new
+    checkpoint thus still writes the newest versions, though batch ids begin at 0 again.
     """
-    append_new(spark, rows, f"{store_dir}/family={family}", ["key", "field", "version"])
+    path, schema = f"{checkpoint}/first_version", "first_version bigint"
+    if read_if_exists(spark, path, schema) is None:
+        stored = read_if_exists(spark, store_dir, METRIC_ENTRIES_SCHEMA, nested=True)
+        newest = None if stored is None else stored.agg(F.max("version")).first()[0]
+        spark.createDataFrame([(0 if newest is None else newest + 1,)], schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path).first()[0]
 
 
-def start_metric_store(spark: SparkSession, make_stream, store_dir: str, **trigger):
+def start_metric_store(spark: SparkSession, make_stream, store_dir: str, checkpoint: str | None = None, **trigger):
     """Three queries (totals in update mode, sliding windows and candles in append mode)
-    upserting the metric store; within a batch only each symbol's newest window is written."""
-    totals = metrics.cumulative_metrics(log_trades(make_stream(), keep=[]))
+    writing the metric store; within a batch only each symbol's newest window is written.
 
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        _upsert_family(spark, store.to_metric_rows(batch, FAMILY_KINDS["cumulative"], F.lit(batch_id)), store_dir, "cumulative")
+    Every micro-batch of a family has its own folder in the store, so a batch
+    costs the same however much is stored. Windows also take in records without
+    a symbol, which move the watermark, and leave them out when writing.
+    """
+    checkpoint = checkpoint or f"{store_dir}/_checkpoints"
+    first = first_version(spark, store_dir, checkpoint)
 
-    sliding = metrics.sliding_metrics(watermarked_trades(make_stream()))
+    def writer(family: str, newest=lambda batch: batch):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            named = newest(batch.where(F.col("symbol").isNotNull()))
+            rows = store.to_metric_rows(named, FAMILY_KINDS[family], F.lit(first + batch_id))
+            write_batch(rows, f"{store_dir}/family={family}/since={first}", batch_id)
 
-    def write_sliding(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, SLIDING_FIELDS)
-        _upsert_family(spark, store.to_metric_rows(newest, FAMILY_KINDS["sliding"], F.unix_millis("window_end")), store_dir, "sliding")
+        return write
 
     candle_values = [f for f in CANDLE_FIELDS if f != "candle_end_time"]
-    candle = metrics.candles(watermarked_trades(make_stream()))
-
-    def write_candles(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, candle_values, end="candle_end_time")
-        rows = store.to_metric_rows(newest, FAMILY_KINDS["candle"], F.unix_millis("candle_end_time"))
-        _upsert_family(spark, rows, store_dir, "candle")
-
+    timed = lambda: with_event_ts(log_trades(make_stream(), keep=[], unnamed=True)).withWatermark("ts", WATERMARK)
+    write_sliding = writer("sliding", lambda batch: latest_per_key(batch, SLIDING_FIELDS))
+    write_candles = writer("candle", lambda batch: latest_per_key(batch, candle_values, end="candle_end_time"))
+    totals = metrics.cumulative_metrics(log_trades(make_stream(), keep=[]))
     return [
-        start(totals, f"{store_dir}/_checkpoints/cumulative", output_mode="update", batch_fn=write_totals, **trigger),
-        start(sliding, f"{store_dir}/_checkpoints/sliding", batch_fn=write_sliding, **trigger),
-        start(candle, f"{store_dir}/_checkpoints/candles", batch_fn=write_candles, **trigger),
+        start(totals, f"{checkpoint}/cumulative", output_mode="update", batch_fn=writer("cumulative"), **trigger),
+        start(metrics.sliding_metrics(timed()), f"{checkpoint}/sliding", batch_fn=write_sliding, **trigger),
+        start(metrics.candles(timed()), f"{checkpoint}/candles", batch_fn=write_candles, **trigger),
     ]
 
 
@@ -160,43 +179,83 @@ def store_as_metrics(entries: DataFrame) -> DataFrame:
     return snap.select(symbol.alias("symbol"), *[typed[f].alias(f) for f in METRIC_FIELDS]).select(*AGGREGATE_COLUMNS)
 
 
-def aggregate_metrics_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def aggregate_metrics_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, kafka: dict[str, str] | None = None
+) -> DataFrame:
     """Maintain the three metric families in the store from the log stream; returns the final state."""
     store_dir = _paths(spark, "metric_store_stream", data_dir, store_dir)
-    await_all(start_metric_store(spark, lambda: trade_log_stream(spark, data_dir), store_dir))
-    return store_as_metrics(spark.read.parquet(store_dir))
+    await_all(start_metric_store(spark, lambda: trade_log_stream(spark, data_dir, kafka), store_dir))
+    return store_as_metrics(read_entries(spark, store_dir))
 
 
 # ---- feed ingest -------------------------------------------------------------------------
 
 
-def start_ingest(spark: SparkSession, frames_stream: DataFrame, log_dir: str, quarantine_dir: str, checkpoint: str, **trigger):
-    """Normalize frames per micro-batch; append log records and rejects keyed by frame_id."""
+def start_ingest(
+    spark: SparkSession, frames_stream: DataFrame, log_dir: str, quarantine_dir: str, checkpoint: str,
+    kafka: dict[str, str] | None = None, **trigger,
+):
+    """Two queries: one appends normalized trades to the log, one quarantines rejected frames.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify_frames(batch).where(F.col("status") != feed.SKIP).persist()
-        try:
-            rejects = classified.where(F.col("status") == feed.REJECT).select(
-                "frame_id", "conn_id", "recv_time", "payload", "reason"
-            )
-            quarantine(spark, rejects, quarantine_dir)
-            trades = with_recv_date(classified.where(F.col("status") == feed.TRADE))
-            records = encode_records(trades, extra=["frame_id", "recv_date"])
-            append_new(spark, records, log_dir, ["recv_date", "frame_id"], ["recv_date"])
-        finally:
-            classified.unpersist()
-
-    return start(frames_stream, checkpoint, batch_fn=write, **trigger)
-
-
-def ingest_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    Both write through Spark's file sink, which commits each micro-batch once.
+    With ``kafka`` options the trades go to a topic instead of ``log_dir``.
+    """
+    classified = feed.classify_frames(frames_stream)
+    records = encode_records(classified.where(F.col("status") == feed.TRADE), extra=["frame_id"])
+    rejects = classified.where(F.col("status") == feed.REJECT).select("frame_id", "conn_id", "recv_time", "payload", "reason")
+    if kafka is not None:
+        log = start(records.drop("frame_id"), f"{checkpoint}/trades", kafka=kafka, **trigger)
+    else:
+        log = start(records, f"{checkpoint}/trades", path=log_dir, **trigger)
+    return [log, start(rejects, f"{checkpoint}/rejects", path=quarantine_dir, **trigger)]
+
+
+def ingest_feed_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Continuous feed normalization over landing frame files; returns the trade log decoded."""
     out_dir = _paths(spark, "ingest_feed_stream", data_dir, out_dir)
     frames = stream_table(spark, data_dir, "feed_frames")
-    await_all([start_ingest(spark, frames, f"{out_dir}/log", f"{out_dir}/quarantine", f"{out_dir}/_checkpoint")])
+    await_all(start_ingest(spark, frames, f"{out_dir}/log", f"{out_dir}/quarantine", f"{out_dir}/_checkpoint"))
     return decoded_ingest_log(read_output(spark, f"{out_dir}/log", INGEST_LOG_SCHEMA))
 
 
+# ---- from the feed to the dashboard ------------------------------------------------------
+
+
+def feed_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    broker: dict[str, str] | None = None,
+    server: tuple[str, int] | None = None,
+) -> DataFrame:
+    """Run the application from raw frames to dashboard values, one typed row per symbol key.
+
+    Frames become trades on the log, the log becomes metrics in the store, and
+    the result is what the store then holds. A rerun goes on where the last one
+    stopped. ``broker`` (``servers`` and ``topic``) puts the log on Kafka;
+    ``server`` (host and port) also sends the current metrics to a key-value server.
+    """
+    out_dir = _paths(spark, "feed_to_dashboard", data_dir, out_dir)
+    log_dir, store_dir = f"{out_dir}/log", f"{out_dir}/store"
+    to_log = broker and kafka_options(broker["servers"], broker["topic"])
+    frames = stream_table(spark, data_dir, "feed_frames")
+    await_all(start_ingest(spark, frames, log_dir, f"{out_dir}/quarantine", f"{out_dir}/_checkpoints", kafka=to_log))
+
+    def log() -> DataFrame:
+        if broker:
+            topic = kafka_source_options(broker["servers"], re.escape(broker["topic"]), "earliest")
+            return trade_log_stream(spark, kafka=topic)
+        return spark.readStream.schema(INGEST_LOG_SCHEMA).parquet(log_dir)
+
+    await_all(start_metric_store(spark, log, store_dir))
+    entries = read_entries(spark, store_dir)
+    if server:
+        write_hashes(store.resolve(entries), *server)
+    return store.typed_snapshot(entries).withColumn("trend", candle_trend(F.col("open_1m"), F.col("close_1m")))
+
+
 # ---- feed health -------------------------------------------------------------------------
 
 RATED_SCHEMA = T.StructType(
@@ -221,8 +280,13 @@ SESSION_STATE = T.StructType(
 )
 
 
-def start_feed_health(spark: SparkSession, polls_stream: DataFrame, probes: DataFrame, out_dir: str, **trigger):
-    """Rate polls per (observer, symbol) session with state kept across micro-batches."""
+def start_feed_health(
+    spark: SparkSession, polls_stream: DataFrame, probes: DataFrame, out_dir: str, run: int | None = None, **trigger
+):
+    """Rate polls per (observer, symbol) session with state kept across micro-batches.
+
+    A ``run`` number is stored with every poll that this run rates.
+    """
     offsets = clock_offsets(probes).select("observer", "offset_ms")
     with_offset = polls_stream.join(offsets, "observer", "left").withColumn(
         "offset_ms", F.coalesce("offset_ms", F.lit(0).cast("long"))
@@ -232,6 +296,8 @@ def start_feed_health(spark: SparkSession, polls_stream: DataFrame, probes: Data
         session_state.rate_with_state, RATED_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
     banded = rated.withColumn("band", latency_band(F.col("latency_ms")))
+    if run is not None:
+        banded = banded.withColumn("run", F.lit(run))
     return start(banded, f"{out_dir}/_checkpoint", path=f"{out_dir}/rated", **trigger)
 
 

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.sources.sinks import append_new
-
 
 def start(
     stream: DataFrame,
@@ -18,11 +15,12 @@ def start(
     output_mode: str = "append",
     path: str | None = None,
     batch_fn: Callable[[DataFrame, int], None] | None = None,
+    kafka: dict[str, str] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start ``stream`` into a Parquet file sink (``path``) or a ``foreachBatch`` function.
+    """Start ``stream`` into a Parquet file sink (``path``), a Kafka topic or a ``foreachBatch`` function.
 
     Progress and state live in ``checkpoint``; restarting with the same
     checkpoint resumes where the last run stopped.
@@ -36,6 +34,8 @@ def start(
         writer = writer.trigger(processingTime=processing_time)
     if batch_fn is not None:
         return writer.foreachBatch(batch_fn).start()
+    if kafka is not None:
+        return writer.format("kafka").options(**kafka).start()
     return writer.format("parquet").start(path)
 
 
@@ -47,7 +47,6 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
-def append_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, key_cols: list[str]) -> None:
-    """Append one micro-batch's rows tagged with ``batch_id``; a replayed batch id adds nothing."""
-    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    append_new(spark, tagged, path, ["batch_id", *key_cols], ["batch_id"])
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch into its own folder; a replayed batch replaces what it wrote before."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
