@@ -6,16 +6,18 @@ Each job has a reference query for DuckDB beside it, used by the tests.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.market import candle_trend
 from tickflow.functions.time import utc_day
 from tickflow.operators import candles as candle_ops
-from tickflow.operators import metrics, sequences
+from tickflow.operators import flow, metrics, sequences
 from tickflow.operators.windows import candle_stats, closed, final_watermark, sliding_by_panes, windowed, with_event_ts
-from tickflow.schemas import WATERMARK_DELAY_MS
-from tickflow.sources.sinks import job_output, overwrite_partitions
+from tickflow.schemas import TRADE_FIELDS, WATERMARK_DELAY_MS
+from tickflow.sources.sinks import job_output, overwrite_partitions, read_output
 from tickflow.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -355,3 +357,72 @@ select v.symbol, v.canonical, v.trades, v.first_event, v.last_event, coalesce(e.
 from s v left join s e on e.symbol = v.canonical
 where v.symbol <> v.canonical
 """
+
+
+# Letters a-z only, so that no other character of a symbol changes.
+LOWER, UPPER = string.ascii_lowercase, string.ascii_uppercase
+
+
+def curated(ticks: DataFrame) -> DataFrame:
+    """Archive rows under one spelling per symbol, equal rows merged and counted in ``copies``.
+
+    ``value_missing`` marks rows whose price or quantity the source lacked, which it writes as 0.0.
+    """
+    named = ticks.select(*TRADE_FIELDS).withColumn("symbol", F.translate(F.trim("symbol"), LOWER, UPPER))
+    merged = named.groupBy(*TRADE_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    return merged.withColumn("value_missing", (F.col("price") == 0.0) | (F.col("quantity") == 0.0))
+
+
+def curate_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned archive by UTC day and return it; a rerun replaces the days it covers."""
+    out_dir = out_dir or job_output(spark, "curated_archive", data_dir)
+    table = curated(_ticks(spark, data_dir)).withColumn("day", utc_day(F.col("event_time")))
+    overwrite_partitions(table, out_dir, ["day"])
+    return read_output(spark, out_dir, table.schema).drop("day")
+
+
+CURATE_ARCHIVE_SQL = """
+select event_time, upper(trim(symbol, ' ')) as symbol, trade_id, price, quantity, trade_time, is_buyer_maker,
+       count(*) as copies, price = 0.0 or quantity = 0.0 as value_missing
+from trade_ticks group by all
+"""
+
+
+def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer-started and seller-started volume per symbol and minute, with running totals."""
+    return flow.order_flow(_ticks(spark, data_dir))
+
+
+ORDER_FLOW_SQL = """
+with w as (
+  select symbol, (event_time // 60000) * 60000 as ws,
+         coalesce(sum(quantity) filter (where not is_buyer_maker), 0.0) as buy_volume,
+         coalesce(sum(quantity) filter (where is_buyer_maker), 0.0) as sell_volume,
+         coalesce(sum(quantity) filter (where is_buyer_maker is null), 0.0) as unknown_volume
+  from trade_ticks where event_time is not null group by 1, 2)
+select symbol, make_timestamp(ws * 1000) as window_start, buy_volume, sell_volume, unknown_volume,
+       buy_volume / nullif(buy_volume + sell_volume, 0.0) as buy_share,
+       sum(buy_volume) over (partition by symbol order by ws) as total_buy_volume,
+       sum(sell_volume) over (partition by symbol order by ws) as total_sell_volume
+from w
+"""
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the hourly price changes of every two symbols move together."""
+    return flow.return_correlations(flow.hourly_returns(_ticks(spark, data_dir)))
+
+
+RETURN_CORRELATIONS_SQL = """
+with t as (select *, event_time // 3600000 as h from trade_ticks where event_time is not null and price > 0 and isfinite(price)),
+closes as (select symbol, h, last(price order by event_time, trade_id nulls first, price) as close from t group by 1, 2),
+hours as (select symbol, unnest(range(min(h), (select max(h) from t) + 1)) as h from t group by symbol),
+filled as (
+  select hours.symbol, hours.h, last_value(close ignore nulls) over (partition by hours.symbol order by hours.h) as close
+  from hours left join closes on closes.symbol = hours.symbol and closes.h = hours.h),
+returns as (
+  select * from (select symbol, h, close / lag(close) over (partition by symbol order by h) - 1 as r from filled) where r is not null)
+select a.symbol as symbol_a, b.symbol as symbol_b, count(*) as hours,
+       case when min(a.r) < max(a.r) and min(b.r) < max(b.r) then corr(a.r, b.r) end as correlation
+from returns a join returns b on a.h = b.h and a.symbol < b.symbol group by 1, 2
+"""

@@ -24,7 +24,7 @@ from tickflow.operators.windows import latest_per_key, with_event_ts
 from tickflow.plans.feed import INGEST_FEED_SQL, INGEST_LOG_SCHEMA, decoded_ingest_log
 from tickflow.plans.health import MONITOR_FEED_HEALTH_SQL
 from tickflow.plans.log import LOG_DECODED_SQL
-from tickflow.plans.metric_store import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS
+from tickflow.plans.metric_store import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS, newest_closed_sql
 from tickflow.functions.market import candle_trend, latency_band
 from tickflow.functions.text import parse_double, parse_long
 from tickflow.schemas import CANDLE_FIELDS, METRIC_ENTRIES_SCHEMA, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
@@ -337,3 +337,14 @@ group by symbol, ws having ws + 60000 <= (select max(event_time) - 3000 from log
 AGGREGATE_METRICS_STREAM_SQL = AGGREGATE_METRICS_SQL
 INGEST_FEED_STREAM_SQL = INGEST_FEED_SQL
 MONITOR_FEED_HEALTH_STREAM_SQL = MONITOR_FEED_HEALTH_SQL
+
+_FEED_METRICS_SQL = newest_closed_sql(f"with log_trades as ({INGEST_FEED_SQL})", "(select max(event_time) from log_trades)")
+FEED_TO_DASHBOARD_SQL = f"""
+with m as ({_FEED_METRICS_SQL}),
+typed as (
+  select symbol || '_volume_agg' as key, """ + ", ".join(
+    f"coalesce({f}, 0) as {f}" for f in METRIC_FIELDS if f != "candle_end_time"
+) + """,
+         coalesce(strftime(candle_end_time, '%Y-%m-%d %H:%M:%S.%g'), 'N/A') as candle_end_time from m)
+select *, case when open_1m = 0.0 then 'Pending' when close_1m >= open_1m then 'Bullish' else 'Bearish' end as trend from typed
+"""
