@@ -31,6 +31,8 @@ SECOND_PERSON = frozenset(
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_][0-9@$*]+[^\W\d_]")
 _STRETCHED = re.compile(r"([^\W\d_])\1{3,}")
+_CAPITAL = np.fromiter((chr(code).isupper() for code in range(0x110000)), bool)
+KNOWN_WORDS = 100_000  # words whose beginnings' odds a task remembers
 FEATURES = ("lexicon", "strong", "stems", "distinct", "near_you", "you", "capitals", "marks", "disguised", "words")
 
 
@@ -64,6 +66,16 @@ class Lexicon:
         best = sorted(scores, key=lambda t: (-scores[t][0], t))[:LEXICON_SIZE]
         self.words = {t: scores[t][1] for t in best if not t.endswith("~")}
         self.stems = {t: scores[t][1] for t in best if t.endswith("~")}
+        self.known: dict[str, float] = {}
+
+    def stem_odds(self, word: str) -> float:
+        """The highest log odds of a word's beginnings."""
+        odds = self.known.get(word)
+        if odds is None:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
+            odds = self.known[word] = max((self.stems.get(s, 0.0) for s in _stems(word)), default=0.0)
+        return odds
 
     def features(self, text: str) -> list[float]:
         """Dense features of a whole text, all rates: see ``FEATURES``."""
@@ -73,11 +85,15 @@ class Lexicon:
         stems = 0.0
         if self.stems:
             for word, count in Counter(words).items():
-                stems += count * max((self.stems.get(s, 0.0) for s in _stems(word)), default=0.0)
+                stems += count * self.stem_odds(word)
         you = {i for i, w in enumerate(words) if w in SECOND_PERSON}
         near = sum(1 for i in hits if any(j in you for j in range(i - NEAR, i + NEAR + 1)))
         letters = max(1, sum(map(len, words)))
-        disguised = len(_DISGUISED.findall(text)) + len(_STRETCHED.findall(text))
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        disguised = len(_DISGUISED.findall(text))
+        same = codes[1:] == codes[:-1]
+        if (same[2:] & same[1:-1] & same[:-2]).any():  # few texts repeat any character four times
+            disguised += len(_STRETCHED.findall(text))
         return [
             len(hits) / n,
             sum(self.words[words[i]] for i in hits) / n,
@@ -85,7 +101,7 @@ class Lexicon:
             float(len({words[i] for i in hits})),
             near / n,
             len(you) / n,
-            sum(map(str.isupper, text)) / letters,
+            float(_CAPITAL[codes].sum()) / letters,
             (text.count("!") + text.count("?")) / n,
             disguised / n,
             float(np.log1p(len(words))),
