@@ -44,20 +44,33 @@ def _stems(word: str) -> list[str]:
     return [word[:n] + "~" for n in STEM_LETTERS if len(word) > n]
 
 
+class Mass:
+    """How much toxic and other texts use each word and word beginning, and how many texts there are of both."""
+
+    def __init__(self):
+        self.terms, self.texts = (Counter(), Counter()), [0, 0]
+
+    def add(self, text: str, toxic: int) -> None:
+        seen = Counter(tokens(text))
+        for word in list(seen):
+            for stem in _stems(word):
+                seen[stem] += seen[word]
+        total, side = max(20, sum(seen.values())), self.terms[toxic]
+        for term, n in seen.items():
+            side[term] += min(1.0, 50 * n / total)  # frequent terms of a text count fully, once
+        self.texts[toxic] += 1
+
+
 class Lexicon:
     """Words and word beginnings typical of toxic texts, with their log odds."""
 
-    def __init__(self, texts: Sequence[str], toxic: Sequence[int]):
+    def __init__(self, learnt: Sequence[Mass]):
         sides = (Counter(), Counter())
-        for text, label in zip(texts, toxic, strict=True):
-            seen = Counter(tokens(text))
-            for word in list(seen):
-                for stem in _stems(word):
-                    seen[stem] += seen[word]
-            total = max(20, sum(seen.values()))
-            for term, n in seen.items():
-                sides[label][term] += min(1.0, 50 * n / total)  # frequent terms of a text count fully, once
-        rows = [max(1, sum(1 for t in toxic if t == side)) for side in (0, 1)]
+        for side, total in enumerate(sides):
+            for mass in learnt:
+                for term, n in mass.terms[side].items():
+                    total[term] += n
+        rows = [max(1, sum(mass.texts[side] for mass in learnt)) for side in (0, 1)]
         scores = {}
         for term, mass in sides[1].items():
             odds = np.log((mass / rows[1] + 1e-4) / (sides[0][term] / rows[0] + 1e-3))
@@ -122,8 +135,11 @@ def rate_toxicity(docs: DataFrame, train: pd.DataFrame) -> DataFrame:
     texts, labels = train["text"].to_numpy(), train["label"].astype(int).to_numpy()
     part = np.arange(len(train)) % PARTS
     inputs = np.empty((len(train), len(FEATURES)))
+    learnt = [Mass() for _ in range(PARTS)]
+    for text, label, k in zip(texts, labels, part, strict=True):
+        learnt[k].add(text, label)
     for k in range(PARTS):
-        lexicon = Lexicon(texts[part != k], labels[part != k])
+        lexicon = Lexicon(learnt[:k] + learnt[k + 1 :])
         inputs[part == k] = [lexicon.features(t) for t in texts[part == k]]
     spark = docs.sparkSession
     known = spark.createDataFrame(
@@ -138,7 +154,7 @@ def rate_toxicity(docs: DataFrame, train: pd.DataFrame) -> DataFrame:
     unseen = trees.fit(known.where("part > 0")).transform(known.where("part = 0"))
     calibration = steps.fit(margin(unseen).select("margin", "label", "weight"))
     model = trees.fit(known)
-    held = spark.sparkContext.broadcast(Lexicon(texts, labels))
+    held = spark.sparkContext.broadcast(Lexicon(learnt))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
