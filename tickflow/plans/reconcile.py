@@ -1,4 +1,4 @@
-"""Jobs that compare the feed, the trade log and the metric store, and mend what was lost between them."""
+"""Jobs that compare the feed, the trade log, the metric store and the dashboards, and mend what was lost between them."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.text import parse_double, parse_long
-from tickflow.operators import store
+from tickflow.operators import health, store
+from tickflow.operators.arrivals import count_newer
 from tickflow.operators.metrics import cumulative_metrics
 from tickflow.plans.feed import INGEST_FEED_SQL
+from tickflow.plans.health import CLOCK_OFFSETS_SQL, IDLE_PERIODS_SQL
 from tickflow.plans.log import LOG_DECODED_SQL
 from tickflow.schemas import CUMULATIVE_FIELDS, KEY_SUFFIX
 from tickflow.sources import feed
@@ -97,3 +99,34 @@ select key, field, stored, expected,
             else 'drift' end as status
 from both_sides
 """
+
+
+def idle_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each idle period of a dashboard session was idle.
+
+    ``stalled`` if the log held newer trades of the symbol by the period's end
+    (on the exchange's clock), which the dashboard never showed; else ``quiet``.
+    """
+    probes = read_table(spark, data_dir, "clock_probes")
+    periods = health.idle_periods(health.rate_polls(read_table(spark, data_dir, "feed_polls"), probes))
+    offset = F.coalesce("offset_ms", F.lit(0))
+    asked = periods.join(health.clock_offsets(probes), "observer", "left").select(
+        "observer", "symbol", "start_poll_ms", "end_poll_ms", "event_time", (F.col("end_poll_ms") - offset).alias("until_ms")
+    )
+    log = log_trades(read_table(spark, data_dir, "trade_log"), keep=["log_time"])
+    stored_ms = F.expr("(unix_micros(log_time) + 999) div 1000")  # rounded up: stored by then
+    counted = count_newer(asked, log.select("symbol", "event_time", stored_ms.alias("stored_ms")))
+    cause = F.when(F.col("newer_records") > 0, "stalled").otherwise("quiet")
+    return counted.drop("until_ms").withColumn("cause", cause)
+
+
+IDLE_CAUSES_SQL = LOG_DECODED_SQL.rstrip() + f""",
+periods as ({IDLE_PERIODS_SQL}),
+offsets as ({CLOCK_OFFSETS_SQL})
+select p.observer, p.symbol, start_poll_ms, end_poll_ms, p.event_time, count(t.symbol) as newer_records,
+       case when count(t.symbol) > 0 then 'stalled' else 'quiet' end as cause
+from periods p left join offsets o on o.observer = p.observer
+left join log_trades t on t.symbol = p.symbol and t.event_time > p.event_time
+                      and epoch_us(t.log_time) <= (end_poll_ms - coalesce(offset_ms, 0)) * 1000
+group by all
+"""
