@@ -180,6 +180,18 @@ def test_replies_follow_quotes(spark):
     }
 
 
+def answers(spark, rows):
+    """Which turn each turn of one made-up conversation answers."""
+    messages = spark.createDataFrame([(1, turn, "user", text) for turn, text in rows], "conv_id bigint, turn bigint, role string, text string")
+    return {r.turn: r.reply_to for r in quotes.reply_order(messages).collect()}
+
+
+def test_deeper_quotes_link_replies_to_missing_messages(spark):
+    rows = [(0, "Who has the key?"), (1, "Lunch is at noon."), (4, "> > Who has the key?\n> Ask Kim.\nKim is away.")]
+    rows += [(7, "> > > Lunch is at noon.\n> > Who has the key?\n> Nobody knows.\nI do.")]
+    assert answers(spark, rows) == {0: None, 1: 0, 4: 0, 7: 0}
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     known = language.document_languages(spark, sf01).where("held_out").join(read_documents(spark, sf01), "doc_id")
     assert known.where("lang_pred = lang").count() >= 0.97 * known.count()

@@ -1,8 +1,8 @@
 """Chat formatting for messages that quote each other, as in mail and forum threads.
 
-Quoted lines carry one ``>`` per level. Lines quoted once are traced to the
-message that wrote them, which orders the messages by reply; the quotes
-themselves are dropped.
+Quoted lines carry one ``>`` per level. They are traced to the message that
+wrote them, which orders the messages by reply; the quotes themselves are
+dropped.
 """
 
 from __future__ import annotations
@@ -43,9 +43,10 @@ def reply_order(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. A message
     answers the earlier one that first wrote most of the lines it quotes at
-    the first level (the later one of two equal candidates). Without such a
-    quote it answers the turn just before it, if there is one. Returns, per
-    message: ``conv_id``, ``turn``, ``role``, ``text`` (own lines only),
+    the shallowest level with a known writer (the later one of two equal
+    candidates), so a reply to a missing message joins the thread that this
+    one quoted. Without such a quote it answers the turn just before it, if
+    there is one. Returns, per message: ``conv_id``, ``turn``, ``role``, ``text`` (own lines only),
     ``reply_to``, ``thread`` (the turn that began its chain of replies),
     ``depth`` in that chain, and ``chat`` (role and text as a training turn).
     Ordered by thread, depth and turn, every reply follows what it answers.
@@ -62,16 +63,16 @@ def reply_order(messages: DataFrame) -> DataFrame:
     lines = parsed.where("turn is not null").select("conv_id", "turn", F.explode("lines").alias("at")).select(
         "conv_id", "turn", "at.level", "at.same"
     )
-    lines = lines.where("same is not null and level <= 1")
+    lines = lines.where("same is not null and level is not null")
     written = lines.where("level = 0").groupBy("conv_id", "same").agg(F.min("turn").alias("writer"))
     answered = (
-        lines.where("level = 1")
+        lines.where("level > 0")
         .join(written, ["conv_id", "same"])
         .where("writer < turn")
-        .groupBy("conv_id", "turn", "writer")
+        .groupBy("conv_id", "turn", "level", "writer")
         .count()
         .groupBy("conv_id", "turn")
-        .agg(F.max(F.struct("count", "writer"))["writer"].alias("quoted"))
+        .agg(F.max(F.struct(-F.col("level"), "count", "writer"))["writer"].alias("quoted"))
     )
     before = known.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("turn").alias("previous"))
     keys = ["conv_id", "turn"]
