@@ -52,6 +52,13 @@ def test_exact_copies_compare_bytes_within_a_hash(spark, odd):
     assert exact_dedup.drop_copies(odd).count() == len(groups)
 
 
+def test_one_row_of_each_text_stays_when_ids_repeat(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (1, "b"), (None, "b"), (None, "c"), (None, "c"), (3, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for keep, wanted in (("smallest", [(1, "a"), (1, "b"), (None, "c"), (3, None)]), ("largest", [(2, "a"), (1, "b"), (None, "c"), (4, "")])):
+        assert Counter(map(tuple, exact_dedup.drop_copies(docs, keep=keep).collect())) == Counter(wanted)
+
+
 def linked(texts, n, percent):
     sets = []
     for text in texts:
@@ -238,3 +245,11 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, odd, sf001):
 
 def test_pipeline(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).where("restored").count() > 50
+
+
+def test_pipeline_with_rows_delivered_twice(spark, sf001, tmp_path):
+    docs = read_documents(spark, sf001)
+    docs.union(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    read_labels(spark, sf001).write.parquet(str(tmp_path / "labels.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").count()
+    assert rows.count() > 50 and rows.where("count > 3").count() == 0

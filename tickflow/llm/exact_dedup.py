@@ -52,9 +52,26 @@ def exact_copies(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """``docs`` without the rows whose text another row with a preferred id has."""
-    dropped = exact_copies(docs, id_col, text_col, keep).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` with exactly one row of each text, one with the preferred id.
+
+    Rows that repeat an id are no exception: of those with the same text any
+    one stays. A null id stays only where no row has another. Each task merges its copies
+    before the shuffle, as in ``exact_copies``.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
+    known = F.col(id_col).isNotNull()
+    best = {"smallest": F.min_by("row", F.struct(~F.col("known"), "id")), "largest": F.max_by("row", F.struct("known", "id"))}[keep]
+    rows = docs.select(
+        F.md5(text).alias("hash"),
+        text.alias("text"),
+        F.col(id_col).alias("id"),
+        known.alias("known"),
+        F.struct(others.alias("others"), F.col(text_col).isNotNull().alias("has_text")).alias("row"),
+    )
+    chosen = rows.groupBy("hash", "text").agg(best.alias("row"))
+    own_text = F.when(F.col("row.has_text"), F.col("text"))
+    return chosen.select(*[(own_text if c == text_col else F.col("row.others")[c]).alias(c) for c in docs.columns])
 
 
 EXACT_DOCUMENT_COPIES_SQL = """
