@@ -146,6 +146,18 @@ def test_personal_data_spans():
     assert personal_data.find_spans("9" * 50000 + "a" * 50000 + "@x 4539 1488 0343 6468") == []
 
 
+def test_account_numbers_end_before_capitals_and_digits():
+    # published sample numbers in made-up letter footers
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    for number in (german, norwegian, german.replace(" ", "")):
+        for after in ("", ".", " BIC COBADEFFXXX", " 12 May", " 2024 A 7", f" {british} BIC", " Bank", "\nBIC"):
+            text = f"IBAN {number}{after}"
+            found = [text[a:b] for k, a, b, _ in personal_data.find_spans(text) if k == "iban"]
+            assert found == [number] + [british] * (british in after)
+    wrong = "DE89 3704 0044 0532 0130 01 BIC, DE89370400440532013000X"
+    assert not [s for s in personal_data.find_spans(wrong) if s[0] == "iban"]
+
+
 def test_emails_equal_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     draw = random.Random(3)

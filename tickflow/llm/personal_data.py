@@ -20,7 +20,19 @@ _EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
+_IN_WORD = re.compile(r"[A-Za-z0-9]")
+# Characters of an account number by country; other countries' numbers may have 15 to 34.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _DIGIT = re.compile(r"[0-9]")
 
 # How sure a confirmed pattern is by itself, and words nearby that make it surer.
@@ -47,6 +59,29 @@ def mod97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, which end where their country's length says.
+
+    Capitals and digits may follow after a blank, as in "... 00 BIC ...", so the
+    pattern alone can't tell where a number ends. For a country without a known
+    length it is the last end of a word at which the check sum is right.
+    """
+    done = 0
+    while match := _IBAN.search(text, done):
+        start = match.start()
+        done = start + 4
+        length, size, ends = _IBAN_LENGTHS.get(match[0][:2]), 0, []
+        for end, letter in enumerate(match[0], start + 1):
+            size += letter != " "
+            if letter != " " and size >= 15 and length in (None, size) and not _IN_WORD.match(text, end):
+                ends.append(end)
+        for end in reversed(ends):
+            if mod97(text[start:end].replace(" ", "")):
+                yield start, end
+                done = end
+                break
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Found from the @ signs, so that long runs of letters are never scanned twice."""
     done, at = 0, text.find("@")
@@ -68,8 +103,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
 
     Offsets count code points, ``end`` is exclusive. A pattern's matches do not
     overlap; a match that its check rejects is dropped without looking for
-    another one inside it. Null and empty texts hold none. Context moves the
-    score between 0 and 1; it never removes a confirmed span.
+    another one inside it (account numbers excepted). Null and empty texts hold
+    none. Context moves the score between 0 and 1; it never removes a confirmed
+    span.
     """
     if not text:
         return []
@@ -84,7 +120,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
                 spans.append(("card", *m.span()))
         if "+" in text:
             spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(m[0])) <= 15]
-        spans += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        spans += [("iban", *span) for span in _accounts(text)]
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [(kind, start, end, _score(text, kind, start, end)) for kind, start, end in spans]
 
