@@ -223,6 +223,13 @@ def test_languages_without_letters_or_training(spark, odd):
     assert language.identify_languages(odd, None).where("lang_pred = 'und'").count() == len(TEXTS)
 
 
+def test_emoji_are_no_letters():
+    model = language.fit_languages(["the cat and the dog", "der Hund und die Katze"], ["en", "de"])
+    names, scores = model.predict(["\U0001f600 12 \U0001f44d!", "\U00020000\U00020001", "the cat \U0001f600"])
+    assert names[0] == language.UNKNOWN and scores[0] == 0
+    assert language.UNKNOWN not in names[1:]
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     rated = toxicity.document_toxicity(spark, sf01).where("held_out").join(read_labels(spark, sf01), "doc_id")
     counts = {(r.toxic, r.predicted): r["count"] for r in rated.groupBy("toxic", "predicted").count().collect()}

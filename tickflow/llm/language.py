@@ -25,7 +25,7 @@ LANDMARKS = 24  # of them, per language
 RIDGE = 1e-2
 BATCH = 256  # texts per matrix product
 _SLICE = 1 << 20  # characters hashed at a time
-_IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_IS_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def mark_grams(text: str, present: np.ndarray) -> bool:
@@ -36,7 +36,7 @@ def mark_grams(text: str, present: np.ndarray) -> bool:
     found = False
     for at in range(0, len(text), _SLICE):
         points = np.frombuffer(text[at : at + _SLICE].lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        letters = _IS_LETTER[points & 0xFFFF] | (points > 0xFFFF)
+        letters = _IS_LETTER[points]
         points = np.where(letters, points, np.uint32(32))
         keep = letters.copy()
         keep[1:] |= letters[:-1]
