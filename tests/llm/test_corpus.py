@@ -246,14 +246,30 @@ def test_quality_keeps_good_texts_and_rejects_bad_ones(spark, sf01):
 
 
 def test_rare_sequences_count_outside_the_common_table(spark, odd):
-    counts = quality.count_sequences(odd.withColumn("trusted", F.col("doc_id") % 2 == 0)).cache()
-    surprise = quality.sequence_surprise(counts)
-    whole = {r.doc_id: r.perplexity for r in quality.perplexities(odd, surprise).collect()}
-    split = {r.doc_id: r.perplexity for r in quality.perplexities(odd, surprise, 10).collect()}
+    trusted = odd.withColumn("trusted", F.col("doc_id") % 2 == 0)
+    spelling = quality.fit_spelling(trusted)
+    surprise = quality.sequence_surprise(quality.count_sequences(trusted, spelling).cache()).cache()
+    whole = {r.doc_id: r.perplexity for r in quality.perplexities(odd, spelling, surprise).collect()}
+    split = {r.doc_id: r.perplexity for r in quality.perplexities(odd, spelling, surprise, 10).collect()}
     assert whole.keys() == split.keys() and whole[0] is whole[1] is None
     assert all(whole[i] == pytest.approx(split[i], rel=1e-5) for i in whole if whole[i])
 
 
+def test_senseless_word_order_is_stranger_than_trusted_order(spark):
+    # all words begin and end alike, so that the letters around a blank tell nothing about their order
+    draw, names = random.Random(5), [f"bar{w}ner" for w in sorted(set(words(6, 200)))]
+    follows, texts = {w: draw.sample(names, 2) for w in names}, []
+    for _ in range(240):
+        texts.append([draw.choice(names)])
+        for _ in range(79):
+            texts[-1].append(draw.choice(follows[texts[-1][-1]]))
+    texts += [draw.sample(t, len(t)) for t in texts[200:]]
+    docs = documents(spark, [" ".join(t) for t in texts])
+    rated = quality.rate_quality(docs, docs.where("doc_id < 200").select("doc_id")).collect()
+    found = {r.doc_id: r.perplexity for r in rated}
+    assert all(found[i] * 1.2 < found[i + 40] for i in range(200, 240))
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, odd, sf001):
     for docs in (odd, odd.limit(0)):
         for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -1,14 +1,15 @@
-"""Quality classifier: perplexity under a Kneser-Ney n-gram model of trusted text.
+"""Quality classifier: perplexity under a Kneser-Ney model of the word pairs of trusted text.
 
-The model reads four-letter sequences (any characters; those beyond the basic
-plane count as one unknown letter). A sequence is one 64-bit number of four
-16-bit letters, so its context and its shorter ending are bit operations and
-all counts live in DataFrames, sharded by sequence.
+A pair is one 64-bit number of two 32-bit word hashes, so its words are bit
+operations and all counts live in DataFrames, sharded by pair. Words that
+trusted text lacks are spelled: a small letter model says how likely their
+letters follow each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,64 +18,164 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.shared import checkpointed, fold, read_documents, read_labels, small_batches
 
-ORDER = 4
-LETTER_BITS = 16
-UNKNOWN_LETTER = 0xFFFD
-# Tasks look up the commonest sequences in a table of at most this many rows (16 bytes each);
+START = 1  # stands before the first word; no word has this hash or 0
+# Tasks look up the commonest keys in a table of at most this many rows (16 bytes each);
 # all others are joined with their probabilities, whatever their number.
-COMMON_SEQUENCES = 1 << 20
+COMMON_SEQUENCES = 1 << 16
+FILTER_BITS = 26  # size of the bit table that spares most unknown keys the way to the join
+SPELLING_ORDER = 4
+SPELLING_BITS = 20  # letter runs of each length share so many counters
+SPELLING_WEIGHT = 2.0  # how many letters the estimate from a shorter run counts as
 KEPT_SHARE = 0.995  # quantile of trusted texts up to which others are accepted
 # So many letters of each text count as free, since a few words say little about quality.
 FREE_LETTERS = 20
 TEACHING_PARTS = 3  # one part of the trusted texts sets the limits, the others teach the model
 ENOUGH_TEXTS = 50  # a language with fewer texts to set its limit takes that of all languages if it is higher
 _SLICE = 1 << 20
+_IS_BLANK = np.array([chr(c).isspace() for c in range(0x110000)])
+_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def sequences(text: str) -> Iterator[np.ndarray]:
-    """The four-letter sequences of a text, one ending at each letter; blanks stand before the start."""
-    for at in range(0, len(text), _SLICE):
-        part = text[max(0, at - ORDER + 1) : at + _SLICE]
-        points = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        letters = np.where(points > 0xFFFF, UNKNOWN_LETTER, points).astype(np.int64)
-        if at == 0:
-            letters = np.concatenate([np.full(ORDER - 1, 32), letters])
-        n = len(letters) - ORDER + 1
-        keys = np.zeros(n, np.int64)
-        for k in range(ORDER):
-            keys = (keys << LETTER_BITS) | letters[k : k + n]
-        yield keys
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * _B
+    return values ^ (values >> np.uint64(29))
 
 
-def count_sequences(docs: DataFrame) -> DataFrame:
-    """How often each sequence occurs in all texts (``seen``) and in trusted ones (``trusted``)."""
+@dataclass
+class Words:
+    """The words of some texts in order; each word's letters end with one blank."""
+
+    letters: np.ndarray
+    starts: np.ndarray  # where each word's letters begin
+    sizes: np.ndarray  # how many letters it has
+    hashes: np.ndarray
+    before: np.ndarray  # hash of the word before it in its text
+    rows: np.ndarray  # which text it belongs to
+
+    def pairs(self) -> np.ndarray:
+        return (self.before << np.int64(32)) | self.hashes
+
+
+def split_words(texts: list[str]) -> Iterator[Words]:
+    """All words of the texts, long texts in slices. A text of blanks is one empty word, an empty one has none."""
+    group, length = [], 0
+    for row, text in enumerate(texts):
+        text = text and (text.strip() or " ")
+        if length + len(text) > _SLICE and group:
+            yield _words(group, START)
+            group, length = [], 0
+        before = START
+        while len(text) > _SLICE:
+            cut = max(text.rfind(" ", 0, _SLICE), text.rfind("\n", 0, _SLICE)) + 1 or _SLICE
+            if not text[:cut].isspace():
+                part = _words([(row, text[:cut])], before)
+                before = part.hashes[-1]
+                yield part
+            text = text[cut:]
+        if before != START:
+            yield _words([(row, text)], before)
+        elif text:
+            group.append((row, text))
+            length += len(text)
+    if group:
+        yield _words(group, START)
+
+
+def _words(group: list[tuple[int, str]], before: int) -> Words:
+    points = np.frombuffer("\n".join([*[t for _, t in group], ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    ends = np.cumsum([len(t) + 1 for _, t in group])
+    blank = _IS_BLANK[points]
+    keep = ~blank
+    keep[1:] |= ~blank[:-1]
+    keep[[e - 1 for e, (_, t) in zip(ends, group, strict=True) if t == " "]] = True
+    letters = np.where(blank, 32, points)[keep].astype(np.uint64)
+    last = np.flatnonzero(letters == 32)
+    starts = np.concatenate([[0], last[:-1] + 1])
+    sizes = last + 1 - starts
+    place = np.arange(len(letters)) - np.repeat(starts, sizes)
+    powers = np.cumprod(np.full(sizes.max(), _A))
+    sums = np.add.reduceat(_mix((letters + np.uint64(1)) * _A) * powers[place], starts)
+    hashes = np.maximum(_mix(sums) >> np.uint64(32), np.uint64(2)).astype(np.int64)
+    rows = np.searchsorted(ends, np.flatnonzero(keep)[starts], side="right")
+    previous = np.concatenate([[before], hashes[:-1]])
+    previous[1:][rows[1:] != rows[:-1]] = START
+    return Words(letters, starts, sizes, hashes, previous, np.array([r for r, _ in group])[rows])
+
+
+def _letter_runs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Sizes of the chosen words, the place of each of their letters, and counters of the runs that end there."""
+    sizes = words.sizes[chosen]
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    letters = words.letters[np.repeat(words.starts[chosen], sizes) + place]
+    run, runs = np.zeros(len(letters), np.uint64), []
+    for k in range(SPELLING_ORDER):
+        earlier = np.full(len(letters), 32, np.uint64)  # blanks stand before a word
+        earlier[k:] = np.where(place[k:] >= k, letters[: len(letters) - k], np.uint64(32))
+        run = run * _A + earlier + np.uint64(1)
+        runs.append((_mix(run) >> np.uint64(64 - SPELLING_BITS)).astype(np.int64))
+    return sizes, place, runs
+
+
+def _contexts(place: np.ndarray, runs: list[np.ndarray]) -> list[np.ndarray]:
+    """Counters of the runs that end just before each letter, by length from 1."""
+    blanks, run = [], np.zeros(1, np.uint64)
+    for _ in runs[:-1]:
+        run = run * _A + np.uint64(33)
+        blanks.append((_mix(run) >> np.uint64(64 - SPELLING_BITS)).astype(np.int64)[0])
+    return [np.where(place == 0, b, np.concatenate([[b], r[:-1]])) for b, r in zip(blanks, runs[:-1], strict=True)]
+
+
+def fit_spelling(docs: DataFrame) -> np.ndarray:
+    """How often trusted text has each run of letters (rows: lengths) and each run before a letter (further rows)."""
+    width = 1 << SPELLING_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros((2 * SPELLING_ORDER - 1) * width, np.int64)
         for batch in small_batches(batches, 0):
-            trusted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            sides = []
-            for wanted in (True, False):
-                texts = [t.as_py() for t, ok in zip(batch.column(0), trusted, strict=True) if ok == wanted]
-                keys = [k for t in texts for k in sequences(t)]
-                sides.append(np.unique(np.concatenate(keys), return_counts=True) if keys else (np.empty(0, np.int64),) * 2)
-            for (keys, counts), wanted in zip(sides, (True, False), strict=True):
-                zeros = np.zeros(len(keys), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(counts), pa.array(counts if wanted else zeros)], ["key", "seen", "trusted"]
-                )
+            for words in split_words(batch.column(0).to_pylist()):
+                _, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
+                sizes, place, runs = _letter_runs(words, first)
+                weights = np.repeat(times, sizes)
+                for k, run in enumerate([*runs, *_contexts(place, runs)]):
+                    tally[k * width : (k + 1) * width] += np.bincount(run, weights, width).astype(np.int64)
+        at = np.flatnonzero(tally)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(tally[at])], ["at", "n"])
+
+    rows = _trusted_texts(docs).mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    spelling = np.zeros((2 * SPELLING_ORDER - 1) * width, np.float32)
+    spelling[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy()
+    return spelling.reshape(-1, width)
+
 
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    counts = rows.mapInArrow(count, "key bigint, seen bigint, trusted bigint")
-    return counts.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("trusted").alias("trusted"))
+def _spelled(words: Words, spelling: np.ndarray) -> np.ndarray:
+    """Negative log probability of the letters of each word; equal words are spelled once."""
+    _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+    sizes, place, runs = _letter_runs(words, first)
+    p = np.full(len(place), 1 / (1 << 16))
+    totals = [spelling[0].sum(dtype=np.float64), *[spelling[SPELLING_ORDER + k][c] for k, c in enumerate(_contexts(place, runs))]]
+    for counts, run, total in zip(spelling[:SPELLING_ORDER], runs, totals, strict=True):
+        p = (np.minimum(counts[run], total) + SPELLING_WEIGHT * p) / (total + SPELLING_WEIGHT)
+    return np.add.reduceat(-np.log(p), np.cumsum(sizes) - sizes)[same]
 
 
-def _ending(key: Column, letters: int) -> Column:
-    return key.bitwiseAND(F.lit((1 << LETTER_BITS * letters) - 1)) if letters < ORDER else key
+def _trusted_texts(docs: DataFrame) -> DataFrame:
+    return docs.where("trusted").select(F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _context(key: Column, letters: int) -> Column:
-    """All but the last letter of a sequence of so many letters."""
-    return F.shiftrightunsigned(_ending(key, letters), LETTER_BITS)
+def count_sequences(docs: DataFrame, spelling: np.ndarray) -> DataFrame:
+    """How often (``n``) each word pair occurs in trusted text, and what spelling its second word costs."""
+    held = docs.sparkSession.sparkContext.broadcast(spelling)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 0, 16 << 20):
+            parts = [(w.pairs(), _spelled(w, held.value)) for w in split_words(batch.column(0).to_pylist())]
+            if parts:
+                keys, first, counts = np.unique(np.concatenate([k for k, _ in parts]), return_index=True, return_counts=True)
+                costs = np.concatenate([c for _, c in parts])[first].astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts), pa.array(costs)], ["key", "n", "spelled"])
+
+    counts = _trusted_texts(docs).mapInArrow(count, "key bigint, n bigint, spelled float")
+    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -86,87 +187,110 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.1), k - 0.1) for k, d in enumerate(wanted, 1)]
 
 
+def _taken(discounts: list[float]) -> Column:
+    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+
+
 def sequence_surprise(counts: DataFrame) -> DataFrame:
-    """``key``, ``seen`` and ``surprise`` (negative log probability) of every sequence of the corpus.
+    """What knowing a ``key`` adds to the cost (negative log probability) of a text that only spells its words.
 
-    Interpolated modified Kneser-Ney: full sequences count how often trusted
-    text has them, shorter endings count the different letters before them.
-    Counts are joined shard by shard, from the shortest ending to the longest.
+    Interpolated modified Kneser-Ney: pairs count how often trusted text has
+    them, words count the different words before them, and unknown words share
+    what was taken from the known ones by their spelling. Costs add up over
+    keys of four kinds: 0 for any word, a word alone (upper half 0), the word
+    before another (lower half 0), and the pair of both. ``seen`` is how often
+    trusted text has the key. Counts are joined shard by shard.
     """
-    levels = {ORDER: checkpointed(counts.where("trusted > 0").select("key", F.col("trusted").alias("n")))}
-    for letters in range(ORDER - 1, 0, -1):
-        longer = levels[letters + 1]
-        levels[letters] = longer.groupBy(_ending(F.col("key"), letters).alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    scored = counts.select("key", "seen").withColumn("p", F.lit(1.0 / (1 << LETTER_BITS)))
-    for letters in range(1, ORDER + 1):
-        level = levels[letters]
-        d1, d2, d3 = _discounts(level)
-        taken = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        level = level.withColumn("taken", taken)
-        contexts = level.groupBy(_context(F.col("key"), letters).alias("context")).agg(
-            F.sum("n").alias("total"), F.sum("taken").alias("free")
-        )
-        level = level.select(F.col("key").alias("ending"), (F.col("n") - F.col("taken")).alias("sure"))
-        scored = (
-            scored.withColumns({"ending": _ending(F.col("key"), letters), "context": _context(F.col("key"), letters)})
-            .join(level, "ending", "left")
-            .join(contexts, "context", "left")
-            .withColumn(
-                "p",
-                F.when(F.col("total").isNull(), F.col("p")).otherwise(
-                    (F.coalesce("sure", F.lit(0.0)) + F.col("free") * F.col("p")) / F.col("total")
-                ),
-            )
-            .select("key", "seen", "p")
-        )
-    return scored.select("key", "seen", (-F.log("p")).alias("surprise"))
+    word, before = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("key", 32)
+    pairs = counts.select("key", "n", "spelled", word.alias("word"), before.alias("before"))
+    pairs = pairs.withColumn("taken", _taken(_discounts(counts)))
+    words = checkpointed(
+        pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("n").alias("seen"), F.max("spelled").alias("spelled"))
+    )
+    words = words.withColumn("taken", _taken(_discounts(words)))
+    sums = words.agg(F.sum("n"), F.sum("taken")).first()
+    total, shared = sums[0] or 1, (sums[1] or 1.0) / (sums[0] or 1)
+    words = words.withColumn("p", (F.col("n") - F.col("taken")) / total + shared * F.exp(-F.col("spelled")))
+    contexts = checkpointed(pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum("taken").alias("free")))
+    shorter = F.col("free") / F.col("total") * F.col("p")
+    known = (
+        pairs.select("key", "n", "taken", "word", "before")
+        .join(words.select("word", "p"), "word")
+        .join(contexts, "before")
+        .select("key", F.col("n").alias("seen"), F.ln(shorter / ((F.col("n") - F.col("taken")) / F.col("total") + shorter)).alias("surprise"))
+    )
+    alone = words.select(F.col("word").alias("key"), "seen", (F.log(F.lit(shared)) - F.col("spelled") - F.log("p")).alias("surprise"))
+    leading = contexts.select(F.shiftleft("before", 32).alias("key"), F.col("total").alias("seen"), F.log(F.col("total") / F.col("free")).alias("surprise"))
+    any_word = counts.sparkSession.range(1).select(F.col("id").alias("key"), F.lit(1 << 62).alias("seen"), F.lit(-float(np.log(shared))).alias("surprise"))
+    return known.union(alone).union(leading).union(any_word)
+
+
+def _known_bits(surprise: DataFrame) -> np.ndarray:
+    """A bit table in which the place of every known key is set."""
+    place = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 35)).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    rows = (
+        surprise.select(place.alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+        .toPandas()
+    )
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return bits
 
 
-def perplexities(docs: DataFrame, surprise: DataFrame, common_sequences: int = COMMON_SEQUENCES) -> DataFrame:
-    """``doc_id``, ``perplexity`` and ``size`` (letters) of every row's whole text; an empty one has a null perplexity.
+def _maybe_known(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = (keys ^ (keys.view(np.uint64) >> np.uint64(35)).view(np.int64)) & ((1 << FILTER_BITS) - 1)
+    return (bits[place >> 6] >> (place & 63)) & 1 == 1
 
-    Texts add up their sequences where they lie. Only sequences outside the
-    bounded table of common ones travel, once per text, to the shard that
-    knows their probability.
+
+def perplexities(
+    docs: DataFrame, spelling: np.ndarray, surprise: DataFrame, common_sequences: int = COMMON_SEQUENCES
+) -> DataFrame:
+    """``doc_id``, ``perplexity`` (per letter) and ``size`` (letters) of every row's whole text; an empty one has a null perplexity.
+
+    Texts are spelled where they lie. Keys outside the bounded table of common
+    ones travel to the shard that knows their probability, unless the bit table
+    shows that no shard does.
     """
     common = surprise.orderBy(F.desc("seen"), "key").limit(common_sequences).select("key", "surprise")
     table = common.toPandas().sort_values("key")
-    held = docs.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["surprise"].to_numpy(np.float32)))
+    held = docs.sparkSession.sparkContext.broadcast(
+        (spelling, _known_bits(surprise), table["key"].to_numpy(np.int64), table["surprise"].to_numpy(np.float64))
+    )
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, costs = held.value
-        for batch in batches:
-            ids, sums, sizes, others, times = batch.column(0), [], [], [], []
-            for text in batch.column(1):
-                total, size, rest = 0.0, 0, []
-                for keys in sequences(text.as_py()):
-                    at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-                    found = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-                    total += float(costs[at[found]].sum(dtype=np.float64))
-                    size += len(keys)
-                    rest.append(keys[~found])
-                keys, counts = np.unique(np.concatenate(rest), return_counts=True) if rest else ([], [])
-                sums.append(total)
-                sizes.append(size)
-                others.append(keys)
-                times.append(counts)
-            lists = pa.list_(pa.int64())
+        spelling, bits, known, costs = held.value
+        for batch in small_batches(batches, 1):
+            n = batch.num_rows
+            sums, sizes, others, owners = np.zeros(n), np.zeros(n, np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for words in split_words(batch.column(1).to_pylist()):
+                sums += np.bincount(words.rows, _spelled(words, spelling), n)
+                sizes += np.bincount(words.rows, words.sizes, n).astype(np.int64)
+                for keys in (np.zeros_like(words.hashes), words.hashes, words.before << np.int64(32), words.pairs()):
+                    maybe = _maybe_known(keys, bits)
+                    keys, rows = keys[maybe], words.rows[maybe]
+                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    found = known[at] == keys
+                    sums += np.bincount(rows[found], costs[at[found]], n)
+                    others.append(keys[~found])
+                    owners.append(rows[~found])
+            owner = np.concatenate(owners)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
+            rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(others)[np.argsort(owner, kind="stable")]))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sums, pa.float64()), pa.array(sizes, pa.int64()), pa.array(others, lists), pa.array(times, lists)],
-                ["doc_id", "total", "size", "others", "times"],
+                [batch.column(0), pa.array(sums), pa.array(sizes), rest], ["doc_id", "total", "size", "others"]
             )
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    kind = "doc_id bigint, total double, size bigint, others array<bigint>, times array<bigint>"
     # one row per text with its own number, so that rows that repeat an id stay apart
-    added = checkpointed(rows.mapInArrow(add_up, kind).withColumn("row", F.monotonically_increasing_id()))
+    added = rows.mapInArrow(add_up, "doc_id bigint, total double, size bigint, others array<bigint>")
+    added = checkpointed(added.withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        added.where(F.size("others") > 0)
-        .select("row", F.explode(F.arrays_zip("others", "times")).alias("other"))
-        .select("row", F.col("other.others").alias("key"), F.col("other.times").alias("n"))
-        .join(surprise, "key")
+        added.select("row", F.explode("others").alias("key"))
+        .join(surprise.select("key", "surprise"), "key")
         .groupBy("row")
-        .agg(F.sum(F.col("n") * F.col("surprise")).alias("more"))
+        .agg(F.sum("surprise").alias("more"))
     )
     total = F.col("total") + F.coalesce("more", F.lit(0.0))
     return added.join(rare, "row", "left").select(
@@ -190,8 +314,9 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     trusted = trusted.select("doc_id", teaches.alias("trusted")).distinct()
     # labels grow with the corpus, so they are joined by shards and never broadcast
     texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left")
-    counts = checkpointed(count_sequences(texts))
-    rated = perplexities(docs, checkpointed(sequence_surprise(counts)))
+    spelling = fit_spelling(texts)
+    counts = checkpointed(count_sequences(texts, spelling))
+    rated = perplexities(docs, spelling, checkpointed(sequence_surprise(counts)))
     facts = docs.select("doc_id", "lang").dropDuplicates(["doc_id"]).join(trusted, "doc_id", "left")
     strangeness = F.ln("perplexity") * F.col("size") / (F.col("size") + FREE_LETTERS)
     rated = checkpointed(rated.withColumn("strangeness", strangeness).join(facts, "doc_id", "left"))
