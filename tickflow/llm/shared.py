@@ -22,6 +22,10 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder and read back.
 
