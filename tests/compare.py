@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["trade_log", "trade_ticks", "feed_frames", "metric_entries", "clock_probes", "feed_polls"]
+TABLES = ["trade_log", "trade_ticks", "feed_frames", "metric_entries", "clock_probes", "feed_polls", "documents"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
