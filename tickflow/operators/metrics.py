@@ -9,19 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.market import candle_trend, vwap
+from tickflow.functions.market import candle_trend
+from tickflow.functions.sums import exact_sum, total
 from tickflow.operators.windows import candle_stats, sliding_by_panes, sliding_stats, windowed, with_event_ts
 from tickflow.schemas import SLIDE_MS, WINDOW_MS
 
 
 def cumulative_metrics(trades: DataFrame) -> DataFrame:
-    """Running totals per symbol: volume, non-null trade ids, VWAP and newest event time."""
-    return trades.groupBy("symbol").agg(
-        F.sum("quantity").alias("volume"),
+    """Running totals per symbol: volume, non-null trade ids, VWAP and newest event time.
+
+    Sums are exact, so the same trades give the same digits in any order, batches or restarts.
+    """
+    price, quantity = F.col("price"), F.col("quantity")
+    totals = trades.groupBy("symbol").agg(
+        *exact_sum("volume", quantity),
+        *exact_sum("value", price * quantity),
         F.count("trade_id").alias("trade_count"),
-        vwap(F.col("price"), F.col("quantity")).alias("global_vwap"),
         F.max("event_time").alias("event_time"),
     )
+    return totals.select(
+        "symbol",
+        total("volume").alias("volume"),
+        "trade_count",
+        F.try_divide(total("value"), total("volume")).alias("global_vwap"),
+        "event_time",
+    )
 
 
 def sliding_metrics(trades: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:

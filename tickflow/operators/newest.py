@@ -2,7 +2,8 @@
 
 Trades are read once, into five-second panes. A window is a whole number of
 panes, so totals, the watermark and both windows follow from the panes, and
-only the panes of a symbol's two newest closed windows are combined.
+only the panes of a symbol's two newest closed windows are combined. Volumes and
+traded values are added exactly, so that a rerun gives the same digits.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.market import trade_order
+from tickflow.functions.sums import exact_sum, merged_sum, total
 from tickflow.functions.time import floor_ms, instant_ms
 from tickflow.schemas import SLIDE_MS, WINDOW_MS
 
@@ -23,8 +25,8 @@ def pane_summaries(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol", floor_ms(event, SLIDE_MS).alias("pane")).agg(
         F.count(F.lit(1)).alias("trades"),
         F.count("trade_id").alias("ids"),
-        F.sum(quantity).alias("volume"),
-        F.sum(price * quantity).alias("value"),
+        *exact_sum("volume", quantity),
+        *exact_sum("value", price * quantity),
         F.max("event_time").alias("event_time"),
         F.max(event).alias("instant"),
         F.min(price).alias("low"),
@@ -51,19 +53,22 @@ def newest_closed(panes: DataFrame, delay_ms: int) -> DataFrame:
     pane = F.col("pane")
     named = panes.where(F.col("symbol").isNotNull())
     totals = named.groupBy("symbol").agg(
-        F.sum("volume").alias("volume"),
+        *merged_sum("volume"),
+        *merged_sum("value"),
         F.sum("ids").alias("trade_count"),
-        F.try_divide(F.sum("value"), F.sum("volume")).alias("global_vwap"),
         F.max("event_time").alias("event_time"),
         F.max(F.when(pane < slid, pane)).alias("_slid"),
         F.max(F.when(pane < turned, pane)).alias("_turned"),
     )
-    totals = totals.withColumns(
-        {
-            "_sliding_end": F.when(F.col("_slid").isNotNull(), F.least(F.col("_slid") + F.lit(WINDOW_MS), slid)),
-            "_candle_end": floor_ms(F.col("_turned"), WINDOW_MS) + F.lit(WINDOW_MS),
-        }
-    ).drop("_slid", "_turned")
+    totals = totals.select(
+        "symbol",
+        total("volume").alias("volume"),
+        "trade_count",
+        F.try_divide(total("value"), total("volume")).alias("global_vwap"),
+        "event_time",
+        F.when(F.col("_slid").isNotNull(), F.least(F.col("_slid") + F.lit(WINDOW_MS), slid)).alias("_sliding_end"),
+        (floor_ms(F.col("_turned"), WINDOW_MS) + F.lit(WINDOW_MS)).alias("_candle_end"),
+    )
 
     def ending(end: str):
         return F.coalesce((pane >= F.col(end) - F.lit(WINDOW_MS)) & (pane < F.col(end)), F.lit(False))
@@ -82,15 +87,27 @@ def newest_closed(panes: DataFrame, delay_ms: int) -> DataFrame:
     spread = F.sum(slide(F.col("deviation") + count * F.pow(mean - F.col("_center"), 2)))
     trades = F.sum(slide(count))
     windows = near.groupBy("symbol").agg(
-        F.try_divide(F.sum(slide(F.col("value"))), F.sum(slide(F.col("volume")))).alias("vwap_1m"),
-        F.sum(slide(F.col("volume"))).alias("volume_1m"),
+        *merged_sum("slid_value", "value", F.col("_in_slide")),
+        *merged_sum("slid_volume", "volume", F.col("_in_slide")),
+        *merged_sum("turned_volume", "volume", F.col("_in_candle")),
         F.when(trades > 1, F.sqrt(spread / (trades - 1))).when(trades == 1, F.lit(0.0)).alias("volatility_1m"),
         (F.max(slide(F.col("high"))) - F.min(slide(F.col("low")))).alias("spread_1m"),
         F.min_by("open", candle(F.col("first"))).alias("open_1m"),
         F.max(candle(F.col("high"))).alias("high_1m"),
         F.min(candle(F.col("low"))).alias("low_1m"),
         F.max_by("close", candle(F.col("last"))).alias("close_1m"),
-        F.sum(candle(F.col("volume"))).alias("volume_1m_tumble"),
+    )
+    windows = windows.select(
+        "symbol",
+        F.try_divide(total("slid_value"), total("slid_volume")).alias("vwap_1m"),
+        total("slid_volume").alias("volume_1m"),
+        "volatility_1m",
+        "spread_1m",
+        "open_1m",
+        "high_1m",
+        "low_1m",
+        "close_1m",
+        total("turned_volume").alias("volume_1m_tumble"),
     )
     return (
         totals.join(windows, "symbol", "left")

@@ -14,9 +14,10 @@ from tickflow.plans.health import CLOCK_OFFSETS_SQL, IDLE_PERIODS_SQL
 from tickflow.plans.log import LOG_DECODED_SQL
 from tickflow.schemas import CUMULATIVE_FIELDS, KEY_SUFFIX
 from tickflow.sources import feed
+from tickflow.sources.metric_levels import read_entries
 from tickflow.sources.publish import encode_records
 from tickflow.sources.sinks import append_new, ensure_checkpoint_dir, job_output
-from tickflow.sources.tables import read_entries, read_table
+from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import decode_log, log_trades
 
 

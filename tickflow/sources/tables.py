@@ -16,11 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_entries(spark: SparkSession, store_dir: str) -> DataFrame:
-    """All writes of a metric store, whichever of the jobs made it and in whatever folders below it."""
-    return spark.read.schema(TABLE_SCHEMAS["metric_entries"]).option("recursiveFileLookup", True).parquet(store_dir)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder in whatever file system it names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +23,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder at ``path``, in whatever file system it names; none when there is no such folder."""
+    if not is_folder(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().getName() for status in files.listStatus(target)]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of the files of one table as they land under ``data_dir``.
 

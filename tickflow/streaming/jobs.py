@@ -27,12 +27,13 @@ from tickflow.plans.log import LOG_DECODED_SQL
 from tickflow.plans.metric_store import AGGREGATE_COLUMNS, AGGREGATE_METRICS_SQL, FAMILY_KINDS, newest_closed_sql
 from tickflow.functions.market import candle_trend, latency_band
 from tickflow.functions.text import parse_double, parse_long
-from tickflow.schemas import CANDLE_FIELDS, METRIC_ENTRIES_SCHEMA, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
+from tickflow.schemas import CANDLE_FIELDS, METRIC_FIELDS, SLIDING_FIELDS, WATERMARK_DELAY_MS
 from tickflow.sources import feed
 from tickflow.sources.publish import encode_records, kafka_options, kafka_source_options
+from tickflow.sources.metric_levels import read_entries
 from tickflow.sources.redis_sink import write_hashes
-from tickflow.sources.sinks import job_output, read_if_exists, read_output
-from tickflow.sources.tables import read_entries, read_table, stream_table
+from tickflow.sources.sinks import job_output, read_output
+from tickflow.sources.tables import read_table, stream_table
 from tickflow.sources.trade_log import log_trades
 from tickflow.streaming import session_state
 from tickflow.streaming.runner import await_all, start, write_batch
@@ -126,11 +127,13 @@ def first_version(spark: SparkSession, store_dir: str, checkpoint: str) -> int:
     checkpoint thus still writes the newest versions, though batch ids begin at 0 again.
     """
     path, schema = f"{checkpoint}/first_version", "first_version bigint"
-    if read_if_exists(spark, path, schema) is None:
-        stored = read_if_exists(spark, store_dir, METRIC_ENTRIES_SCHEMA, nested=True)
-        newest = None if stored is None else stored.agg(F.max("version")).first()[0]
-        spark.createDataFrame([(0 if newest is None else newest + 1,)], schema).write.parquet(path)
-    return spark.read.schema(schema).parquet(path).first()[0]
+    saved = read_output(spark, path, schema).first()
+    if saved is None:  # not begun, or broken off before the number was written
+        newest = read_entries(spark, store_dir).agg(F.max("version")).first()[0]
+        saved = spark.createDataFrame([(0 if newest is None else newest + 1,)], schema)
+        saved.write.mode("overwrite").parquet(path)
+        saved = saved.first()
+    return saved.first_version
 
 
 def start_metric_store(spark: SparkSession, make_stream, store_dir: str, checkpoint: str | None = None, **trigger):
