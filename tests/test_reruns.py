@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.json import parse_object
 from tickflow.functions.text import grouped
-from tickflow.plans import feed, metric_store
+from tickflow.plans import archive, feed, metric_store
 from tickflow.schemas import TABLE_SCHEMAS
 from tickflow.sources.tables import table_path
 from tickflow.streaming import jobs
@@ -86,3 +86,13 @@ def test_time_beyond_any_instant_counts_in_totals_only(spark, scratch_dir):
     write_log(spark, scratch_dir, [("AAA", START, 10.0, 2.0), ("AAA", START * 1_000_000, 10.0, 1.0), ("AAA", START + 90_000, 1.0, 1.0)])
     row = metric_store.aggregate_metrics(spark, scratch_dir, f"{scratch_dir}/store").first()
     assert (row.volume, row.volume_1m_tumble) == (4.0, 2.0)
+
+
+def test_curated_archive_is_replaced_as_a_whole(spark, scratch_dir):
+    # made-up archives: the second one lacks the first day of the other
+    kept = ("AAA", START + 86_400_000)
+    for case, trades in enumerate([[("AAA", START), kept], [kept], []]):
+        rows = [(event_time, symbol, 1, 2.0, 3.0, event_time, True) for symbol, event_time in trades]
+        spark.createDataFrame(rows, TABLE_SCHEMAS["trade_ticks"]).write.parquet(table_path(f"{scratch_dir}/{case}", "trade_ticks"))
+        stored = archive.curate_archive(spark, f"{scratch_dir}/{case}", f"{scratch_dir}/out")
+        assert sorted(r.event_time for r in stored.collect()) == [event_time for _, event_time in trades]

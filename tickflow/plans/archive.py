@@ -17,7 +17,7 @@ from tickflow.operators import candles as candle_ops
 from tickflow.operators import flow, metrics, sequences
 from tickflow.operators.windows import candle_stats, closed, final_watermark, sliding_by_panes, windowed, with_event_ts
 from tickflow.schemas import TRADE_FIELDS, WATERMARK_DELAY_MS
-from tickflow.sources.sinks import job_output, overwrite_partitions, read_output
+from tickflow.sources.sinks import job_output, overwrite_partitions, read_output, read_release, write_release
 from tickflow.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -305,8 +305,9 @@ def backfill_candle_history(spark: SparkSession, data_dir: str, out_dir: str | N
     A rerun replaces exactly the days it covers (dynamic partition overwrite).
     """
     out_dir = out_dir or job_output(spark, "candle_history", data_dir)
-    overwrite_partitions(candle_history(_ticks(spark, data_dir)), out_dir, ["day"])
-    stored = spark.read.parquet(out_dir)
+    history = candle_history(_ticks(spark, data_dir))
+    overwrite_partitions(history, out_dir, ["day"])
+    stored = read_output(spark, out_dir, history.schema)
     return stored.select(
         "symbol", "window_start", "window_end", "open", "high", "low", "close", "volume", "trade_count", "trend", "day"
     )
@@ -374,11 +375,11 @@ def curated(ticks: DataFrame) -> DataFrame:
 
 
 def curate_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned archive by UTC day and return it; a rerun replaces the days it covers."""
+    """Write the cleaned archive by UTC day and return it; a rerun replaces the whole table."""
     out_dir = out_dir or job_output(spark, "curated_archive", data_dir)
     table = curated(_ticks(spark, data_dir)).withColumn("day", utc_day(F.col("event_time")))
-    overwrite_partitions(table, out_dir, ["day"])
-    return read_output(spark, out_dir, table.schema).drop("day")
+    write_release(spark, table, out_dir, ["day"])
+    return read_release(spark, out_dir, table.schema).drop("day")
 
 
 CURATE_ARCHIVE_SQL = """

@@ -9,15 +9,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.functions.market import candle_trend
 from tickflow.functions.time import hour_start, utc_day
 from tickflow.operators import sequences
 from tickflow.operators.watermark import record_watermarks
 from tickflow.operators.windows import candle_stats, windowed, with_event_ts
-from tickflow.schemas import TRADE_FIELDS, WATERMARK_DELAY_MS
+from tickflow.schemas import TRADE_FIELDS, TRADE_LOG_SCHEMA, TRADE_SCHEMA, WATERMARK_DELAY_MS
 from tickflow.sources.publish import encode_records, trade_json
-from tickflow.sources.sinks import append_new, ensure_checkpoint_dir, job_output, overwrite_partitions, read_if_exists
+from tickflow.sources.sinks import append_new, ensure_checkpoint_dir, job_output, overwrite_partitions, read_if_exists, read_output
 from tickflow.sources.tables import read_table
 from tickflow.sources.trade_log import LOG_POSITION, decode_log, log_trades
 
@@ -66,7 +67,7 @@ def dedup_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or job_output(spark, "dedup_trades", data_dir)
     table = deduplicated(_log(spark, data_dir)).withColumn("day", utc_day(F.col("event_time")))
     overwrite_partitions(table, out_dir, ["day"])
-    return spark.read.parquet(out_dir).drop("day")
+    return read_output(spark, out_dir, table.schema).drop("day")
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,7 @@ def log_offsets_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "event_time", "symbol", "trade_id", "price", "quantity", "trade_time", "is_buyer_maker"]
+LANDED_SCHEMA = T.StructType([f for c in LANDED_COLUMNS for f in [*TRADE_LOG_SCHEMA, *TRADE_SCHEMA] if f.name == c])
 
 
 def land(spark: SparkSession, log: DataFrame, table_dir: str, quarantine_dir: str) -> None:
@@ -141,7 +143,7 @@ def land_trades(spark: SparkSession, data_dir: str, table_dir: str | None = None
     table_dir = table_dir or job_output(spark, "landed_trades", data_dir)
     quarantine_dir = quarantine_dir or job_output(spark, "landed_quarantine", data_dir)
     land(spark, _log(spark, data_dir), table_dir, quarantine_dir)
-    return spark.read.parquet(table_dir).select(*LANDED_COLUMNS)
+    return read_output(spark, table_dir, LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 def republish_records(ticks: DataFrame) -> DataFrame:

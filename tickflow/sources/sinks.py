@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.sources.tables import list_folder
+
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
@@ -89,6 +91,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
+def _releases(spark: SparkSession, path: str) -> list[str]:
+    """Names of all releases begun at ``path``, oldest first."""
+    return sorted(name for name in list_folder(spark, path) if name.startswith("release="))
+
+
+def write_release(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` as a new release of the table at ``path``, which replaces the one before as a whole.
+
+    Readers see the old release until the new one is complete. Old ones stay for storage rules to remove.
+    """
+    begun = _releases(spark, path)
+    number = int(begun[-1].removeprefix("release=")) + 1 if begun else 1
+    df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(f"{path}/release={number:09d}")
+
+
+def read_release(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest complete release of the table at ``path``; no rows if there is none."""
+    complete = [name for name in _releases(spark, path) if "_SUCCESS" in list_folder(spark, f"{path}/{name}")]
+    return read_output(spark, f"{path}/{complete[-1]}" if complete else path, schema)
+
+
 def append_new(
     spark: SparkSession, df: DataFrame, path: str, key_cols: list[str], partition_cols: list[str] | None = None
 ) -> None:
