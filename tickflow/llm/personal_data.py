@@ -112,7 +112,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     spans = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         spans += [
-            ("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.groups())
+            ("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (g.lstrip("0") for g in m.groups()))
         ]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -142,7 +142,11 @@ _ARROW_SPANS = pa.list_(
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id of every row with the ``spans`` of personal data in its whole text."""
+    """The id of every row with the ``spans`` of personal data in its whole text.
+
+    Null and empty texts have none. Repeated rows each give a row, other
+    columns are ignored, and an empty table gives an empty result.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +162,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Counts, places and scores of personal data in every document; one score for each span."""
     found = personal_data(read_documents(spark, data_dir))
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
@@ -169,5 +173,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "iban")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda s: s["score"]).alias("scores"),
         count("iban").alias("n_iban"),
     )

@@ -27,6 +27,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 _ROWS = 1 << 12  # words searched together
 _UNKNOWN_PENALTY = 10.0
+# What every piece costs besides its rank. Byte-pair merging ends with few, long pieces; with this cost
+# most words get the same pieces from the search.
+_PIECE_COST = 8.0
 
 
 @dataclass
@@ -61,8 +64,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a model file with byte fallback.
 
     A byte-pair model stores merge ranks instead of log probabilities. By
-    Zipf's law a piece of rank r has a probability of about 1 / r, so such
-    ranks are scored as -log(r).
+    Zipf's law a piece of rank r has a probability in proportion to 1 / r, so such
+    ranks are scored as -log(r) less a constant.
     """
     model = SentencePieceProcessor(model_file=model_file)
     hashes, ids, scores, spelled, byte_ids = [], [], [], [], np.full(256, -1, np.int64)
@@ -85,7 +88,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
                     value = value * _BASE + letter + np.uint64(1)
                 hashes.append(value)
                 ids.append(i)
-                scores.append(-np.log(2.0 - stored[i]) if ranked else stored[i])
+                scores.append(-np.log(2.0 - stored[i]) - _PIECE_COST if ranked else stored[i])
                 spelled.append(text.encode())
     if (byte_ids < 0).any():
         raise ValueError("the vocabulary lacks byte pieces")
@@ -146,14 +149,18 @@ def _search(letters: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np
 
 def encode(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
     """Piece ids of whole texts. A blank is put before each, as decoding expects; null stays null."""
-    separator = next(s for s in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, s)).as_py())
     spaced = pc.binary_join_element_wise(pa.scalar(""), pc.fill_null(texts, ""), " ")
-    if pc.any(pc.match_substring(spaced, "  ")).as_py():  # blanks in a row belong to the word after them
-        marked = pc.replace_substring_regex(spaced, "([^ ]) ", rf"\1{separator} ")
-    else:
-        marked = pc.replace_substring(spaced, " ", f"{separator} ")
-    lists = pc.split_pattern(marked, separator)
-    flat = lists.flatten().dictionary_encode()
+    offsets = np.frombuffer(spaced.buffers()[1], np.int32)[spaced.offset : spaced.offset + len(spaced) + 1]
+    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)
+    # a word begins with each text and at each blank after another letter; blanks in a row belong to the word after them
+    begins = data == 32
+    begins[1:] &= data[:-1] != 32
+    begins[: offsets[0]] = begins[offsets[-1] :] = False
+    begins[offsets[:-1]] = True
+    starts = np.flatnonzero(begins)
+    word_ends = np.append(starts, offsets[-1]).astype(np.int32)
+    flat = pa.StringArray.from_buffers(len(starts), pa.py_buffer(word_ends), pa.py_buffer(data)).dictionary_encode()
+    in_text = np.searchsorted(starts, offsets)
     words, codes = flat.dictionary, flat.indices.to_numpy(zero_copy_only=False)
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     letters = _letters("".join(words.to_pylist()))
@@ -175,7 +182,7 @@ def encode(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
     pool = np.concatenate(pools).astype(np.int32) if pools else np.empty(0, np.int32)
     tokens = pool[_ragged(first[codes], size[codes])]
     ends = np.concatenate([[0], np.cumsum(size[codes])])
-    bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()].astype(np.int32)
+    bounds = ends[in_text].astype(np.int32)
     empty = np.asarray(pc.equal(pc.fill_null(texts, ""), ""))
     if empty.any():  # an empty text has no pieces, not even the blank before it
         kept = np.repeat(~empty, np.diff(bounds))
@@ -218,7 +225,9 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "
     """Piece ids of every row's whole text, proven by decoding them again.
 
     Returns the id, ``pieces``, ``n_pieces`` and ``restored`` (the pieces decode
-    to exactly this text). A null text has null in all three. The model file
+    to exactly this text). A null text has null in all three, and an empty one has no
+    pieces. Repeated rows each give a row, other columns are ignored, and an empty
+    table gives an empty result. The model file
     (default: in the folder that TOKENIZER_DIR names) is read once, here.
     """
     vocabulary = load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))

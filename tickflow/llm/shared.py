@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickflow.sources.sinks import ensure_checkpoint_dir
 
 SAMPLE_SLICES = 256
 
@@ -29,13 +29,10 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder and read back.
 
-    Executors may be lost afterwards without recomputing ``df``. Only a session
-    that names no folder (``spark.checkpoint.dir``) gets a scratch one.
+    Executors may be lost afterwards without recomputing ``df``. A cluster's
+    session has to name the folder (``spark.checkpoint.dir``).
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        named = context.getConf().get("spark.checkpoint.dir")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tickflow-checkpoints-"))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 

@@ -126,14 +126,18 @@ def rate_toxicity(docs: DataFrame, train: pd.DataFrame) -> DataFrame:
 
     ``train`` has ``text`` and ``label`` (0 or 1) of a bounded sample, plus a
     ``weight`` per row that restores the classes' true shares. Null and empty
-    texts are rated like a text without words. With a single class to learn
-    from, every text scores that class.
+    texts are rated like a text without words. Repeated rows each give a row,
+    other columns are ignored, and an empty table gives an empty result. With
+    fewer than ``PARTS`` texts of a class there is nothing to learn from, and
+    every text scores the toxic share of the sample.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    if train["label"].nunique() < 2:
-        return rows.select("doc_id", F.lit(float(train["label"].max()) if len(train) else 0.0).alias("score"))
+    counts = train["label"].value_counts()
+    if min(counts.get(0, 0), counts.get(1, 0)) < PARTS:
+        share = np.average(train["label"], weights=train["weight"]) if len(train) else 0.0
+        return rows.select("doc_id", F.lit(float(share)).alias("score"))
     texts, labels = train["text"].to_numpy(), train["label"].astype(int).to_numpy()
-    part = np.arange(len(train)) % PARTS
+    part = (train.groupby("label").cumcount() % PARTS).to_numpy()  # every part has texts of both classes
     inputs = np.empty((len(train), len(FEATURES)))
     learnt = [Mass() for _ in range(PARTS)]
     for text, label, k in zip(texts, labels, part, strict=True):
@@ -170,7 +174,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), fold(F.col("doc_id"), 3) == 1
     labels = read_labels(spark, data_dir).where(F.col("toxic").isNotNull() & ~held_out).select("doc_id", "toxic")
     shares = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    train = labelled_sample(docs.join(labels, "doc_id"), "toxic", TRAINING_ROWS).orderBy(F.xxhash64("doc_id")).toPandas()
+    train = labelled_sample(docs.select("doc_id", "text").join(labels, "doc_id"), "toxic", TRAINING_ROWS).orderBy(F.xxhash64("doc_id")).toPandas()
     train = train.rename(columns={"toxic": "label"})
     train["weight"] = train["label"].map(lambda c: float(shares[c])) / train.groupby("label")["label"].transform("size")
     return rate_toxicity(docs, train).select(
