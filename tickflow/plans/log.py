@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tickflow.functions.market import candle_trend
 from tickflow.functions.time import hour_start, utc_day
 from tickflow.operators import sequences
+from tickflow.operators.benchmarks import with_benchmark
 from tickflow.operators.watermark import record_watermarks
 from tickflow.operators.windows import candle_stats, windowed, with_event_ts
 from tickflow.schemas import TRADE_FIELDS, TRADE_LOG_SCHEMA, TRADE_SCHEMA, WATERMARK_DELAY_MS
@@ -273,6 +274,16 @@ def late_candle_corrections(
     return late.select("symbol", "window_start", "late_records", "open", "high", "low", "close", "volume", "emitted_volume")
 
 
+def trade_vs_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade's price against the one-minute VWAP and volatility known just before it."""
+    ensure_checkpoint_dir(spark)
+    cols = [*LOG_POSITION, "symbol", "event_time", "price", "quantity"]
+    trades = log_trades(_log(spark, data_dir), keep=LOG_POSITION).select(*cols).checkpoint()
+    return with_benchmark(trades).select(
+        *LOG_POSITION, "symbol", "event_time", "price", "benchmark_end", "vwap_1m", "volatility_1m", "price_ratio"
+    )
+
+
 LOG_OFFSETS_SUMMARY_SQL = """
 select topic, "partition", count(*) as records, min("offset") as min_offset, max("offset") as max_offset,
        max("offset") - min("offset") + 1 - count(*) as missing,
@@ -353,3 +364,14 @@ from (select *, (event_time // 60000) * 60000 as ws, coalesce(price, 0.0) as p,
       from marked where symbol is not null)
 group by symbol, ws having count(*) filter (where late) > 0
 """
+
+TRADE_VS_VWAP_SQL = LOG_DECODED_SQL + """
+, timed as (select * from log_trades where event_time is not null),
+windows as (
+  select symbol, we, sum(price * quantity) / nullif(sum(quantity), 0) as vwap_1m, coalesce(stddev_samp(price), 0.0) as volatility_1m
+  from (select *, (event_time // 5000) * 5000 + 60000 - r.i * 5000 as we from timed cross join range(12) r(i))
+  group by symbol, we)
+select t.topic, t."partition", t."offset", t.symbol, t.event_time, t.price, make_timestamp(w.we * 1000) as benchmark_end,
+       w.vwap_1m, w.volatility_1m, t.price / nullif(w.vwap_1m, 0) as price_ratio
+from timed t asof left join windows w on t.symbol = w.symbol and t.event_time >= w.we
+"""
