@@ -1,11 +1,13 @@
 """The corpus operators against brute force, round trips and held-out labels, with odd rows. All texts are made up."""
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -245,16 +247,47 @@ def test_quality_keeps_good_texts_and_rejects_bad_ones(spark, sf01):
     assert shares[1] >= 0.95 and shares[0] <= 0.35
 
 
-def test_rare_sequences_count_outside_the_common_table(spark, odd):
-    trusted = odd.withColumn("trusted", F.col("doc_id") % 2 == 0)
-    spelling = quality.fit_spelling(trusted)
-    surprise = quality.sequence_surprise(quality.count_sequences(trusted, spelling).cache()).cache()
-    whole = {r.doc_id: r.perplexity for r in quality.perplexities(odd, spelling, surprise).collect()}
-    split = {r.doc_id: r.perplexity for r in quality.perplexities(odd, spelling, surprise, 10).collect()}
+def test_rare_pairs_count_outside_the_common_table(spark, odd):
+    counts = quality.count_pairs(odd.where("doc_id % 2 = 0 and text <> ''").select("text")).cache()
+    whole = {r.doc_id: r.perplexity for r in quality.perplexities(odd, counts, quality.fit_words(counts)).collect()}
+    split = {r.doc_id: r.perplexity for r in quality.perplexities(odd, counts, quality.fit_words(counts, common_pairs=3)).collect()}
     assert whole.keys() == split.keys() and whole[0] is whole[1] is None
     assert all(whole[i] == pytest.approx(split[i], rel=1e-5) for i in whole if whole[i])
 
 
+def test_perplexity_is_that_of_interpolated_kneser_ney(spark):
+    draw, names = random.Random(3), words(2, 30)
+    texts = [[draw.choice(names[: draw.randint(1, 30)]) for _ in range(60)] for _ in range(20)]
+    docs = documents(spark, [" ".join(t) for t in texts])
+    counts = quality.count_pairs(docs.where("doc_id < 15").select("text")).cache()
+    model = quality.fit_words(counts, common_pairs=20)
+    found = {r.doc_id: r.perplexity for r in quality.perplexities(docs, counts, model).collect()}
+
+    pairs = Counter(p for t in texts[:15] for p in zip(["", *t], t))
+    firsts, total = Counter(b for _, b in pairs), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+
+    def discounts(numbers):
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in numbers)) for k in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        wanted = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+        return [0, *(min(max(d, 0.1), k - 0.1) for k, d in enumerate(wanted, 1))]
+
+    high, low = discounts(pairs.values()), discounts(firsts.values())
+    shared = sum(low[min(n, 3)] for n in firsts.values()) / len(pairs)
+    spelled = {}
+    for part in quality.split_words([" ".join(names)]):
+        spelled = dict(zip(names, np.exp(-quality._spelled(part, model.spelling)), strict=True))
+    for i, text in enumerate(texts):
+        cost = 0
+        for a, b in zip(["", *text], text):
+            alone = (firsts[b] - low[min(firsts[b], 3)]) / len(pairs) + shared * spelled[b]
+            free = sum(high[min(n, 3)] for (x, _), n in pairs.items() if x == a)
+            cost -= math.log((pairs[a, b] - high[min(pairs[a, b], 3)] + free * alone) / total[a] if total[a] else alone)
+        assert found[i] == pytest.approx(math.exp(cost / sum(len(w) + 1 for w in text)), rel=1e-4)
+
+
 def test_senseless_word_order_is_stranger_than_trusted_order(spark):
     # all words begin and end alike, so that the letters around a blank tell nothing about their order
     draw, names = random.Random(5), [f"bar{w}ner" for w in sorted(set(words(6, 200)))]

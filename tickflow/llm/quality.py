@@ -1,8 +1,9 @@
 """Quality classifier: perplexity under a Kneser-Ney model of the word pairs of trusted text.
 
-A pair is one 64-bit number of two 32-bit word hashes, so its words are bit
-operations and all counts live in DataFrames, sharded by pair. Words that
-trusted text lacks are spelled: a small letter model says how likely their
+A pair is one 64-bit number of two 32-bit word hashes. The counts of all pairs
+live in a table sharded by pair. Tasks hold a bounded model of single words:
+the commonest have counts of their own, and all rarer and unknown ones share
+theirs by their spelling, for which a small letter model says how likely their
 letters follow each other.
 """
 
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.shared import checkpointed, fold, read_documents, read_labels, small_batches
+from tickflow.llm.shared import checkpointed, fold, read_documents, read_labels, small_batches, stored
 
 START = 1  # stands before the first word; no word has this hash or 0
-# Tasks look up the commonest keys in a table of at most this many rows (16 bytes each);
-# all others are joined with their probabilities, whatever their number.
-COMMON_SEQUENCES = 1 << 16
-FILTER_BITS = 26  # size of the bit table that spares most unknown keys the way to the join
+COMMON_WORDS = 1 << 19  # so many words at most have counts of their own
+# Tasks look up the commonest pairs in a table of at most this many; all others
+# are joined with their counts, whatever their number.
+COMMON_PAIRS = 1 << 18
+FILTER_BITS = 26  # size of the bit tables that spare most unknown keys the way to a join
 SPELLING_ORDER = 4
 SPELLING_BITS = 20  # letter runs of each length share so many counters
 SPELLING_WEIGHT = 2.0  # how many letters the estimate from a shorter run counts as
@@ -125,28 +127,6 @@ def _contexts(place: np.ndarray, runs: list[np.ndarray]) -> list[np.ndarray]:
     return [np.where(place == 0, b, np.concatenate([[b], r[:-1]])) for b, r in zip(blanks, runs[:-1], strict=True)]
 
 
-def fit_spelling(docs: DataFrame) -> np.ndarray:
-    """How often trusted text has each run of letters (rows: lengths) and each run before a letter (further rows)."""
-    width = 1 << SPELLING_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros((2 * SPELLING_ORDER - 1) * width, np.int64)
-        for batch in small_batches(batches, 0):
-            for words in split_words(batch.column(0).to_pylist()):
-                _, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
-                sizes, place, runs = _letter_runs(words, first)
-                weights = np.repeat(times, sizes)
-                for k, run in enumerate([*runs, *_contexts(place, runs)]):
-                    tally[k * width : (k + 1) * width] += np.bincount(run, weights, width).astype(np.int64)
-        at = np.flatnonzero(tally)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(tally[at])], ["at", "n"])
-
-    rows = _trusted_texts(docs).mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    spelling = np.zeros((2 * SPELLING_ORDER - 1) * width, np.float32)
-    spelling[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy()
-    return spelling.reshape(-1, width)
-
-
 def _spelled(words: Words, spelling: np.ndarray) -> np.ndarray:
     """Negative log probability of the letters of each word; equal words are spelled once."""
     _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -158,143 +138,222 @@ def _spelled(words: Words, spelling: np.ndarray) -> np.ndarray:
     return np.add.reduceat(-np.log(p), np.cumsum(sizes) - sizes)[same]
 
 
-def _trusted_texts(docs: DataFrame) -> DataFrame:
-    return docs.where("trusted").select(F.coalesce("text", F.lit("")).alias("text"))
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """A bit table in which the place of every ``key`` is set."""
+    place = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 35)).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    rows = (
+        keys.select(place.alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+        .toPandas()
+    )
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return bits
+
+
+def _maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = (keys ^ (keys.view(np.uint64) >> np.uint64(35)).view(np.int64)) & ((1 << FILTER_BITS) - 1)
+    return (bits[place >> 6] >> (place & 63)) & 1 == 1
+
+
+def chosen_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``text`` of the rows whose ``doc_id`` is among ``chosen``.
+
+    A bit table of the ids keeps most other texts from being shuffled; the join
+    decides, since ids grow with the corpus.
+    """
+    ids = chosen.select("doc_id").where("doc_id is not null").distinct()
+    held = docs.sparkSession.sparkContext.broadcast(_bit_table(ids.select(F.col("doc_id").cast("long").alias("key"))))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_maybe_in(held.value, batch.column(0).to_numpy(zero_copy_only=False))))
+
+    texts = docs.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(sift, "doc_id bigint, text string").join(ids.hint("merge"), "doc_id").select("text")
 
 
-def count_sequences(docs: DataFrame, spelling: np.ndarray) -> DataFrame:
-    """How often (``n``) each word pair occurs in trusted text, and what spelling its second word costs."""
-    held = docs.sparkSession.sparkContext.broadcast(spelling)
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often (``n``) the texts have each ``key``.
+
+    A key is a word pair, or a counter of the letter model (upper half 0): the
+    runs of each length, then the runs before a letter.
+    """
+    width = 1 << SPELLING_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros((2 * SPELLING_ORDER - 1) * width, np.int64)
         for batch in small_batches(batches, 0, 16 << 20):
-            parts = [(w.pairs(), _spelled(w, held.value)) for w in split_words(batch.column(0).to_pylist())]
-            if parts:
-                keys, first, counts = np.unique(np.concatenate([k for k, _ in parts]), return_index=True, return_counts=True)
-                costs = np.concatenate([c for _, c in parts])[first].astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts), pa.array(costs)], ["key", "n", "spelled"])
+            pairs = [np.empty(0, np.int64)]
+            for words in split_words(batch.column(0).to_pylist()):
+                pairs.append(words.pairs())
+                _, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
+                sizes, place, runs = _letter_runs(words, first)
+                weights = np.repeat(times, sizes)
+                for k, run in enumerate([*runs, *_contexts(place, runs)]):
+                    tally[k * width : (k + 1) * width] += np.bincount(run, weights, width).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(np.concatenate(pairs), return_counts=True)], ["key", "n"])
+        at = np.flatnonzero(tally)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(tally[at])], ["key", "n"])
 
-    counts = _trusted_texts(docs).mapInArrow(count, "key bigint, n bigint, spelled float")
-    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled"))
+    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What modified Kneser-Ney smoothing takes from counts of 1, 2 and 3 or more."""
-    tally = dict.fromkeys(range(1, 5), 0) | {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
-    n1, n2, n3, n4 = (max(1, tally[k]) for k in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    wanted = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    return [min(max(d, 0.1), k - 0.1) for k, d in enumerate(wanted, 1)]
+def _level(n: Column) -> Column:
+    """Rises with ``n``; counts below 46 have levels of their own."""
+    return F.floor(32 * F.log2(n)).cast("int")
 
 
-def _taken(discounts: list[float]) -> Column:
-    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+def _lowest_level(sizes: dict[int, int], limit: int) -> int:
+    """The lowest level from which on at most ``limit`` rows lie."""
+    lowest = max(sizes, default=0) + 1
+    for level in sorted(sizes, reverse=True):
+        limit -= sizes[level]
+        if limit < 0:
+            break
+        lowest = level
+    return lowest
 
 
-def sequence_surprise(counts: DataFrame) -> DataFrame:
-    """What knowing a ``key`` adds to the cost (negative log probability) of a text that only spells its words.
+def _discounts(tally: list[int]) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes from counts of 0, 1, 2 and 3 or more, by how many counts are 1 to 4."""
+    n1, n2, n3, n4 = (max(1, n) for n in tally)
+    y = n1 / (n1 + 2 * n2)
+    wanted = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return np.array([0.0, *[min(max(d, 0.1), k - 0.1) for k, d in enumerate(wanted, 1)]])
 
-    Interpolated modified Kneser-Ney: pairs count how often trusted text has
-    them, words count the different words before them, and unknown words share
-    what was taken from the known ones by their spelling. Costs add up over
-    keys of four kinds: 0 for any word, a word alone (upper half 0), the word
-    before another (lower half 0), and the pair of both. ``seen`` is how often
-    trusted text has the key. Counts are joined shard by shard.
+
+@dataclass
+class WordModel:
+    """What tasks know of single words and of the commonest pairs. Tables are sorted by hash."""
+
+    spelling: np.ndarray
+    words: np.ndarray
+    own: np.ndarray  # probability of each word after an unknown one, without its share by spelling
+    left: np.ndarray  # which part of the probability after each word goes to pairs by their second word alone
+    free: np.ndarray  # the same as a count; the last entries of these three are those of all rarer words
+    shared: float  # probability that words share by their spelling
+    pairs: np.ndarray
+    gains: np.ndarray  # logarithm of each pair's count after the discount
+    discounts: np.ndarray
+    common_from: int  # level of count from which on pairs are in the table
+    known: np.ndarray  # bit table of all pairs
+
+
+def fit_words(counts: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> WordModel:
+    """Interpolated modified Kneser-Ney statistics from the counts of pairs and letters.
+
+    Pairs count how often trusted text has them, words the different words before them.
     """
-    word, before = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("key", 32)
-    pairs = counts.select("key", "n", "spelled", word.alias("word"), before.alias("before"))
-    pairs = pairs.withColumn("taken", _taken(_discounts(counts)))
-    words = checkpointed(
-        pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("n").alias("seen"), F.max("spelled").alias("spelled"))
+    letters = counts.where(F.shiftrightunsigned("key", 32) == 0).toPandas()
+    spelling = np.zeros((2 * SPELLING_ORDER - 1) << SPELLING_BITS, np.float32)
+    spelling[letters["key"].to_numpy(np.int64)] = letters["n"].to_numpy()
+    pairs = counts.where(F.shiftrightunsigned("key", 32) != 0)
+    sizes = {r["level"]: r["count"] for r in pairs.groupBy(_level("n").alias("level")).count().collect()}
+    levels = [int(32 * np.log2(n)) for n in range(1, 5)]
+    discounts = _discounts([sizes.get(level, 0) for level in levels])
+    common_from = _lowest_level(sizes, common_pairs)
+    common = pairs.where(_level("n") >= common_from).toPandas().sort_values("key")
+
+    taken = F.when(F.col("n") == 1, discounts[1]).when(F.col("n") == 2, discounts[2]).otherwise(discounts[3])
+    sides = [
+        (F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(1), F.lit(0).cast("long"), F.lit(0.0)),
+        (F.shiftrightunsigned("key", 32), F.lit(0), F.col("n"), taken),
+    ]
+    sides = [F.struct(*(c.alias(a) for c, a in zip(side, ("word", "firsts", "total", "free"), strict=True))) for side in sides]
+    words = stored(
+        pairs.select(F.inline(F.array(*sides)))
+        .groupBy("word")
+        .agg(F.sum("firsts").alias("firsts"), F.sum("total").alias("total"), F.sum("free").alias("free"))
+        .withColumn("level", _level(F.col("firsts") + F.col("total")))
     )
-    words = words.withColumn("taken", _taken(_discounts(words)))
-    sums = words.agg(F.sum("n"), F.sum("taken")).first()
-    total, shared = sums[0] or 1, (sums[1] or 1.0) / (sums[0] or 1)
-    words = words.withColumn("p", (F.col("n") - F.col("taken")) / total + shared * F.exp(-F.col("spelled")))
-    contexts = checkpointed(pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum("taken").alias("free")))
-    shorter = F.col("free") / F.col("total") * F.col("p")
-    known = (
-        pairs.select("key", "n", "taken", "word", "before")
-        .join(words.select("word", "p"), "word")
-        .join(contexts, "before")
-        .select("key", F.col("n").alias("seen"), F.ln(shorter / ((F.col("n") - F.col("taken")) / F.col("total") + shorter)).alias("surprise"))
+    few = [F.count_if(F.col("firsts") == k).alias(f"n{k}") for k in range(1, 5)]
+    added = [F.sum(c).alias(c) for c in ("firsts", "total", "free")]
+    sums = words.groupBy("level").agg(F.count("word").alias("words"), *added, *few).toPandas()
+    lowest = _lowest_level(dict(zip(sums["level"], sums["words"], strict=True)), common_words)
+    by_count = _discounts([int(sums[f"n{k}"].sum()) for k in range(1, 5)])
+    table = words.where(F.col("level") >= lowest).toPandas().sort_values("word")
+    firsts, everything = table["firsts"].to_numpy(np.int64), max(1, int(sums["firsts"].sum()))
+    own = (firsts - by_count[np.minimum(firsts, 3)]) / everything
+    total, free = table["total"].to_numpy(np.float64), table["free"].to_numpy(np.float64)
+    rest = sums[sums["level"] < lowest].sum()
+    return WordModel(
+        spelling.reshape(-1, 1 << SPELLING_BITS),
+        table["word"].to_numpy(np.int64),
+        np.append(own, 0.0).astype(np.float32),
+        np.append(np.where(total > 0, free / np.maximum(total, 1), 1.0), rest["free"] / rest["total"] if rest["total"] else 1.0).astype(np.float32),
+        np.append(np.where(total > 0, free, 1.0), rest["free"] / rest["words"] if rest["free"] else 1.0).astype(np.float32),
+        float(1 - own.sum()),
+        common["key"].to_numpy(np.int64),
+        np.log(common["n"] - discounts[np.minimum(common["n"].to_numpy(np.int64), 3)]).to_numpy(np.float32),
+        discounts,
+        common_from,
+        _bit_table(pairs),
     )
-    alone = words.select(F.col("word").alias("key"), "seen", (F.log(F.lit(shared)) - F.col("spelled") - F.log("p")).alias("surprise"))
-    leading = contexts.select(F.shiftleft("before", 32).alias("key"), F.col("total").alias("seen"), F.log(F.col("total") / F.col("free")).alias("surprise"))
-    any_word = counts.sparkSession.range(1).select(F.col("id").alias("key"), F.lit(1 << 62).alias("seen"), F.lit(-float(np.log(shared))).alias("surprise"))
-    return known.union(alone).union(leading).union(any_word)
 
 
-def _known_bits(surprise: DataFrame) -> np.ndarray:
-    """A bit table in which the place of every known key is set."""
-    place = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 35)).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    rows = (
-        surprise.select(place.alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bits
-
-
-def _maybe_known(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = (keys ^ (keys.view(np.uint64) >> np.uint64(35)).view(np.int64)) & ((1 << FILTER_BITS) - 1)
-    return (bits[place >> 6] >> (place & 63)) & 1 == 1
+def _places(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted table; its length for a missing one."""
+    at = np.searchsorted(table, keys)
+    return np.where(np.append(table, -1)[at] == keys, at, len(table))
 
 
-def perplexities(
-    docs: DataFrame, spelling: np.ndarray, surprise: DataFrame, common_sequences: int = COMMON_SEQUENCES
-) -> DataFrame:
+def perplexities(docs: DataFrame, counts: DataFrame, model: WordModel) -> DataFrame:
     """``doc_id``, ``perplexity`` (per letter) and ``size`` (letters) of every row's whole text; an empty one has a null perplexity.
 
-    Texts are spelled where they lie. Keys outside the bounded table of common
-    ones travel to the shard that knows their probability, unless the bit table
-    shows that no shard does.
+    Texts are rated where they lie, as if all their pairs were new. A known pair
+    makes its text less surprising: common ones at once, others in the shard
+    that has their count. Pairs that no shard knows mostly stay behind.
     """
-    common = surprise.orderBy(F.desc("seen"), "key").limit(common_sequences).select("key", "surprise")
-    table = common.toPandas().sort_values("key")
-    held = docs.sparkSession.sparkContext.broadcast(
-        (spelling, _known_bits(surprise), table["key"].to_numpy(np.int64), table["surprise"].to_numpy(np.float64))
-    )
+    held = docs.sparkSession.sparkContext.broadcast(model)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling, bits, known, costs = held.value
-        for batch in small_batches(batches, 1):
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = held.value
+        for batch in small_batches(batches, 2):
             n = batch.num_rows
-            sums, sizes, others, owners = np.zeros(n), np.zeros(n, np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for words in split_words(batch.column(1).to_pylist()):
-                sums += np.bincount(words.rows, _spelled(words, spelling), n)
+            sums, sizes, asked = np.zeros(n), np.zeros(n, np.int64), []
+            for words in split_words(batch.column(2).to_pylist()):
+                before = _places(model.words, words.before)
+                with np.errstate(divide="ignore"):
+                    alone = np.logaddexp(np.log(model.own[_places(model.words, words.hashes)]), np.log(model.shared) - _spelled(words, model.spelling))
+                costs, chances = -alone - np.log(model.left[before]), alone + np.log(model.free[before])
+                keys = words.pairs()
+                at = _places(model.pairs, keys)
+                common = at < len(model.pairs)
+                costs[common] -= np.logaddexp(0, model.gains[at[common]] - chances[common])
+                sums += np.bincount(words.rows, costs, n)
                 sizes += np.bincount(words.rows, words.sizes, n).astype(np.int64)
-                for keys in (np.zeros_like(words.hashes), words.hashes, words.before << np.int64(32), words.pairs()):
-                    maybe = _maybe_known(keys, bits)
-                    keys, rows = keys[maybe], words.rows[maybe]
-                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                    found = known[at] == keys
-                    sums += np.bincount(rows[found], costs[at[found]], n)
-                    others.append(keys[~found])
-                    owners.append(rows[~found])
-            owner = np.concatenate(owners)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
-            rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(others)[np.argsort(owner, kind="stable")]))
+                rest = np.flatnonzero(~common & _maybe_in(model.known, keys))
+                rest = rest[np.lexsort((keys[rest], words.rows[rest]))]
+                new = np.ones(len(rest), bool)  # pairs that a text repeats are asked for once
+                new[1:] = (keys[rest][1:] != keys[rest][:-1]) | (words.rows[rest][1:] != words.rows[rest][:-1])
+                first = np.flatnonzero(new)
+                asked.append((words.rows[rest[first]], keys[rest[first]], chances[rest[first]], np.diff(np.append(first, len(rest)))))
+            row = np.asarray(batch.column(0))
+            # one row per text has its sums, under a key that no pair has and that spreads the rows
+            parts = [(np.arange(n), row & 0xFFFFFFFF, sums, sizes), *asked]
+            rows, keys, values, amounts = (np.concatenate(c) for c in zip(*parts, strict=True))
+            ids = pa.concat_arrays([batch.column(1), pa.nulls(len(rows) - n, pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sums), pa.array(sizes), rest], ["doc_id", "total", "size", "others"]
+                [pa.array(row[rows]), ids, pa.array(keys), pa.array(values.astype(np.float32)), pa.array(amounts)],
+                ["row", "doc_id", "key", "value", "amount"],
             )
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # one row per text with its own number, so that rows that repeat an id stay apart
-    added = rows.mapInArrow(add_up, "doc_id bigint, total double, size bigint, others array<bigint>")
-    added = checkpointed(added.withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        added.select("row", F.explode("others").alias("key"))
-        .join(surprise.select("key", "surprise"), "key")
+    # every row has its own number, so that rows that repeat an id stay apart
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    asked = rows.mapInArrow(rate, "row bigint, doc_id bigint, key bigint, value float, amount bigint")
+    whole = F.shiftrightunsigned("key", 32) == 0
+    rare = counts.where(~whole & (_level("n") < model.common_from))
+    taken = F.when(F.col("n") == 1, model.discounts[1]).when(F.col("n") == 2, model.discounts[2]).otherwise(model.discounts[3])
+    more = F.ln(F.col("n") - taken) - F.col("value")
+    saved = F.greatest(more, F.lit(0.0)) + F.log1p(F.exp(-F.abs(more)))  # ln(1 + exp(more)) without overflow
+    cost = F.when(whole, F.col("value")).when(F.col("n").isNotNull(), -F.col("amount") * saved).otherwise(0.0)
+    return (
+        asked.join(rare, "key", "left")
         .groupBy("row")
-        .agg(F.sum("surprise").alias("more"))
-    )
-    total = F.col("total") + F.coalesce("more", F.lit(0.0))
-    return added.join(rare, "row", "left").select(
-        "doc_id", F.when(F.col("size") > 0, F.exp(total / F.col("size"))).alias("perplexity"), "size"
+        .agg(F.max("doc_id").alias("doc_id"), F.sum(cost).alias("total"), F.sum(F.when(whole, F.col("amount")).otherwise(0)).alias("size"))
+        .select("doc_id", F.when(F.col("size") > 0, F.exp(F.col("total") / F.col("size"))).alias("perplexity"), "size")
     )
 
 
@@ -312,11 +371,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     teaches = fold(F.col("doc_id"), TEACHING_PARTS) != 0
     trusted = trusted.select("doc_id", teaches.alias("trusted")).distinct()
-    # labels grow with the corpus, so they are joined by shards and never broadcast
-    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left")
-    spelling = fit_spelling(texts)
-    counts = checkpointed(count_sequences(texts, spelling))
-    rated = perplexities(docs, spelling, checkpointed(sequence_surprise(counts)))
+    counts = stored(count_pairs(chosen_texts(docs, trusted.where("trusted"))))
+    rated = perplexities(docs, counts, fit_words(counts))
     facts = docs.select("doc_id", "lang").dropDuplicates(["doc_id"]).join(trusted, "doc_id", "left")
     strangeness = F.ln("perplexity") * F.col("size") / (F.col("size") + FREE_LETTERS)
     rated = checkpointed(rated.withColumn("strangeness", strangeness).join(facts, "doc_id", "left"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,6 +37,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, as a compressed Parquet table of its own: less than half the disk for large tables."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(id_column: Column, folds: int) -> Column:
     """The fold of a row, from 0 to ``folds`` - 1: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(id_column.cast("string").cast("binary")) % folds
