@@ -278,7 +278,7 @@ def test_perplexity_is_that_of_interpolated_kneser_ney(spark):
     shared = sum(low[min(n, 3)] for n in firsts.values()) / len(pairs)
     spelled = {}
     for part in quality.split_words([" ".join(names)]):
-        spelled = dict(zip(names, np.exp(-quality._spelled(part, model.spelling)), strict=True))
+        spelled = dict(zip(names, np.exp(-quality._spelled(part, model.spelling())), strict=True))
     for i, text in enumerate(texts):
         cost = 0
         for a, b in zip(["", *text], text):

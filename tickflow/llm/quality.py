@@ -24,7 +24,9 @@ COMMON_WORDS = 1 << 19  # so many words at most have counts of their own
 # Tasks look up the commonest pairs in a table of at most this many; all others
 # are joined with their counts, whatever their number.
 COMMON_PAIRS = 1 << 18
-FILTER_BITS = 26  # size of the bit tables that spare most unknown keys the way to a join
+# Sizes of the bit tables that spare most unknown pairs, and most texts not asked for, the way to a join.
+PAIR_BITS, ID_BITS = 26, 24
+CHANCE_STEPS = 1024  # logarithms travel as whole numbers of such parts
 SPELLING_ORDER = 4
 SPELLING_BITS = 20  # letter runs of each length share so many counters
 SPELLING_WEIGHT = 2.0  # how many letters the estimate from a shorter run counts as
@@ -138,22 +140,22 @@ def _spelled(words: Words, spelling: np.ndarray) -> np.ndarray:
     return np.add.reduceat(-np.log(p), np.cumsum(sizes) - sizes)[same]
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """A bit table in which the place of every ``key`` is set."""
-    place = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 35)).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+def _bit_table(keys: DataFrame, width: int) -> np.ndarray:
+    """A table of 2 ** ``width`` bits in which the place of every ``key`` is set."""
+    place = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 35)).bitwiseAND(F.lit((1 << width) - 1))
     rows = (
         keys.select(place.alias("place"))
         .groupBy(F.shiftright("place", 6).alias("at"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
-        .toPandas()
+        .toArrow().to_pandas()
     )
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits = np.zeros(1 << width - 6, np.int64)
     bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return bits
 
 
 def _maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys ^ (keys.view(np.uint64) >> np.uint64(35)).view(np.int64)) & ((1 << FILTER_BITS) - 1)
+    place = (keys ^ (keys.view(np.uint64) >> np.uint64(35)).view(np.int64)) & (64 * len(bits) - 1)
     return (bits[place >> 6] >> (place & 63)) & 1 == 1
 
 
@@ -164,7 +166,7 @@ def chosen_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     decides, since ids grow with the corpus.
     """
     ids = chosen.select("doc_id").where("doc_id is not null").distinct()
-    held = docs.sparkSession.sparkContext.broadcast(_bit_table(ids.select(F.col("doc_id").cast("long").alias("key"))))
+    held = docs.sparkSession.sparkContext.broadcast(_bit_table(ids.select(F.col("doc_id").cast("long").alias("key")), ID_BITS))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +230,8 @@ def _discounts(tally: list[int]) -> np.ndarray:
 class WordModel:
     """What tasks know of single words and of the commonest pairs. Tables are sorted by hash."""
 
-    spelling: np.ndarray
+    letters: np.ndarray  # which counters of the letter model are not 0
+    letter_counts: np.ndarray
     words: np.ndarray
     own: np.ndarray  # probability of each word after an unknown one, without its share by spelling
     left: np.ndarray  # which part of the probability after each word goes to pairs by their second word alone
@@ -240,21 +243,25 @@ class WordModel:
     common_from: int  # level of count from which on pairs are in the table
     known: np.ndarray  # bit table of all pairs
 
+    def spelling(self) -> np.ndarray:
+        """All counters of the letter model: a row for each length of runs, then for each length before a letter."""
+        counters = np.zeros((2 * SPELLING_ORDER - 1) << SPELLING_BITS, np.float32)
+        counters[self.letters] = self.letter_counts
+        return counters.reshape(-1, 1 << SPELLING_BITS)
+
 
 def fit_words(counts: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> WordModel:
     """Interpolated modified Kneser-Ney statistics from the counts of pairs and letters.
 
     Pairs count how often trusted text has them, words the different words before them.
     """
-    letters = counts.where(F.shiftrightunsigned("key", 32) == 0).toPandas()
-    spelling = np.zeros((2 * SPELLING_ORDER - 1) << SPELLING_BITS, np.float32)
-    spelling[letters["key"].to_numpy(np.int64)] = letters["n"].to_numpy()
+    letters = counts.where(F.shiftrightunsigned("key", 32) == 0).toArrow().to_pandas()
     pairs = counts.where(F.shiftrightunsigned("key", 32) != 0)
     sizes = {r["level"]: r["count"] for r in pairs.groupBy(_level("n").alias("level")).count().collect()}
     levels = [int(32 * np.log2(n)) for n in range(1, 5)]
     discounts = _discounts([sizes.get(level, 0) for level in levels])
     common_from = _lowest_level(sizes, common_pairs)
-    common = pairs.where(_level("n") >= common_from).toPandas().sort_values("key")
+    common = pairs.where(_level("n") >= common_from).toArrow().to_pandas().sort_values("key")
 
     taken = F.when(F.col("n") == 1, discounts[1]).when(F.col("n") == 2, discounts[2]).otherwise(discounts[3])
     sides = [
@@ -270,16 +277,17 @@ def fit_words(counts: DataFrame, common_words: int = COMMON_WORDS, common_pairs:
     )
     few = [F.count_if(F.col("firsts") == k).alias(f"n{k}") for k in range(1, 5)]
     added = [F.sum(c).alias(c) for c in ("firsts", "total", "free")]
-    sums = words.groupBy("level").agg(F.count("word").alias("words"), *added, *few).toPandas()
+    sums = words.groupBy("level").agg(F.count("word").alias("words"), *added, *few).toArrow().to_pandas()
     lowest = _lowest_level(dict(zip(sums["level"], sums["words"], strict=True)), common_words)
     by_count = _discounts([int(sums[f"n{k}"].sum()) for k in range(1, 5)])
-    table = words.where(F.col("level") >= lowest).toPandas().sort_values("word")
+    table = words.where(F.col("level") >= lowest).toArrow().to_pandas().sort_values("word")
     firsts, everything = table["firsts"].to_numpy(np.int64), max(1, int(sums["firsts"].sum()))
     own = (firsts - by_count[np.minimum(firsts, 3)]) / everything
     total, free = table["total"].to_numpy(np.float64), table["free"].to_numpy(np.float64)
     rest = sums[sums["level"] < lowest].sum()
     return WordModel(
-        spelling.reshape(-1, 1 << SPELLING_BITS),
+        letters["key"].to_numpy(np.int32),
+        letters["n"].to_numpy(np.float32),
         table["word"].to_numpy(np.int64),
         np.append(own, 0.0).astype(np.float32),
         np.append(np.where(total > 0, free / np.maximum(total, 1), 1.0), rest["free"] / rest["total"] if rest["total"] else 1.0).astype(np.float32),
@@ -289,7 +297,7 @@ def fit_words(counts: DataFrame, common_words: int = COMMON_WORDS, common_pairs:
         np.log(common["n"] - discounts[np.minimum(common["n"].to_numpy(np.int64), 3)]).to_numpy(np.float32),
         discounts,
         common_from,
-        _bit_table(pairs),
+        _bit_table(pairs, PAIR_BITS),
     )
 
 
@@ -310,18 +318,19 @@ def perplexities(docs: DataFrame, counts: DataFrame, model: WordModel) -> DataFr
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
+        spelling = model.spelling()
         for batch in small_batches(batches, 2):
             n = batch.num_rows
             sums, sizes, asked = np.zeros(n), np.zeros(n, np.int64), []
             for words in split_words(batch.column(2).to_pylist()):
                 before = _places(model.words, words.before)
                 with np.errstate(divide="ignore"):
-                    alone = np.logaddexp(np.log(model.own[_places(model.words, words.hashes)]), np.log(model.shared) - _spelled(words, model.spelling))
-                costs, chances = -alone - np.log(model.left[before]), alone + np.log(model.free[before])
+                    alone = np.logaddexp(np.log(model.own[_places(model.words, words.hashes)]), np.log(model.shared) - _spelled(words, spelling))
+                costs, chances = -alone - np.log(model.left[before]), np.round(CHANCE_STEPS * (alone + np.log(model.free[before])))
                 keys = words.pairs()
                 at = _places(model.pairs, keys)
                 common = at < len(model.pairs)
-                costs[common] -= np.logaddexp(0, model.gains[at[common]] - chances[common])
+                costs[common] -= np.logaddexp(0, model.gains[at[common]] - chances[common] / CHANCE_STEPS)
                 sums += np.bincount(words.rows, costs, n)
                 sizes += np.bincount(words.rows, words.sizes, n).astype(np.int64)
                 rest = np.flatnonzero(~common & _maybe_in(model.known, keys))
@@ -332,23 +341,22 @@ def perplexities(docs: DataFrame, counts: DataFrame, model: WordModel) -> DataFr
                 asked.append((words.rows[rest[first]], keys[rest[first]], chances[rest[first]], np.diff(np.append(first, len(rest)))))
             row = np.asarray(batch.column(0))
             # one row per text has its sums, under a key that no pair has and that spreads the rows
-            parts = [(np.arange(n), row & 0xFFFFFFFF, sums, sizes), *asked]
-            rows, keys, values, amounts = (np.concatenate(c) for c in zip(*parts, strict=True))
+            parts = [(np.arange(n), row & 0xFFFFFFFF, np.zeros(n), sizes), *asked]
+            rows, keys, chances, amounts = (np.concatenate(c) for c in zip(*parts, strict=True))
             ids = pa.concat_arrays([batch.column(1), pa.nulls(len(rows) - n, pa.int64())])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[rows]), ids, pa.array(keys), pa.array(values.astype(np.float32)), pa.array(amounts)],
-                ["row", "doc_id", "key", "value", "amount"],
-            )
+            sums = np.append(sums, np.zeros(len(rows) - n))
+            columns = [pa.array(row[rows]), ids, pa.array(sums), pa.array(amounts), pa.array(keys), pa.array(chances.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "total", "amount", "key", "chance"])
 
     # every row has its own number, so that rows that repeat an id stay apart
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    asked = rows.mapInArrow(rate, "row bigint, doc_id bigint, key bigint, value float, amount bigint")
+    asked = rows.mapInArrow(rate, "row bigint, doc_id bigint, total double, amount bigint, key bigint, chance int")
     whole = F.shiftrightunsigned("key", 32) == 0
     rare = counts.where(~whole & (_level("n") < model.common_from))
     taken = F.when(F.col("n") == 1, model.discounts[1]).when(F.col("n") == 2, model.discounts[2]).otherwise(model.discounts[3])
-    more = F.ln(F.col("n") - taken) - F.col("value")
+    more = F.ln(F.col("n") - taken) - F.col("chance") / CHANCE_STEPS
     saved = F.greatest(more, F.lit(0.0)) + F.log1p(F.exp(-F.abs(more)))  # ln(1 + exp(more)) without overflow
-    cost = F.when(whole, F.col("value")).when(F.col("n").isNotNull(), -F.col("amount") * saved).otherwise(0.0)
+    cost = F.col("total") - F.when(F.col("n").isNotNull(), F.col("amount") * saved).otherwise(0.0)
     return (
         asked.join(rare, "key", "left")
         .groupBy("row")

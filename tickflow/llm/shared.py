@@ -44,6 +44,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame, broadcast_rows: int = 1 << 20) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among ``ids``, which are counted first.
+
+    Texts stay where they are while there are at most ``broadcast_rows`` ids;
+    beyond that both sides are joined by shards.
+    """
+    ids = stored(ids.select("doc_id").where("doc_id is not null").distinct())
+    ids = F.broadcast(ids) if ids.count() <= broadcast_rows else ids
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def fold(id_column: Column, folds: int) -> Column:
     """The fold of a row, from 0 to ``folds`` - 1: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(id_column.cast("string").cast("binary")) % folds
