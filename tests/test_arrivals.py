@@ -24,3 +24,21 @@ def test_count_newer_equals_looking_at_every_record(spark):
     }
     assert {r.n: r.newer_records for r in counted.collect()} == expected
     assert expected[203] > 200
+
+
+def _rows_shuffled(plan) -> int:
+    own = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(_rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_count_newer_shuffles_few_rows_for_each_record(spark):
+    records = spark.range(20_000).selectExpr("'a' as symbol", "1704067200000 + id * 97 as event_time", "1704067200050 + id * 97 as stored_ms")
+    asked = spark.createDataFrame([("a", 1_704_067_200_000, 1_704_067_200_000 + 97 * 9_999)], "symbol string, event_time long, until_ms long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what it shuffled
+    try:
+        counted = count_newer(asked, records)
+        assert [r.newer_records for r in counted.collect()] == [9_998]
+        assert 20_000 < _rows_shuffled(counted._jdf.queryExecution().executedPlan()) < 7 * 20_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -1,23 +1,73 @@
 """How many records a reader should have seen: newer than one time, stored up to another.
 
 Pairing every question with every record of its symbol would grow with both.
-Instead the storage time is cut into blocks by its hexadecimal digits: all
-times before a limit are a few whole blocks (for 0x2A3: 0-1FF, 200-29F,
-2A0-2A2), and each record lies in one block per digit. What remains is to
-count the newer records of each block, a running sum over event times.
+Instead event and storage times are cut into chunks. The records that answer a
+question then lie in four places: in its own chunk of both times, in its own
+chunk of one time and beyond it in the other (two places), or beyond it in both.
+Of a time beyond, only the number of its chunk matters, so a place holds sums
+over whole chunks, and only the last one spans more than a chunk of time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-DIGITS = 11  # hexadecimal digits of an epoch time in milliseconds, up to the year 2527
-CHUNK_MS = 60_000  # span of event times summed in one task
+CHUNK_MS = 600_000  # span of times compared in one task
 
 
-def _in_range(ms: Column) -> Column:
-    return F.greatest(F.lit(1), F.least(F.lit(16**DIGITS - 1), ms)).cast("long")
+def sum_before(ranks: np.ndarray, amounts: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each question, the sum of the first ``ends`` amounts whose rank is below its limit.
+
+    ``ranks`` holds 0 to n - 1 in any order. They are parted bit by bit, the highest first.
+    """
+    starts, sums = np.zeros_like(ends), np.zeros(len(ends), np.int64)
+    for bit in reversed(range(len(ranks).bit_length())):
+        high = ranks >> bit & 1 == 1
+        lows, low_sums = np.append(0, np.cumsum(~high)), np.append(0, np.cumsum(np.where(high, 0, amounts)))
+        above = limits >> bit & 1 == 1
+        sums += np.where(above, low_sums[ends] - low_sums[starts], 0)
+        starts, ends = (np.where(above, lows[-1] + at - lows[at], lows[at]) for at in (starts, ends))
+        ranks, amounts = (np.concatenate([a[~high], a[high]]) for a in (ranks, amounts))
+    return sums
+
+
+def _answer(place: pa.Table) -> pa.Table:
+    """Each question of a place with the number of its records that are newer and stored by then."""
+    is_record = place["_asked"].is_null().to_numpy()
+    asks, records = np.flatnonzero(~is_record), np.flatnonzero(is_record)
+    newer = np.zeros(len(asks), np.int64)
+    if len(asks) and len(records):
+        event, stored, n = (place[c].to_numpy() for c in ("_event", "_stored", "_n"))
+        records = records[np.argsort(event[records])[::-1]]  # newest first
+        ends = len(records) - np.searchsorted(event[records][::-1], event[asks], side="right")
+        by_stored = np.argsort(stored[records])
+        ranks = np.empty_like(by_stored)
+        ranks[by_stored] = np.arange(len(records))
+        newer = sum_before(ranks, n[records], ends, np.searchsorted(stored[records][by_stored], stored[asks], side="right"))
+    return pa.table({"_asked": place["_asked"].take(pa.array(asks)), "_newer": newer})
+
+
+def _places(event: Column, stored: Column, chunk_ms: int, before: int = 0) -> Column:
+    """A row for each of the four places, with the times that are compared there.
+
+    Questions look for storage chunks up to the one ``before`` their own.
+    """
+    event, stored = event.cast("long"), stored.cast("long")
+    event_chunk, stored_chunk = (F.floor(time / F.lit(chunk_ms)) for time in (event, stored))
+    beyond = F.lit(None).cast("long")
+    return F.inline(
+        F.array(
+            *[
+                F.struct(a.alias("_event_chunk"), b.alias("_stored_chunk"), x.alias("_event"), y.alias("_stored"))
+                for a, x in ((event_chunk, event), (beyond, event_chunk))
+                for b, y in ((stored_chunk, stored), (beyond, stored_chunk - before))
+            ]
+        )
+    )
 
 
 def count_newer(asked: DataFrame, records: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
@@ -27,35 +77,18 @@ def count_newer(asked: DataFrame, records: DataFrame, chunk_ms: int = CHUNK_MS)
     row's ``symbol`` with a greater ``event_time`` and a ``stored_ms`` up to its
     ``until_ms``. Records without an event time never count.
 
-    Records are summed per block and event time before the shuffle, so the size
-    of a task is bounded by the time it spans, however busy the symbol.
+    Records of equal times are summed before they are brought together. A task
+    holds those of one chunk, and for each symbol one holds the sums of all
+    pairs of chunks, which grow with the time that the records span.
     """
-    digit = F.explode(F.sequence(F.lit(0), F.lit(DIGITS - 1))).alias("_digit")
-    block, chunk = ["symbol", "_digit", "_block"], ["symbol", "_digit", "_block", "_chunk"]
+    place = ["symbol", "_event_chunk", "_stored_chunk"]
     counts = (
         records.where(F.col("event_time").isNotNull())
-        .select("symbol", "event_time", _in_range(F.col("stored_ms")).alias("_at"), digit)
-        .groupBy("symbol", "event_time", "_digit", F.expr("shiftright(_at, 4 * _digit)").alias("_block"))
+        .select("symbol", _places(F.col("event_time"), F.col("stored_ms"), chunk_ms))
+        .groupBy(*place, "_event", "_stored")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    limits = (
-        asked.select("*", _in_range(F.col("until_ms") + 1).alias("_at"), digit)
-        .withColumn("_end", F.expr("shiftright(_at, 4 * _digit)"))
-        .withColumn("_start", F.expr("_end - _end % 16"))
-        .where("_start < _end")
-        .withColumn("_block", F.explode(F.sequence("_start", F.col("_end") - 1)))
-        .drop("_at", "_start", "_end")
-        .withColumn("_n", F.lit(0).cast("long"))
-    )
-    both = (
-        limits.unionByName(counts, allowMissingColumns=True)
-        .withColumn("_chunk", F.floor(F.col("event_time") / F.lit(chunk_ms)))
-        .repartition(*chunk)
-    )
-    # rows that ask count nothing and stand before the records of the same event time
-    newest_first = Window.partitionBy(*chunk).orderBy(F.desc("event_time"), "_n")
-    later = Window.partitionBy(*block).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = both.groupBy(*chunk).agg(F.sum("_n").alias("_sum")).withColumn("_later", F.sum("_sum").over(later)).drop("_sum")
-    within = both.withColumn("_newer", F.sum("_n").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    newer = F.col("_newer") + F.coalesce("_later", F.lit(0))
-    return within.where("_n = 0").join(chunks, chunk, "left").groupBy(*asked.columns).agg(F.sum(newer).alias("newer_records"))
+    questions = asked.select("symbol", F.struct(*asked.columns).alias("_asked"), _places(F.col("event_time"), F.col("until_ms"), chunk_ms, 1))
+    both = questions.withColumn("_n", F.lit(0).cast("long")).unionByName(counts, allowMissingColumns=True)
+    answers = both.groupBy(*place).applyInArrow(_answer, StructType().add("_asked", asked.schema).add("_newer", LongType()))
+    return answers.groupBy(*[F.col(f"_asked.{c}").alias(c) for c in asked.columns]).agg(F.sum("_newer").alias("newer_records"))
