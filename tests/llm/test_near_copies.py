@@ -45,6 +45,16 @@ def test_large_families_are_compared_in_parts(spark, monkeypatch):
     assert components(sketches.near_copies(documents(spark, texts), 4, 80).collect()) == linked(texts, 4, 80)
 
 
+def test_only_sets_of_candidates_leave_their_place(spark, monkeypatch):
+    compare, compared = sketches.family_components, []
+    monkeypatch.setattr(sketches, "family_components", lambda f, hashes, percent: compared.append(hashes) or compare(f, hashes, percent))
+    texts = [" ".join(BASE), " ".join([*BASE, "more"]), *(" ".join(words(seed, 30)) for seed in range(100, 120))]
+    assert components(sketches.near_copies(documents(spark, texts), 4, 80).collect()) == linked(texts, 4, 80)
+    plan = compared[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert compared[0].count() == 2
+
+
 def test_links_join_what_all_pairs_join():
     draw = np.random.default_rng(7)
     for _ in range(50):

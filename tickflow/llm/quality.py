@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.shared import checkpointed, fold, read_documents, read_labels, small_batches, stored
+from tickflow.llm.shared import bit_table, checkpointed, fold, likely_among, maybe_in, read_documents, read_labels, small_batches, stored
 
 START = 1  # stands before the first word; no word has this hash or 0
 COMMON_WORDS = 1 << 19  # so many words at most have counts of their own
 # Tasks look up the commonest pairs in a table of at most this many; all others
 # are joined with their counts, whatever their number.
 COMMON_PAIRS = 1 << 18
-# Sizes of the bit tables that spare most unknown pairs, and most texts not asked for, the way to a join.
-PAIR_BITS, ID_BITS = 26, 24
+PAIR_BITS = 26  # size of the bit table that spares most unknown pairs the way to a join
 CHANCE_STEPS = 1024  # logarithms travel as whole numbers of such parts
 SPELLING_ORDER = 4
 SPELLING_BITS = 20  # letter runs of each length share so many counters
@@ -140,25 +139,6 @@ def _spelled(words: Words, spelling: np.ndarray) -> np.ndarray:
     return np.add.reduceat(-np.log(p), np.cumsum(sizes) - sizes)[same]
 
 
-def _bit_table(keys: DataFrame, width: int) -> np.ndarray:
-    """A table of 2 ** ``width`` bits in which the place of every ``key`` is set."""
-    place = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 35)).bitwiseAND(F.lit((1 << width) - 1))
-    rows = (
-        keys.select(place.alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
-        .toArrow().to_pandas()
-    )
-    bits = np.zeros(1 << width - 6, np.int64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bits
-
-
-def _maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys ^ (keys.view(np.uint64) >> np.uint64(35)).view(np.int64)) & (64 * len(bits) - 1)
-    return (bits[place >> 6] >> (place & 63)) & 1 == 1
-
-
 def chosen_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``text`` of the rows whose ``doc_id`` is among ``chosen``.
 
@@ -166,14 +146,8 @@ def chosen_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     decides, since ids grow with the corpus.
     """
     ids = chosen.select("doc_id").where("doc_id is not null").distinct()
-    held = docs.sparkSession.sparkContext.broadcast(_bit_table(ids.select(F.col("doc_id").cast("long").alias("key")), ID_BITS))
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_maybe_in(held.value, batch.column(0).to_numpy(zero_copy_only=False))))
-
-    texts = docs.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(sift, "doc_id bigint, text string").join(ids.hint("merge"), "doc_id").select("text")
+    texts = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return likely_among(texts, ids).join(ids.hint("merge"), "doc_id").select("text")
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
@@ -297,7 +271,7 @@ def fit_words(counts: DataFrame, common_words: int = COMMON_WORDS, common_pairs:
         np.log(common["n"] - discounts[np.minimum(common["n"].to_numpy(np.int64), 3)]).to_numpy(np.float32),
         discounts,
         common_from,
-        _bit_table(pairs, PAIR_BITS),
+        bit_table(pairs, PAIR_BITS),
     )
 
 
@@ -333,7 +307,7 @@ def perplexities(docs: DataFrame, counts: DataFrame, model: WordModel) -> DataFr
                 costs[common] -= np.logaddexp(0, model.gains[at[common]] - chances[common] / CHANCE_STEPS)
                 sums += np.bincount(words.rows, costs, n)
                 sizes += np.bincount(words.rows, words.sizes, n).astype(np.int64)
-                rest = np.flatnonzero(~common & _maybe_in(model.known, keys))
+                rest = np.flatnonzero(~common & maybe_in(model.known, keys))
                 rest = rest[np.lexsort((keys[rest], words.rows[rest]))]
                 new = np.ones(len(rest), bool)  # pairs that a text repeats are asked for once
                 new[1:] = (keys[rest][1:] != keys[rest][:-1]) | (words.rows[rest][1:] != words.rows[rest][:-1])

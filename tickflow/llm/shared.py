@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.window import Window
 from tickflow.sources.sinks import ensure_checkpoint_dir
 
 SAMPLE_SLICES = 256
+ID_BITS = 24  # size of the bit table that spares most texts not asked for the way to a join
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,41 @@ def without(docs: DataFrame, ids: DataFrame, broadcast_rows: int = 1 << 20) -> D
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
+def bit_table(keys: DataFrame, width: int) -> np.ndarray:
+    """A table of 2 ** ``width`` bits in which the place of every ``key`` is set."""
+    place = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 35)).bitwiseAND(F.lit((1 << width) - 1))
+    rows = (
+        keys.select(place.alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+        .toArrow().to_pandas()
+    )
+    bits = np.zeros(1 << width - 6, np.int64)
+    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return bits
+
+
+def maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the place of each key is set in a ``bit_table``: true for its own keys and, seldom, for others."""
+    place = (keys ^ (keys.view(np.uint64) >> np.uint64(35)).view(np.int64)) & (64 * len(bits) - 1)
+    return (bits[place >> 6] >> (place & 63)) & 1 == 1
+
+
+def likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (``doc_id`` bigint, ``text``) whose ``doc_id`` is among ``ids``, and a few others.
+
+    Texts stay where they are: tasks look their ids up in a bit table. A join
+    that follows then moves few texts in vain.
+    """
+    held = texts.sparkSession.sparkContext.broadcast(bit_table(ids.select(F.col("doc_id").cast("long").alias("key")), ID_BITS))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_in(held.value, batch.column(0).to_numpy(zero_copy_only=False))))
+
+    return texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(sift, "doc_id bigint, text string")
+
+
 def fold(id_column: Column, folds: int) -> Column:
     """The fold of a row, from 0 to ``folds`` - 1: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(id_column.cast("string").cast("binary")) % folds

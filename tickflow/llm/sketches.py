@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.families import family_components
 from tickflow.llm.jaccard import shingle_sets
-from tickflow.llm.shared import checkpointed, read_documents, small_batches
+from tickflow.llm.shared import checkpointed, likely_among, read_documents, small_batches
 
 BAND = 3  # coordinates that have to agree
 MISSED = 1e-9  # chance that sets just alike enough agree in no band
@@ -134,7 +134,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     weight = entries.groupBy("id").agg(F.sum("members").alias("weight"))
     leaders = entries.join(weight, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("leader"))
     families = checkpointed(entries.join(leaders, "band").select("leader", "id", "size").distinct())
-    involved = texts.join(families.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # joining the sets with their families drops the few others
+    involved = likely_among(texts.withColumn("doc_id", F.col("doc_id").cast("long")), families.select(F.col("id").alias("doc_id")))
     hashes = involved.mapInArrow(_list_sets(words), "id bigint, hashes array<bigint>")
     components = family_components(families, hashes, percent)
     component = F.coalesce("component", "id", "doc_id")
