@@ -1,7 +1,7 @@
 """Quality classifier: perplexity under a Kneser-Ney model of the word pairs of trusted text.
 
 A pair is one 64-bit number of two 32-bit word hashes. The counts of all pairs
-live in a table sharded by pair. Tasks hold a bounded model of single words:
+live in a table packed by ranges of pairs. Tasks hold a bounded model of single words:
 the commonest have counts of their own, and all rarer and unknown ones share
 theirs by their spelling, for which a small letter model says how likely their
 letters follow each other.
@@ -17,23 +17,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.shared import bit_table, checkpointed, fold, likely_among, maybe_in, read_documents, read_labels, small_batches, stored
+from tickflow.llm.packed import PACKED, RANGE_BITS, add_up, entries, key_bits, maybe_known, pack, packed_rows, range_cuts, summed, unpack, unpacked_row
+from tickflow.llm.shared import checkpointed, fold, likely_among, read_documents, read_labels, small_batches, stored
 
 START = 1  # stands before the first word; no word has this hash or 0
 COMMON_WORDS = 1 << 19  # so many words at most have counts of their own
 # Tasks look up the commonest pairs in a table of at most this many; all others
-# are joined with their counts, whatever their number.
+# meet their counts by ranges, whatever their number.
 COMMON_PAIRS = 1 << 18
 PAIR_BITS = 26  # size of the bit table that spares most unknown pairs the way to a join
-CHANCE_STEPS = 1024  # logarithms travel as whole numbers of such parts
+CHANCE_STEPS = 1024  # logarithms of chances travel as whole numbers of such parts
+SAVED_STEPS = 1 << 16  # and what known pairs save a text of such
 SPELLING_ORDER = 4
 SPELLING_BITS = 20  # letter runs of each length share so many counters
+LETTER_SHIFT = 41  # counters of the letter model are keys above so many zeros; no pair has its lower half 0
 SPELLING_WEIGHT = 2.0  # how many letters the estimate from a shorter run counts as
 KEPT_SHARE = 0.995  # quantile of trusted texts up to which others are accepted
 # So many letters of each text count as free, since a few words say little about quality.
 FREE_LETTERS = 20
 TEACHING_PARTS = 3  # one part of the trusted texts sets the limits, the others teach the model
 ENOUGH_TEXTS = 50  # a language with fewer texts to set its limit takes that of all languages if it is higher
+COUNTED, ASKED, TEXTS = 0, 1, 2  # rows on their way: counts of a range, pairs asked of it, and what is known of a group of texts
+ROUTED = "range int, kind int, group bigint, n int, data array<binary>"
 _SLICE = 1 << 20
 _IS_BLANK = np.array([chr(c).isspace() for c in range(0x110000)])
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -56,7 +61,7 @@ class Words:
     rows: np.ndarray  # which text it belongs to
 
     def pairs(self) -> np.ndarray:
-        return (self.before << np.int64(32)) | self.hashes
+        return (self.hashes << np.int64(32)) | self.before
 
 
 def split_words(texts: list[str]) -> Iterator[Words]:
@@ -139,22 +144,25 @@ def _spelled(words: Words, spelling: np.ndarray) -> np.ndarray:
     return np.add.reduceat(-np.log(p), np.cumsum(sizes) - sizes)[same]
 
 
-def chosen_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def chosen_texts(docs: DataFrame, chosen: DataFrame, broadcast_rows: int = 1 << 20) -> DataFrame:
     """The ``text`` of the rows whose ``doc_id`` is among ``chosen``.
 
-    A bit table of the ids keeps most other texts from being shuffled; the join
-    decides, since ids grow with the corpus.
+    Texts stay where they are while there are at most ``broadcast_rows`` ids.
+    Beyond that a bit table of the ids keeps most other texts from being
+    shuffled, and a join decides.
     """
-    ids = chosen.select("doc_id").where("doc_id is not null").distinct()
+    ids = stored(chosen.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct())
     texts = docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if ids.count() <= broadcast_rows:
+        return texts.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
     return likely_among(texts, ids).join(ids.hint("merge"), "doc_id").select("text")
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """How often (``n``) the texts have each ``key``.
+    """How often the texts have each key, as a packed table.
 
-    A key is a word pair, or a counter of the letter model (upper half 0): the
-    runs of each length, then the runs before a letter.
+    A key is a word pair, or a counter of the letter model: the runs of each
+    length, then the runs before a letter.
     """
     width = 1 << SPELLING_BITS
 
@@ -169,11 +177,36 @@ def count_pairs(texts: DataFrame) -> DataFrame:
                 weights = np.repeat(times, sizes)
                 for k, run in enumerate([*runs, *_contexts(place, runs)]):
                     tally[k * width : (k + 1) * width] += np.bincount(run, weights, width).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(np.concatenate(pairs), return_counts=True)], ["key", "n"])
+            yield packed_rows(*np.unique(np.concatenate(pairs), return_counts=True))
         at = np.flatnonzero(tally)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(tally[at])], ["key", "n"])
+        keys = at << np.int64(LETTER_SHIFT)
+        order = np.argsort(keys)
+        yield packed_rows(keys[order], tally[at[order]])
 
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return summed(texts.mapInArrow(count, PACKED))
+
+
+def count_words(counts: DataFrame) -> DataFrame:
+    """A packed table of the words in the upper half of its keys.
+
+    Values are how many different words stand before it, how often others
+    follow it, and how many different pairs it begins that occur once, twice
+    and more often.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0):
+                table = np.stack(unpacked_row(data.as_py()))
+                table = table[:, table[0] & 0xFFFFFFFF != 0]
+                for start in range(0, table.shape[1], _SLICE):
+                    keys, n = table[:, start : start + _SLICE]
+                    none = np.zeros(len(keys), np.int64)
+                    second = [keys >> np.int64(32) << np.int64(32), none + 1, none, none, none, none]
+                    first = [keys << np.int64(32), none, n, *((np.minimum(n, 3) == k).astype(np.int64) for k in (1, 2, 3))]
+                    yield packed_rows(*add_up([second, first]))
+
+    return summed(counts.select("data").mapInArrow(count, PACKED))
 
 
 def _level(n: Column) -> Column:
@@ -229,25 +262,21 @@ def fit_words(counts: DataFrame, common_words: int = COMMON_WORDS, common_pairs:
 
     Pairs count how often trusted text has them, words the different words before them.
     """
-    letters = counts.where(F.shiftrightunsigned("key", 32) == 0).toArrow().to_pandas()
-    pairs = counts.where(F.shiftrightunsigned("key", 32) != 0)
+    is_pair = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)) != 0
+    letters = entries(counts, "n").where(~is_pair).select(F.shiftrightunsigned("key", LETTER_SHIFT).alias("key"), "n").toArrow().to_pandas()
+    pairs = entries(counts, "n").where(is_pair)
     sizes = {r["level"]: r["count"] for r in pairs.groupBy(_level("n").alias("level")).count().collect()}
     levels = [int(32 * np.log2(n)) for n in range(1, 5)]
     discounts = _discounts([sizes.get(level, 0) for level in levels])
     common_from = _lowest_level(sizes, common_pairs)
     common = pairs.where(_level("n") >= common_from).toArrow().to_pandas().sort_values("key")
 
-    taken = F.when(F.col("n") == 1, discounts[1]).when(F.col("n") == 2, discounts[2]).otherwise(discounts[3])
-    sides = [
-        (F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(1), F.lit(0).cast("long"), F.lit(0.0)),
-        (F.shiftrightunsigned("key", 32), F.lit(0), F.col("n"), taken),
-    ]
-    sides = [F.struct(*(c.alias(a) for c, a in zip(side, ("word", "firsts", "total", "free"), strict=True))) for side in sides]
-    words = stored(
-        pairs.select(F.inline(F.array(*sides)))
-        .groupBy("word")
-        .agg(F.sum("firsts").alias("firsts"), F.sum("total").alias("total"), F.sum("free").alias("free"))
-        .withColumn("level", _level(F.col("firsts") + F.col("total")))
+    words = entries(stored(count_words(counts)), "firsts", "total", "once", "twice", "more").select(
+        F.shiftrightunsigned("key", 32).alias("word"),
+        "firsts",
+        "total",
+        (F.col("once") * discounts[1] + F.col("twice") * discounts[2] + F.col("more") * discounts[3]).alias("free"),
+        _level(F.col("firsts") + F.col("total")).alias("level"),
     )
     few = [F.count_if(F.col("firsts") == k).alias(f"n{k}") for k in range(1, 5)]
     added = [F.sum(c).alias(c) for c in ("firsts", "total", "free")]
@@ -271,7 +300,7 @@ def fit_words(counts: DataFrame, common_words: int = COMMON_WORDS, common_pairs:
         np.log(common["n"] - discounts[np.minimum(common["n"].to_numpy(np.int64), 3)]).to_numpy(np.float32),
         discounts,
         common_from,
-        bit_table(pairs, PAIR_BITS),
+        key_bits(counts, PAIR_BITS),
     )
 
 
@@ -285,17 +314,19 @@ def perplexities(docs: DataFrame, counts: DataFrame, model: WordModel) -> DataFr
     """``doc_id``, ``perplexity`` (per letter) and ``size`` (letters) of every row's whole text; an empty one has a null perplexity.
 
     Texts are rated where they lie, as if all their pairs were new. A known pair
-    makes its text less surprising: common ones at once, others in the shard
-    that has their count. Pairs that no shard knows mostly stay behind.
+    makes its text less surprising: common ones at once, others in the task that
+    has the counts of their range. Its answers return to the group of texts that
+    asked. Pairs that no range knows mostly stay behind.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
+    discounts = model.discounts
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
         spelling = model.spelling()
-        for batch in small_batches(batches, 2):
+        for batch in small_batches(batches, 2, 16 << 20):
             n = batch.num_rows
-            sums, sizes, asked = np.zeros(n), np.zeros(n, np.int64), []
+            sums, sizes, asked = np.zeros(n), np.zeros(n, np.int64), [np.empty((3, 0), np.int64)]
             for words in split_words(batch.column(2).to_pylist()):
                 before = _places(model.words, words.before)
                 with np.errstate(divide="ignore"):
@@ -307,36 +338,76 @@ def perplexities(docs: DataFrame, counts: DataFrame, model: WordModel) -> DataFr
                 costs[common] -= np.logaddexp(0, model.gains[at[common]] - chances[common] / CHANCE_STEPS)
                 sums += np.bincount(words.rows, costs, n)
                 sizes += np.bincount(words.rows, words.sizes, n).astype(np.int64)
-                rest = np.flatnonzero(~common & maybe_in(model.known, keys))
-                rest = rest[np.lexsort((keys[rest], words.rows[rest]))]
-                new = np.ones(len(rest), bool)  # pairs that a text repeats are asked for once
-                new[1:] = (keys[rest][1:] != keys[rest][:-1]) | (words.rows[rest][1:] != words.rows[rest][:-1])
-                first = np.flatnonzero(new)
-                asked.append((words.rows[rest[first]], keys[rest[first]], chances[rest[first]], np.diff(np.append(first, len(rest)))))
-            row = np.asarray(batch.column(0))
-            # one row per text has its sums, under a key that no pair has and that spreads the rows
-            parts = [(np.arange(n), row & 0xFFFFFFFF, np.zeros(n), sizes), *asked]
-            rows, keys, chances, amounts = (np.concatenate(c) for c in zip(*parts, strict=True))
-            ids = pa.concat_arrays([batch.column(1), pa.nulls(len(rows) - n, pa.int64())])
-            sums = np.append(sums, np.zeros(len(rows) - n))
-            columns = [pa.array(row[rows]), ids, pa.array(sums), pa.array(amounts), pa.array(keys), pa.array(chances.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "total", "amount", "key", "chance"])
-
-    # every row has its own number, so that rows that repeat an id stay apart
+                rest = np.flatnonzero(~common & maybe_known(model.known, keys))
+                asked.append(np.stack([keys[rest], chances[rest].astype(np.int64), words.rows[rest]]))
+            keys, chances, texts = np.concatenate(asked, axis=1)
+            order = np.argsort(keys, kind="stable")
+            keys, chances, texts = keys[order], chances[order], texts[order]
+            group, ids = batch.column(0)[0].as_py(), batch.column(1)
+            known = np.asarray(ids.is_valid()).astype(np.int64)
+            about = [pack(c) for c in (np.asarray(ids.fill_null(0)), known, sums.view(np.int64), sizes)]
+            rows = [(group % (1 << RANGE_BITS), TEXTS, group, n, about)]
+            for at, cut in range_cuts(keys):
+                first = np.flatnonzero(np.diff(keys[cut], prepend=~keys[cut.start]))
+                times = np.diff(np.append(first, cut.stop - cut.start))
+                columns = (np.diff(keys[cut][first], prepend=0), chances[cut][first], times, texts[cut])
+                rows.append((at, ASKED, group, n, [pack(c) for c in columns]))
+            yield _routed(rows)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts, table = None, [], None
+        for batch in batches:
+            rows = []
+            for at, kind, group, n, data in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4), strict=True):
+                if at != now:
+                    now, parts, table = at, [], None
+                if kind == COUNTED:
+                    parts.append(unpacked_row(data.as_py()))
+                elif kind == TEXTS:
+                    rows.append((at, kind, group, n, data.as_py()))
+                elif parts:
+                    if table is None:
+                        table = add_up(parts)
+                        gains = np.append(np.log(table[1] - discounts[np.minimum(table[1], 3)]), -np.inf)
+                    keys, chances, times, texts = unpacked_row(data.as_py())
+                    saved = np.logaddexp(0, gains[_places(table[0], keys)] - chances / CHANCE_STEPS)
+                    saved = np.bincount(texts, np.repeat(saved, times), n)
+                    rows.append((at, kind, group, n, [pack(np.round(SAVED_STEPS * saved))]))
+            yield _routed(rows)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = None
+        for batch in batches:
+            for kind, group, data in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(4), strict=True):
+                columns = [unpack(c) for c in data.as_py()]
+                if group != now:
+                    if now is not None:
+                        yield _rated(*about, saved)
+                    now, saved = group, 0
+                if kind == TEXTS:
+                    about = columns
+                else:
+                    saved = saved + columns[0]
+        if now is not None:
+            yield _rated(*about, saved)
+
+    # every row has its own number; a group of texts has that of its first row
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    asked = rows.mapInArrow(rate, "row bigint, doc_id bigint, total double, amount bigint, key bigint, chance int")
-    whole = F.shiftrightunsigned("key", 32) == 0
-    rare = counts.where(~whole & (_level("n") < model.common_from))
-    taken = F.when(F.col("n") == 1, model.discounts[1]).when(F.col("n") == 2, model.discounts[2]).otherwise(model.discounts[3])
-    more = F.ln(F.col("n") - taken) - F.col("chance") / CHANCE_STEPS
-    saved = F.greatest(more, F.lit(0.0)) + F.log1p(F.exp(-F.abs(more)))  # ln(1 + exp(more)) without overflow
-    cost = F.col("total") - F.when(F.col("n").isNotNull(), F.col("amount") * saved).otherwise(0.0)
-    return (
-        asked.join(rare, "key", "left")
-        .groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.sum(cost).alias("total"), F.sum(F.when(whole, F.col("amount")).otherwise(0)).alias("size"))
-        .select("doc_id", F.when(F.col("size") > 0, F.exp(F.col("total") / F.col("size"))).alias("perplexity"), "size")
-    )
+    counted = counts.select("range", F.lit(COUNTED).alias("kind"), F.lit(0).cast("long").alias("group"), F.lit(0).alias("n"), "data")
+    met = counted.union(rows.mapInArrow(rate, ROUTED)).repartition("range").sortWithinPartitions("range", "kind")
+    answered = met.mapInArrow(answer, ROUTED).repartition("group").sortWithinPartitions("group")
+    return answered.mapInArrow(settle, "doc_id bigint, perplexity double, size bigint")
+
+
+def _routed(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"range": pa.int32(), "kind": pa.int32(), "group": pa.int64(), "n": pa.int32(), "data": pa.list_(pa.binary())}
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], list(types))
+
+
+def _rated(ids: np.ndarray, known: np.ndarray, sums: np.ndarray, sizes: np.ndarray, saved: np.ndarray | int) -> pa.RecordBatch:
+    perplexity = np.exp((sums.view(np.float64) - saved / SAVED_STEPS) / np.maximum(sizes, 1))
+    columns = [pa.array(ids, mask=known == 0), pa.array(perplexity, mask=sizes == 0), pa.array(sizes)]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "perplexity", "size"])
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
